@@ -1,8 +1,8 @@
 """Plain SQL statements of what jobs return, in DuckDB's dialect, over views named like the raw tables.
 
 They are written for clarity, not speed, and share no logic with the jobs, so the tests can hold one
-against the other. Each lies beside its job. A line ``-- uses: a, b`` makes other statements
-available under their file names.
+against the other. Each lies beside its job. A line ``-- uses: a, b AS c`` makes other statements
+available, under their file name or the name that a later one expects.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _building_blocks(name: str) -> list[str]:
-    """Everything that a statement uses, each after what it uses itself."""
-    direct = [used for line in _USES.findall(_text(name)) for used in line.split(", ")]
-    return list(dict.fromkeys(block for used in direct for block in [*_building_blocks(used), used]))
+def _building_blocks(name: str) -> dict[str, str]:
+    """Everything that a statement uses, by the name it goes under, each after what it uses itself."""
+    blocks = {}
+    for line in _USES.findall(_text(name)):
+        for entry in line.split(", "):
+            used, _, alias = entry.partition(" AS ")
+            blocks |= _building_blocks(used) | {alias or used: used}
+    return blocks
 
 
 def statement(name: str) -> str:
     """One self-contained query."""
-    blocks = ",\n".join(f"{block} AS MATERIALIZED (\n{_text(block)})" for block in _building_blocks(name))
+    blocks = ",\n".join(f"{alias} AS MATERIALIZED (\n{_text(used)})" for alias, used in _building_blocks(name).items())
     return f"WITH {blocks}\nSELECT * FROM (\n{_text(name)})" if blocks else _text(name)
