@@ -55,7 +55,7 @@ def require_columns(available: Collection[str], required: Iterable[str], table:
 
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their exact names, each once."""
-    return df.selectExpr(*map(quote, dict.fromkeys(names)))
+    return df.select(*map(quote, dict.fromkeys(names)))
 
 
 def drop_columns(df: DataFrame, names: Collection[str], strict: bool = True) -> DataFrame:

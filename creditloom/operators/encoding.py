@@ -36,11 +36,11 @@ def one_hot(df: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame
     A null or unknown value sets none of them.
     """
     indicators = (
-        f"int({quote(name)} <=> {literal(value)}) AS {quote(f'{name}_{value}')}"
+        F.expr(f"int({quote(name)} <=> {literal(value)})").alias(f"{name}_{value}")
         for name, values in categories.items()
         for value in values
     )
-    return df.selectExpr(*(quote(name) for name in df.columns if name not in categories), *indicators)
+    return df.select(*(quote(name) for name in df.columns if name not in categories), *indicators)
 
 
 def one_hot_sparse(df: DataFrame, training: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:

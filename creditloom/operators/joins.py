@@ -15,7 +15,7 @@ from creditloom.errors import DataCheckError
 from creditloom.functions.numeric import percent
 from creditloom.functions.sqltext import as_rows, literal, quote
 from creditloom.names import KEY
-from creditloom.operators.columns import aggregate, replace_columns
+from creditloom.operators.columns import aggregate
 
 
 def attach_features(base: DataFrame, tables: Iterable[DataFrame], key: str = KEY) -> DataFrame:
@@ -29,9 +29,8 @@ def attach_features(base: DataFrame, tables: Iterable[DataFrame], key: str = KEY
 
 
 def fill_unmatched(joined: DataFrame, prefix: str, value: int | float = 0) -> DataFrame:
-    """Fill every null in the columns with the prefix, in matched rows too."""
-    columns = [name for name in joined.columns if name.startswith(prefix)]
-    return replace_columns(joined, {name: f"coalesce({quote(name)}, {literal(value)})" for name in columns})
+    """Fill every null in the numeric columns with the prefix, in matched rows too."""
+    return joined.fillna(value, [quote(name) for name in joined.columns if name.startswith(prefix)])
 
 
 def join_coverage(joined: DataFrame, matched: str) -> DataFrame:

@@ -11,7 +11,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import safe_ratio
 from creditloom.functions.sqltext import is_one_of, pick, quote
@@ -47,9 +48,9 @@ class Measure:
         if self.function not in _AGGREGATES:
             raise ValueError(f"function must be one of {list(_AGGREGATES)}, not {self.function!r}")
 
-    def sql(self) -> str:
-        """The named aggregate expression."""
-        return f"{_AGGREGATES[self.function].format(self.source)} AS {quote(self.name)}"
+    def column(self) -> Column:
+        """The named aggregate. A name may come from the data, so it stays out of the SQL text."""
+        return F.expr(_AGGREGATES[self.function].format(self.source)).alias(self.name)
 
     def parts(self) -> list[Measure]:
         """Measures that can be merged across batches and from which this one follows."""
@@ -98,7 +99,7 @@ def aggregate_by_key(df: DataFrame, key: str, measures: Sequence[Measure]) -> Da
     rows = nullify_non_finite(df).where(f"{quote(key)} IS NOT NULL")
     if not measures:
         return rows.select(quote(key)).distinct()
-    return aggregate(rows, [key], *(measure.sql() for measure in measures))
+    return rows.groupBy(quote(key)).agg(*(measure.column() for measure in measures))
 
 
 def distinct_by_key(df: DataFrame, key: str, column: str, name: str = "n_distinct") -> DataFrame:
@@ -116,9 +117,9 @@ def unpivot_features(
     wide: DataFrame, keep: Sequence[str], features: Sequence[str], value_name: str, value_type: str
 ) -> DataFrame:
     """One row per row and ``feature`` of a wide table, so that the schema does not depend on the data."""
-    values = f"CAST(array({', '.join(map(quote, features))}) AS ARRAY<{value_type}>)"
+    values = F.array(*map(quote, features)).cast(f"ARRAY<{value_type}>")
     kept = [quote(name) for name in keep]
-    return wide.selectExpr(*kept, f"posexplode({values}) AS (_position, {quote(value_name)})").selectExpr(
+    return wide.select(*kept, F.posexplode(values).alias("_position", value_name)).selectExpr(
         *kept, f"{pick(features, 'STRING', '_position')} AS feature", quote(value_name)
     )
 
@@ -148,12 +149,12 @@ class Rollup:
         """Compute the feature table from merged totals, with the ``keep`` columns last."""
         kept = [quote(name) for name in keep]
         measures = partials.selectExpr(quote(self.key), *(measure.from_parts() for measure in self.measures), *kept)
-        return self._with_ratios(measures, kept)
+        features = self._with_ratios(measures)
+        return features.select(*(quote(name) for name in features.columns if name not in keep), *kept)
 
     def _parts(self) -> list[Measure]:
         return [part for measure in self.measures for part in measure.parts()]
 
-    def _with_ratios(self, measures: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-        names = [self.key, *(measure.name for measure in self.measures)]
+    def _with_ratios(self, measures: DataFrame) -> DataFrame:
         ratios = (f"{safe_ratio(*map(quote, pair))} AS {quote(name)}" for name, pair in self.ratios.items())
-        return measures.selectExpr(*map(quote, names), *ratios, *kept)
+        return measures.selectExpr("*", *ratios)
