@@ -6,7 +6,7 @@ what the JVM compiles, and run slower than NumPy does on whole batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -24,7 +24,7 @@ from creditloom.models.tree_walk import Explainer, Node, Rows, Tree, as_lists, l
 from creditloom.names import KEY, LABEL, PROBABILITY
 from creditloom.operators.attribution import Explanation
 from creditloom.operators.columns import aggregate, text_columns
-from creditloom.operators.ranking import early_stopping, roc_auc
+from creditloom.operators.ranking import roc_auc
 from creditloom.runtime import local_table
 from creditloom.sources.schemas import SCHEMAS
 
@@ -83,27 +83,46 @@ class TreeEnsemble:
         """The model as it stood after its first trees."""
         return replace(self, trees=self.trees[:n_trees])
 
+    def given(self, constants: Mapping[str, float | str | None]) -> TreeEnsemble:
+        """A smaller model that scores like this one on rows that have these values, without reading them.
+
+        It is for scoring only: its covers no longer add up, so it cannot explain.
+        """
+        row = Rows(1, {name: pa.array([value]) for name, value in constants.items() if value is not None})
+
+        def remainder(tree: Tree, node: Node, node_no: int) -> list[Node]:
+            while node.feature in constants:
+                node = tree[node.left_no if row.go_left(node)[0] else node.right_no]
+            if node.feature is None:
+                return [node._replace(node_no=node_no)]
+            left = remainder(tree, tree[node.left_no], node_no + 1)
+            right = remainder(tree, tree[node.right_no], node_no + 1 + len(left))
+            return [node._replace(node_no=node_no, left_no=left[0].node_no, right_no=right[0].node_no), *left, *right]
+
+        return replace(self, trees=[remainder(tree, tree[0], 0) for tree in self.trees])
+
     def score(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The ``keep`` columns with each row's ``log_odds`` and ``probability`` of default."""
         trees = self.trees
         scored = self._map_rows(df, keep, lambda rows: [log_odds(trees, rows)], "log_odds DOUBLE")
         return scored.selectExpr("*", f"{sigmoid('log_odds')} AS {PROBABILITY}")
 
-    def score_by_round(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
-        """Each row's ``log_odds`` after every boosting ``round_no``, from one walk through the trees."""
+    def score_by_round(self, df: DataFrame, keep: Sequence[str] = (KEY,), after: int = 0) -> DataFrame:
+        """Each row's ``log_odds`` at every boosting ``round_no`` beyond ``after``, from one walk through the trees."""
         trees = self.trees
 
         def partial_sums(rows: Rows) -> list[pa.Array]:
-            return [as_lists(np.cumsum([leaf_values(tree, rows) for tree in trees], axis=0))]
+            steps = [log_odds(trees[:after], rows), *(leaf_values(tree, rows) for tree in trees[after:])]
+            return [as_lists(np.cumsum(steps, axis=0)[1:])]
 
         staged = self._map_rows(df, keep, partial_sums, "sums ARRAY<DOUBLE>")
         exploded = staged.selectExpr(*map(quote, keep), "posexplode(sums) AS (position, log_odds)")
-        return exploded.selectExpr(*map(quote, keep), "position + 1 AS round_no", "log_odds")
+        return exploded.selectExpr(*map(quote, keep), f"position + {after + 1} AS round_no", "log_odds")
 
-    def learning_curve(self, labelled: DataFrame, patience: int) -> DataFrame:
-        """The exact ROC-AUC after each tree, with the best so far, up to where early stopping ends."""
-        staged = self.score_by_round(labelled, keep=[LABEL])
-        return early_stopping(roc_auc(staged, ["round_no"], score="log_odds"), patience)
+    def auc_by_round(self, labelled: DataFrame, after: int = 0) -> DataFrame:
+        """The exact ROC-AUC of the model cut at each ``round_no`` beyond ``after``."""
+        staged = self.score_by_round(labelled, [LABEL], after)
+        return roc_auc(staged, ["round_no"], score="log_odds").select("round_no", "auc")
 
     def explain(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> Explanation:
         """``score`` with the exact attribution of every row's log-odds to the model's features."""

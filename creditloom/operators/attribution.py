@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import equal_width_bin
 from creditloom.functions.sqltext import array_of, as_rows, is_one_of, literal, pick, quote
-from creditloom.operators.columns import aggregate, numeric_columns, present_value, text_columns
+from creditloom.operators.columns import aggregate, numeric_columns, present_value, stack, text_columns
 from creditloom.operators.importance import share_pct
 from creditloom.operators.quantiles import summarize_columns
 from creditloom.runtime import materialize
@@ -140,10 +141,10 @@ def attribution_summary(explanation: Explanation, groups: Mapping[str, str], k:
     The explained table must still hold the feature values. One pass over it yields both the
     groups' statistics and the features' ranks.
     """
-    labels = f"array({', '.join(groups[name] for name in explanation.features)})"
-    cells = explanation.table.selectExpr(f"posexplode(arrays_zip({labels}, attributions)) AS (position, cell)")
+    labels = F.expr(f"array({', '.join(groups[name] for name in explanation.features)})")
+    cells = stack(explanation.table, labels, "value_group", keep=["attributions"])
     per_group = aggregate(
-        cells.selectExpr("position", "cell.`0` AS value_group", "cell.attributions AS attribution"),
+        cells.selectExpr("position", "value_group", "attributions[position] AS attribution"),
         ["position", "value_group"],
         "sum(abs(attribution)) AS size",
         "count(*) AS n_applicants",

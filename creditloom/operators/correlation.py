@@ -74,7 +74,7 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str] | None = None, thresh
 def target_correlation(df: DataFrame, label: str = LABEL, k: int = 10) -> DataFrame:
     """The ``k`` numeric columns with the highest signed correlation with the label, itself included."""
     columns = numeric_columns(df)
-    values = stack_numbers(df, map(quote, columns), keep=[f"double({quote(label)}) AS outcome"])
+    values = stack_numbers(df, map(quote, columns), keep=[label]).withColumnRenamed(label, "outcome")
     moments = aggregate(
         values.where("outcome IS NOT NULL"),
         ["position"],

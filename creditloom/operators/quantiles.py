@@ -66,9 +66,15 @@ def summarize_numbers(
 
     With probabilities the table is scanned several times, so pass a stored or materialized one.
     """
-    summaries = _moments(df, expressions)
+    return add_quantiles(df, expressions, _moments(df, expressions), probabilities)
+
+
+def add_quantiles(
+    df: DataFrame, expressions: Sequence[str], summaries: Sequence[NumberSummary], probabilities: Sequence[float]
+) -> list[NumberSummary]:
+    """Find the quantiles of expressions whose count and range are already known."""
     if not probabilities:
-        return summaries
+        return list(summaries)
     cells = [_Cell(i, s.n_values, s.low, s.high, 0, s.n_values) for i, s in enumerate(summaries) if s.n_values]
     while mixed := [cell for cell in cells if cell.low < cell.high]:
         cells = [cell for cell in cells if cell.low == cell.high] + _narrow(df, expressions, mixed, probabilities)

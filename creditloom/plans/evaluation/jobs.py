@@ -58,7 +58,7 @@ def approx_model_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.00
 def learning_curve(spark: SparkSession, data_dir: str, patience: int = 50) -> DataFrame:
     """Follow the intake model's ROC-AUC tree by tree, and find where early stopping would cut it."""
     applications = load(spark, data_dir, "application_train")
-    return saved_model(spark, data_dir, INTAKE_MODEL).learning_curve(applications, patience)
+    return ranking.early_stopping(saved_model(spark, data_dir, INTAKE_MODEL).auc_by_round(applications), patience)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from creditloom.functions.sqltext import quote
 from creditloom.names import KEY, LABEL
 from creditloom.operators import history
 from creditloom.operators.checks import verify_table
-from creditloom.operators.columns import text_columns
+from creditloom.operators.columns import stack_columns, text_columns
 from creditloom.operators.joins import join_coverage
 from creditloom.operators.profile import column_gaps
-from creditloom.operators.rollup import count_pivot, unpivot_features
+from creditloom.operators.rollup import count_pivot
 from creditloom.plans.features import stages
 from creditloom.plans.features.refresh import SavedBureauFeatures
 from creditloom.plans.inputs import feature_table
@@ -129,7 +129,7 @@ def contract_status_pivot(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     pivot = count_pivot(load(spark, data_dir, "previous_application"), KEY, "name_contract_status", "prev_")
     wide = JobOutput(spark, out_dir).save("contract_status_counts", pivot)
-    return unpivot_features(wide, [KEY], wide.columns[1:], "n_rows", "BIGINT")
+    return stack_columns(wide, wide.columns[1:], ("feature", "n_rows"), "BIGINT", keep=[KEY])
 
 
 def new_applicants_with_bureau(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,5 +143,5 @@ def new_applicants_with_bureau(spark: SparkSession, data_dir: str, out_dir: str
     wide = output.save("new_applicants_with_bureau", history.bureau_features_extended(bureau, applicants))
     output.report(bureau_coverage=join_coverage(wide, "has_history"))
     features = [name for name in wide.columns if name not in {*applicants.columns, "has_history"}]
-    long = unpivot_features(wide, [KEY, "has_history"], features, "feature_value", "DOUBLE")
+    long = stack_columns(wide, features, ("feature", "feature_value"), "DOUBLE", keep=[KEY, "has_history"])
     return long.select(KEY, "feature", "feature_value", "has_history")

@@ -11,10 +11,10 @@ from creditloom.models.trees import TreeEnsemble
 from creditloom.models.underwriter import Underwriter
 from creditloom.names import KEY, LABEL
 from creditloom.operators import history
-from creditloom.operators.cleaning import Cleaning
+from creditloom.operators.cleaning import Cleaning, Fill, typical_values
 from creditloom.operators.columns import select_by_name
 from creditloom.operators.loan_form import RequestEncoder, distinct_requests, validate_requests
-from creditloom.runtime import materialize, side_by_side
+from creditloom.runtime import checkpoint, side_by_side
 from creditloom.sources.tables import load, load_all
 
 # The saved model over raw application columns, and the one over the feature table.
@@ -24,6 +24,19 @@ FULL_MODEL = "full"
 PAYMENT_TABLES = ("installments_payments", "pos_cash_balance", "credit_card_balance")
 
 
+def _narrowed(df: DataFrame, features: Collection[str] | None) -> DataFrame:
+    return df if features is None else select_by_name(df, names=[KEY, LABEL, *features])
+
+
+def _history_features(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return side_by_side(
+        spark,
+        lambda: history.bureau_features(load(spark, data_dir, "bureau")),
+        lambda: history.previous_application_features(load(spark, data_dir, "previous_application")),
+        lambda: history.payment_features(*load_all(spark, data_dir, PAYMENT_TABLES).values()),
+    )
+
+
 def feature_table(
     spark: SparkSession, data_dir: str, only: Collection[str] | None = None, applicants: str = "application_train"
 ) -> DataFrame:
@@ -34,22 +47,32 @@ def feature_table(
     before scanning it more than once.
     """
 
-    def narrowed(df: DataFrame) -> DataFrame:
-        return df if only is None else select_by_name(df, names=[KEY, LABEL, *only])
-
     def cleaned() -> DataFrame:
-        training = narrowed(load(spark, data_dir, "application_train"))
-        wanted = training if applicants == "application_train" else narrowed(load(spark, data_dir, applicants))
-        return Cleaning.fit(training).apply(wanted)
+        training = _narrowed(load(spark, data_dir, "application_train"), only)
+        if applicants == "application_train":
+            return Cleaning.fit(training, reusable=False).apply(training)
+        return Cleaning.fit(training).apply(_narrowed(load(spark, data_dir, applicants), only))
 
-    parts = side_by_side(
-        spark,
-        cleaned,
-        lambda: history.bureau_features(load(spark, data_dir, "bureau")),
-        lambda: history.previous_application_features(load(spark, data_dir, "previous_application")),
-        lambda: history.payment_features(*load_all(spark, data_dir, PAYMENT_TABLES).values()),
+    applications, histories = side_by_side(spark, cleaned, lambda: _history_features(spark, data_dir))
+    return _narrowed(history.assemble_features(applications, *histories), only)
+
+
+def request_encoder(spark: SparkSession, data_dir: str, only: Collection[str] | None = None) -> RequestEncoder:
+    """The defaults and categories of the feature table, learned without joining its application columns.
+
+    Filling a column with its median or mode leaves that median or mode as it is, so an application
+    feature's default is simply its fill value.
+    """
+    applications = _narrowed(load(spark, data_dir, "application_train"), only)
+
+    def history_defaults() -> dict[str, Fill]:
+        features = history.assemble_features(applications.select(KEY), *_history_features(spark, data_dir))
+        return typical_values(checkpoint(_narrowed(features, only).drop(KEY)))
+
+    cleaning, defaults, matcher = side_by_side(
+        spark, lambda: Cleaning.fit(applications), history_defaults, lambda: CategoryMatcher.fit(applications)
     )
-    return narrowed(history.assemble_features(*parts))
+    return RequestEncoder(cleaning.fills | defaults, matcher)
 
 
 def saved_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
@@ -69,7 +92,7 @@ def scored_applications(spark: SparkSession, data_dir: str, keep: Sequence[str]
 def saved_underwriter(spark: SparkSession, data_dir: str) -> Underwriter:
     """The full model, with defaults and categories for its features learned from the feature table."""
     model = saved_model(spark, data_dir, FULL_MODEL)
-    return Underwriter(model, RequestEncoder.fit(materialize(feature_table(spark, data_dir, only=model.features))))
+    return Underwriter(model, request_encoder(spark, data_dir, only=model.features))
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:

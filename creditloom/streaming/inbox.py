@@ -57,12 +57,11 @@ def start_query(
                 conf.unset(name)
 
 
-def replay(table: DataFrame, folder: str, start: Callable[[str], StreamingQuery], n_deliveries: int = 3) -> None:
+def replay(table: DataFrame, folder: str, start: Callable[[str, str], StreamingQuery], n_deliveries: int = 3) -> None:
     """Backfill a stream from a stored table, in deliveries that arrive in no particular order of time.
 
-    The query is started on the inbox after each delivery and ends when it has caught up, as under a
-    scheduler, so every delivery but the first resumes from the checkpoint. Running the replay again
-    delivers only what is still waiting.
+    The query is stopped and resumed after the first delivery, so that a checkpoint which cannot be
+    restored shows early in the backfill. Running the replay again delivers only what is still waiting.
     """
     spark, waiting, inbox = table.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
     if files.finished_details(spark, waiting) is None:
@@ -71,8 +70,18 @@ def replay(table: DataFrame, folder: str, start: Callable[[str], StreamingQuery]
         files.mark_finished(spark, waiting)
     files.make_folder(spark, inbox)
     deliveries = sorted(name for name in files.children(spark, waiting) if name.startswith("delivery="))
-    for name in deliveries:
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        start(inbox).awaitTermination()
-    if not deliveries:
-        start(inbox).awaitTermination()
+    for shift in (deliveries[:1], deliveries[1:]):
+        query = start(inbox, "100 milliseconds")
+        try:
+            query.processAllAvailable()
+            for name in shift:
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+                _catch_up(query)
+        finally:
+            query.stop()
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    """Wait for two idle polls, since the first may have listed the inbox before the files arrived."""
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -170,3 +170,11 @@ def test_every_key_feature_gets_another_feature_as_partner(spark, tiny_dir):
     partners = jobs.attribution_interaction_partner(spark, tiny_dir).collect()
     assert {row.feature for row in partners} == set(jobs.KEY_FEATURES)
     assert all(row.partner not in (None, row.feature) and 0 < row.interaction_pct <= 100 for row in partners)
+
+
+@pytest.mark.parametrize("row", ROWS)
+def test_a_model_given_some_values_scores_like_the_whole_model(table, model, row):
+    df = table(SCHEMA, row)
+    reduced = model.given({"a": row[1], "c": row[3], "kind": row[4]})
+    assert set(reduced.features) <= {"b", "absent"}
+    assert rows(reduced.score(df)) == rows(model.score(df))
