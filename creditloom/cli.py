@@ -38,8 +38,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def job_arguments(job: Callable, assignments: Sequence[str], out_dir: str | None) -> dict[str, Any]:
     """Turn NAME=VALUE texts into keyword arguments. An object changes only the named fields of a settings value."""
-    parameters = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    _, _, *optional = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
     arguments = {"out_dir": out_dir} if "out_dir" in defaults else {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:

@@ -13,7 +13,7 @@ from creditloom.functions.sqltext import array_of, as_rows, is_one_of, literal,
 from creditloom.operators.columns import aggregate, numeric_columns, present_value, stack, text_columns
 from creditloom.operators.importance import share_pct
 from creditloom.operators.quantiles import summarize_columns
-from creditloom.runtime import materialize
+from creditloom.runtime import checkpoint
 
 VALUE_BINS = 10
 # Attributions below this size are rounding noise.
@@ -52,9 +52,9 @@ class Explanation:
         columns = (f"{self.of(name)} AS {quote(name)}" for name in features)
         return self.table.selectExpr(*keep, f"{literal(self.base_value)} AS base_value", *columns)
 
-    def materialized(self) -> Explanation:
+    def checkpointed(self) -> Explanation:
         """The same explanation computed once, for use in several summaries."""
-        return replace(self, table=materialize(self.table))
+        return replace(self, table=checkpoint(self.table))
 
 
 def attribution_importance(explanation: Explanation) -> DataFrame:
@@ -152,9 +152,9 @@ def attribution_summary(explanation: Explanation, groups: Mapping[str, str], k:
         "min(attribution) AS min_attribution",
         "max(attribution) AS max_attribution",
     )
-    named = materialize(per_group.selectExpr("*", f"{pick(explanation.features, 'STRING', 'position')} AS feature"))
+    named = checkpoint(per_group.selectExpr("*", f"{pick(explanation.features, 'STRING', 'position')} AS feature"))
     ranks = aggregate(named, ["feature"], "row_number() OVER (ORDER BY sum(size) DESC, feature) AS feature_rank")
-    strongest = named.join(ranks.where(f"feature_rank <= {k}"), "feature")
+    strongest = named.join(F.broadcast(ranks.orderBy("feature_rank").limit(k)), "feature")
     return strongest.select("feature", "value_group", "feature_rank", *per_group.columns[3:])
 
 

@@ -37,7 +37,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``category_counts`` with each category's percentage of its column's values."""
     counts = category_counts(df, columns)
     totals = aggregate(counts, ["column_name"], "sum(n_rows) AS n_values")
-    return counts.join(totals, "column_name").selectExpr(*counts.columns, f"{percent('n_rows', 'n_values')} AS pct")
+    shares = counts.join(totals, "column_name", "left")
+    return shares.selectExpr(*counts.columns, f"{percent('n_rows', 'n_values')} AS pct")
 
 
 def class_balance(df: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:

@@ -32,8 +32,8 @@ def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     """One row per pair, with ``column_a`` at or before ``column_b`` in the list, from one scan."""
     columns = numeric_columns(df) if columns is None else columns
     values = df.selectExpr(*(f"double({quote(name)}) AS v{i}" for i, name in enumerate(columns)))
-    per_task = values.limit(0) if not columns else values
-    per_task = per_task.mapInArrow(pair_moments.task_moments, pair_moments.SCHEMA).where("n > 0")
+    per_task = values.mapInArrow(pair_moments.task_moments, pair_moments.SCHEMA).where("n > 0")
+    # Gives a row even to the pairs that never have a value together.
     every_pair = df.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "int(id) AS a", f"explode(sequence(int(id), {len(columns) - 1})) AS b", "0L AS n"
     )

@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import as_rows, literal, quote
+from creditloom.functions.sqltext import as_rows, literal, pick, position_in, quote
 from creditloom.names import KEY
 from creditloom.operators.categories import category_vocabulary, summarize_texts
 from creditloom.operators.columns import present_value, replace_columns
 from creditloom.operators.quantiles import summarize_columns
-from creditloom.runtime import side_by_side
+from creditloom.runtime import local_table, side_by_side
+
+MAX_SEARCHED_CATEGORIES = 128
 
 
 def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,6 +32,21 @@ def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -
     return df
 
 
+def map_categories(df: DataFrame, mappings: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Replace each column's categories by a model's numbers for them; unknown ones become null.
+
+    Short lists are searched in place. Longer ones are joined, by broadcast if Spark finds them small enough.
+    """
+    short = {name: mapping for name, mapping in mappings.items() if len(mapping) <= MAX_SEARCHED_CATEGORIES}
+    long = [name for name in mappings if name not in short]
+    if long:
+        entries = ((name, text, number) for name in long for text, number in mappings[name].items())
+        vocabulary = local_table(df.sparkSession, entries, "feature STRING, category STRING, category_no DOUBLE")
+        df = label_encode(df, vocabulary, long)
+    searches = {name: pick(known.values(), "DOUBLE", position_in(quote(name), known)) for name, known in short.items()}
+    return replace_columns(df, searches)
+
+
 def one_hot(df: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
     """Replace each column by one 0/1 column ``<column>_<category>`` per known category.
 

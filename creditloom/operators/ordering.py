@@ -56,7 +56,7 @@ def running_totals(df: DataFrame, amounts: Sequence[str], order: Sequence[str],
             f"coalesce(lead({x}) {over(slice_key, row_order)}, after_{x}) AS next_{x}",
         ]
     offsets = aggregate(slices, slice_key, *per_slice).selectExpr(*map(quote, slice_key), *across_slices)
-    return slices.join(offsets, slice_key).selectExpr(*map(quote, df.columns), *per_row)
+    return slices.join(offsets, slice_key, "left").selectExpr(*map(quote, df.columns), *per_row)
 
 
 def number_rows(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = (), start: int = 1) -> DataFrame:

@@ -64,7 +64,7 @@ def summarize_numbers(
 ) -> list[NumberSummary]:
     """Count, range, moments and exact, linearly interpolated quantiles of each SQL expression.
 
-    With probabilities the table is scanned several times, so pass a stored or materialized one.
+    With probabilities the table is scanned several times, so pass a stored or checkpointed one.
     """
     return add_quantiles(df, expressions, _moments(df, expressions), probabilities)
 

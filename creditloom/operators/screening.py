@@ -19,7 +19,7 @@ _FINDINGS = """
 
 
 def constant_columns(df: DataFrame, threshold: float = 0.0) -> list[str]:
-    """The numeric features with fewer than two distinct values or, if it is positive, a variance up to the threshold."""
+    """The numeric features with fewer than two distinct values or a variance up to a positive threshold."""
     summaries = summarize_columns(df, numeric_features(df))
     return [name for name, s in summaries.items() if s.is_constant or (threshold > 0 and s.variance <= threshold)]
 

@@ -8,10 +8,10 @@ from creditloom.names import LABEL
 from creditloom.operators import correlation
 from creditloom.operators.columns import drop_columns, numeric_features
 from creditloom.operators.distributions import box_stats, histogram
-from creditloom.operators.profile import missingness_overview
+from creditloom.operators.profile import describe, missing_summary, missingness_overview
 from creditloom.operators.screening import screening_report
 from creditloom.plans.inputs import feature_table
-from creditloom.runtime import materialize
+from creditloom.runtime import checkpoint
 from creditloom.sources.output import JobOutput
 
 # The first five features whose names speak of days past due or overdue amounts.
@@ -29,15 +29,26 @@ def feature_missingness_overview(spark: SparkSession, data_dir: str) -> DataFram
     return missingness_overview(feature_table(spark, data_dir))
 
 
+def feature_missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features that still have gaps after cleaning, which shows whose history is thin."""
+    return missing_summary(feature_table(spark, data_dir))
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and exact quartiles of every numeric feature, engineered ones included."""
+    features = checkpoint(feature_table(spark, data_dir))
+    return describe(features, numeric_features(features))
+
+
 def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Count every numeric feature's values in equal-width bins."""
-    features = materialize(feature_table(spark, data_dir))
+    features = checkpoint(feature_table(spark, data_dir))
     return histogram(features, numeric_features(features), bins)
 
 
 def delinquency_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare arrears between repaid and defaulted applicants by quartiles, whiskers and outliers."""
-    return box_stats(materialize(feature_table(spark, data_dir, only=ARREARS_FEATURES)), ARREARS_FEATURES, LABEL)
+    return box_stats(checkpoint(feature_table(spark, data_dir, only=ARREARS_FEATURES)), ARREARS_FEATURES, LABEL)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +73,7 @@ def screen_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``screened_features``, the feature table without the constant ones. The others are only flagged.
     """
-    features = materialize(feature_table(spark, data_dir))
+    features = checkpoint(feature_table(spark, data_dir))
     findings = screening_report(features)
     constant = [row.feature for row in findings.where("is_constant").collect()]
     JobOutput(spark, out_dir).save("screened_features", drop_columns(features, constant))

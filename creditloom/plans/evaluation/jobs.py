@@ -12,7 +12,7 @@ from creditloom.operators.columns import aggregate, stack_numbers
 from creditloom.operators.distributions import histogram
 from creditloom.plans.inputs import FULL_MODEL, INTAKE_MODEL, feature_table, saved_model, scored_applications
 from creditloom.plans.profiling.jobs import SEGMENT_COLUMNS
-from creditloom.runtime import local_table, materialize
+from creditloom.runtime import checkpoint, local_table
 from creditloom.sources.output import JobOutput
 from creditloom.sources.tables import load
 
@@ -31,6 +31,13 @@ def score_new_applicants(spark: SparkSession, data_dir: str, out_dir: str | None
     return JobOutput(spark, out_dir).save("applicant_scores", thresholds.classify(model.score(applicants, [KEY])))
 
 
+def borderline_applicants(spark: SparkSession, data_dir: str, threshold_pct: int = 50) -> DataFrame:
+    """List the applicants whom the full model puts within two points of a cut-off, for a second look."""
+    model = saved_model(spark, data_dir, FULL_MODEL)
+    scored = model.score(feature_table(spark, data_dir, only=model.features), [KEY, LABEL])
+    return thresholds.borderline_cases(scored, [threshold_pct]).select(KEY, LABEL, PROBABILITY)
+
+
 def external_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each outside rating ranks defaults on its own. A lower rating means more risk."""
     applications = load(spark, data_dir, "application_train")
@@ -94,7 +101,7 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Show how the intake model's default probabilities are spread over the applicants."""
-    scores = materialize(scored_applications(spark, data_dir).select(PROBABILITY))
+    scores = checkpoint(scored_applications(spark, data_dir).select(PROBABILITY))
     counts = histogram(scores, [PROBABILITY], bins, match_edges=True)
     return counts.drop("feature").withColumnRenamed("n_values", "n_applicants")
 

@@ -9,7 +9,7 @@ from creditloom.errors import DataCheckError
 from creditloom.names import KEY
 from creditloom.operators.columns import aggregate
 from creditloom.operators.history import BUREAU
-from creditloom.runtime import local_table, materialize, side_by_side
+from creditloom.runtime import checkpoint, local_table
 from creditloom.sources import deliveries
 from creditloom.sources.batches import BATCH_NO, BatchTable, UpsertTable
 from creditloom.sources.schemas import SCHEMAS
@@ -49,17 +49,14 @@ class SavedBureauFeatures:
             lines, ["file_name"], "count(*) AS n_lines", "bit_xor(xxhash64(line_no, raw_line)) AS checksum"
         )
         merged_files = self.ledger.read_batches([number for number in finished if number > 0])
-        new_files = materialize(signatures.join(merged_files, signatures.columns, "left_anti"))
+        self.ledger.write_batch(signatures.join(merged_files, signatures.columns, "left_anti"), batch_no)
+        new_files = self.ledger.read_batches([batch_no])
         if new_files.isEmpty():
             return
 
         new_lines = lines.join(new_files, "file_name", "left_semi")
-        parsed = materialize(deliveries.parse_lines(new_lines, SCHEMAS["bureau"], KEY))
-        side_by_side(
-            self.spark,
-            lambda: self.rejects.write_batch(deliveries.rejected_lines(parsed), batch_no),
-            lambda: self.ledger.write_batch(new_files, batch_no),
-        )
+        parsed = checkpoint(deliveries.parse_lines(new_lines, SCHEMAS["bureau"], KEY))
+        self.rejects.write_batch(deliveries.rejected_lines(parsed), batch_no)
         added = _totals(deliveries.accepted_rows(parsed))
         touched = self.totals.read().join(added.select(KEY), KEY, "left_semi")
         earlier = touched.selectExpr(f"* EXCEPT (was_known, {BATCH_NO})", "true AS was_known")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.names import KEY
-from creditloom.runtime import materialize, side_by_side
+from creditloom.runtime import checkpoint, side_by_side
 from creditloom.sources import deliveries
 from creditloom.sources.output import JobOutput
 from creditloom.sources.schemas import SCHEMAS
@@ -18,7 +18,7 @@ def ingest_bureau_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``bureau_delivery`` and ``bureau_delivery_rejects``, and returns the former.
     """
     output = JobOutput(spark, out_dir)
-    parsed = materialize(deliveries.parse_lines(load(spark, data_dir, "bureau_csv"), SCHEMAS["bureau"], KEY))
+    parsed = checkpoint(deliveries.parse_lines(load(spark, data_dir, "bureau_csv"), SCHEMAS["bureau"], KEY))
     accepted, _ = side_by_side(
         spark,
         lambda: output.save("bureau_delivery", deliveries.accepted_rows(parsed)),

@@ -13,7 +13,7 @@ from creditloom.names import KEY, LABEL
 from creditloom.operators import history
 from creditloom.operators.cleaning import Cleaning, Fill, typical_values
 from creditloom.operators.columns import select_by_name
-from creditloom.operators.loan_form import RequestEncoder, distinct_requests, validate_requests
+from creditloom.operators.loan_form import CategoryMatcher, RequestEncoder, distinct_requests, validate_requests
 from creditloom.runtime import checkpoint, side_by_side
 from creditloom.sources.tables import load, load_all
 
@@ -43,7 +43,7 @@ def feature_table(
     """One row per applicant: the cleaned application and the features of all histories.
 
     Cleaning is always learned from the training applications. ``only`` names the features that the
-    caller needs, which spares learning medians for the rest. The result is lazy: materialize it
+    caller needs, which spares learning medians for the rest. The result is lazy: checkpoint it
     before scanning it more than once.
     """
 

@@ -74,6 +74,11 @@ def stratified_split(
     return sampling.stratified_split(applications, test_size=test_size, seed=seed).select(KEY, LABEL, SPLIT)
 
 
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count repaid and defaulted loans in each split, to confirm that both have the same mix."""
+    return categories.class_balance(stratified_split(spark, data_dir), by=[SPLIT])
+
+
 def sample_applicants(
     spark: SparkSession, data_dir: str, n: int = sampling.SAMPLE_SIZE, seed: int = sampling.SEED
 ) -> DataFrame:

@@ -30,7 +30,7 @@ from creditloom.plans.decisions.jobs import decide_loan_requests
 from creditloom.plans.evaluation.jobs import PROFILE_COLUMNS
 from creditloom.plans.features.jobs import assemble_training_features
 from creditloom.plans.inputs import feature_table
-from creditloom.runtime import local_table, materialize, side_by_side
+from creditloom.runtime import checkpoint, local_table, side_by_side
 from creditloom.sources.output import JobOutput
 from creditloom.sources.tables import load
 
@@ -52,7 +52,7 @@ def _split(table: DataFrame) -> DataFrame:
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split(materialize(feature_table(spark, data_dir)))
+    return _split(checkpoint(feature_table(spark, data_dir)))
 
 
 def _boost(split: DataFrame, settings: BoostSettings, exclude: Sequence[str], name: str = "boosted") -> BoostedModel:

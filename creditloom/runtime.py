@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets methods above 8000 bytes, and wide tables generate such methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -44,12 +47,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or current
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="creditloom-")
-        if not context.getCheckpointDir():
+        if not current or urlparse(folder).path.rstrip("/") not in current:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -60,18 +64,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a table once into shared storage, keeping its partitions and row order."""
+    """Compute a table once into shared storage, so that it can be scanned again and outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into shared Parquet, so that later passes read only the columns they need."""
-    path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a whole table that must be small; fail rather than truncate it if it is not."""
     rows = df.limit(max_rows + 1).collect()

@@ -51,7 +51,8 @@ def test_distinct_counts_refuse_to_be_merged(table):
 
 
 def test_an_unknown_delay_is_not_late_and_only_payers_get_a_row(table):
-    payments = table(SCHEMAS["installments_payments"], *((1, 7, 1, 0.0, day, None) for day in (-2.0, 0.0, 5.0, math.nan)))
+    paid_on = (-2.0, 0.0, 5.0, math.nan)
+    payments = table(SCHEMAS["installments_payments"], *((1, 7, 1, 0.0, day, None) for day in paid_on))
     pos = table(SCHEMAS["pos_cash_balance"], (1, None, -1, 4, None), (2, 8, -1, 9, 9))
     features = history.payment_features(payments, pos, table(SCHEMAS["credit_card_balance"]))
     assert rows(features) == [(1, 4, 0.25, 1, 5, 0, 0, 4, 4, None, *[None] * 5)]

@@ -50,6 +50,13 @@ def test_unknown_and_null_categories_set_no_indicator(table, gappy):
     assert rows(wide) == [(1, 0, 1), (2, 0, 0), (3, 0, 0)]
 
 
+@pytest.mark.parametrize("n_categories", [3, 1000])
+def test_categories_are_mapped_alike_by_search_and_by_join(table, n_categories):
+    df = table("id INT, t STRING", (1, "c2"), (2, "C2"), (3, None))
+    mapped = encoding.map_categories(df, {"t": {f"c{i}": i / 4 for i in range(n_categories)}})
+    assert rows(mapped) == [(1, 0.5), (2, None), (3, None)]
+
+
 def test_a_model_can_be_held_to_the_most_frequent_categories(table):
     assert model_categories(table("t STRING", *"zzzbacc"), ["t"], most_frequent=3) == {"t": ["a", "c", "z"]}
 
@@ -61,7 +68,8 @@ def test_scaling_uses_the_population_deviation_of_training_rows(table):
 
 
 @pytest.mark.parametrize(
-    ("n_repaid", "n_defaults", "in_test"), [(9203, 800, [(0, 1841), (1, 160)]), (14, 1, [(0, 3)]), (0, 1, [(1, 1)]), (0, 0, [])]
+    ("n_repaid", "n_defaults", "in_test"),
+    [(9203, 800, [(0, 1841), (1, 160)]), (14, 1, [(0, 3)]), (0, 1, [(1, 1)]), (0, 0, [])],
 )
 def test_a_split_has_exact_sizes(spark, n_repaid, n_defaults, in_test):
     df = spark.range(n_repaid + n_defaults).selectExpr("id - 5 AS sk_id_curr", f"int(id < {n_defaults}) AS target")

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,8 @@ def test_csv_round_trip_keeps_every_value(spark, table, tmp_path):
     # Made-up values that CSV writers tend to damage.
     texts = ['a,"b"', "back\\slash\\", '\\"', "x\ny", "x\r\ny", "x\r", " both ", " ", "\t", "协作社𝔘", "#no", "null", '""']
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e21]
-    df = table("t STRING, id BIGINT, x DOUBLE, u STRING", *((t, 2**63 - 1 - i, numbers[i % 4], t) for i, t in enumerate(texts)))
+    records = [(text, 2**63 - 1 - i, numbers[i % 4], text) for i, text in enumerate(texts)]
+    df = table("t STRING, id BIGINT, x DOUBLE, u STRING", *records)
     output = JobOutput(spark, str(tmp_path))
     output.save_csv("export", df)
     assert rows(output.save_csv("export", df)) == rows(df)
@@ -130,8 +132,12 @@ def test_a_half_written_marker_does_not_count(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, table):
-    stored = runtime.materialize(table("id INT", [1]))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    stored = runtime.checkpoint(table("id INT", [1]))
+    assert set(folder.glob("*/rdd-*")) - before
+    assert rows(stored) == [(1,)]
+    assert JobOutput(spark).folder.startswith(str(folder))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

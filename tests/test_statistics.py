@@ -134,7 +134,8 @@ def test_a_listed_column_still_flags_later_ones(spark):
 
 
 def test_constant_columns_ignore_gaps_and_text(table):
-    df = table("target INT, same INT, none INT, t STRING, slight DOUBLE", (1, 4, None, "a", 0.0), (1, None, None, "a", 0.2))
+    schema = "target INT, same INT, none INT, t STRING, slight DOUBLE"
+    df = table(schema, (1, 4, None, "a", 0.0), (1, None, None, "a", 0.2))
     assert screening.drop_constant(df).columns == ["target", "t", "slight"]
     assert screening.constant_columns(df, threshold=0.02) == ["same", "none", "slight"]
     assert screening.collinear_columns(df.select("t")) == []
@@ -174,6 +175,7 @@ def test_sketched_medians_fill_gaps_and_nothing_else(spark, data_root, tmp_path)
 
 def test_sketched_distinct_counts_are_close(spark, data_root):
     for row in JOBS["approx_history_fanout"](spark, str(data_root / "sf0.1")).collect():
-        keys, loans = (_values(data_root / "sf0.1", row.table_name, c) for c in ("sk_id_curr", LOAN_KEYS[row.table_name]))
+        keys = _values(data_root / "sf0.1", row.table_name, "sk_id_curr")
+        loans = _values(data_root / "sf0.1", row.table_name, LOAN_KEYS[row.table_name])
         assert row.n_rows == len(keys)
         assert (row.approx_applicants, row.approx_loans) == pytest.approx((len(set(keys)), len(set(loans))), rel=0.03)

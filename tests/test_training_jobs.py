@@ -67,7 +67,8 @@ def test_evaluation_job(spark, folder, tmp_path):
     burden = {pct: (good >= pct / 100).sum() + 4 * (bad < pct / 100).sum() for pct in range(10, 90, 5)}
     cheapest, loan = min(burden, key=burden.get), np.mean(sql_result(folder, "clean_applications")["amt_credit"])
     verdict = scores[["test_auc", "best_threshold_pct", "best_cost_millions"]].drop_duplicates().to_numpy().ravel()
-    assert verdict == pytest.approx([pairwise_auc(test.target, test.probability), cheapest, burden[cheapest] * 0.15e-6 * loan])
+    cost = burden[cheapest] * 0.15 * loan / 1e6
+    assert verdict == pytest.approx([pairwise_auc(test.target, test.probability), cheapest, cost])
     assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 6
 
 

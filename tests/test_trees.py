@@ -139,7 +139,8 @@ def test_a_model_without_splits_still_scores_every_row(table, model):
 @pytest.mark.parametrize(("n_steps", "last"), [(3, "other features"), (4, "c")])
 def test_a_waterfall_pools_what_it_cannot_show(table, n_steps, last):
     explanation = attribution.Explanation(table("attributions ARRAY<DOUBLE>", [[2.0, -2.0, 0.5]]), ["a", "b", "c"], 1.0)
-    assert rows(attribution.explain_rows(explanation, n_steps)) == [(1, "a", 2, 3), (2, "b", -2, 1), (3, last, 0.5, 1.5)]
+    steps = attribution.explain_rows(explanation, n_steps)
+    assert rows(steps) == [(1, "a", 2, 3), (2, "b", -2, 1), (3, last, 0.5, 1.5)]
 
 
 def test_loading_checks_the_model(spark, model, monkeypatch):
