@@ -49,7 +49,7 @@ def sigmoid(log_odds: str) -> str:
 
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The bin, from 0, of a value between ``low`` and ``high``. The last bin includes ``high``."""
-    inside = f"least(int(floor({bins} * ({value} - {low}) / ({high} - {low}))), {bins - 1})"
+    inside = f"int(least(floor({bins} * ({value} - {low}) / ({high} - {low})), {bins - 1}))"
     return f"CASE WHEN {value} >= {high} THEN {bins - 1} WHEN {value} IS NOT NULL THEN {inside} END"
 
 

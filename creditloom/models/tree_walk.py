@@ -42,12 +42,12 @@ class Rows:
         self.size = size
         self.numbers, self.texts = {}, {}
         for name, column in columns.items():
-            if pa.types.is_floating(column.type):
-                values = column.to_numpy(zero_copy_only=False)
-                self.numbers[name] = np.where(np.isinf(values), np.nan, values)
-            else:
+            if column.type in (pa.string(), pa.large_string()):
                 coded = column.dictionary_encode(null_encoding="encode")
                 self.texts[name] = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.intp)
+            else:
+                values = column.to_numpy(zero_copy_only=False)
+                self.numbers[name] = np.where(np.isinf(values), np.nan, values)
 
     def go_left(self, split: Node) -> np.ndarray:
         """Which rows a split sends to its left child."""

@@ -36,8 +36,8 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``category_counts`` with each category's percentage of its column's values."""
     counts = category_counts(df, columns)
-    totals = aggregate(counts, ["column_name"], "sum(n_rows) AS n_values")
-    shares = counts.join(totals, "column_name", "left")
+    one_per_column = aggregate(counts, ["column_name"], "sum(n_rows) AS n_values")
+    shares = counts.join(one_per_column.hint("broadcast"), "column_name", "left")
     return shares.selectExpr(*counts.columns, f"{percent('n_rows', 'n_values')} AS pct")
 
 

@@ -14,17 +14,14 @@ from creditloom.names import KEY
 from creditloom.operators.categories import category_vocabulary, summarize_texts
 from creditloom.operators.columns import present_value, replace_columns
 from creditloom.operators.quantiles import summarize_columns
-from creditloom.runtime import local_table, side_by_side
+from creditloom.runtime import broadcast_if_small, checkpoint, local_table, side_by_side
 
 MAX_SEARCHED_CATEGORIES = 128
 
 
 def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace categories by their numbers in a ``category_vocabulary``; unknown ones become null.
-
-    Spark broadcasts a saved vocabulary if its files are small. A large one is joined by shuffle,
-    where adaptive execution splits the partitions of very frequent categories.
-    """
+    """Replace categories by their numbers in a ``category_vocabulary``; unknown ones become null."""
+    vocabulary = broadcast_if_small(vocabulary)
     for name in columns:
         codes = vocabulary.where(f"feature = {literal(name)}").selectExpr("category AS _text", "category_no AS _code")
         joined = df.join(codes, F.expr(f"{quote(name)} = _text"), "left")
@@ -35,7 +32,7 @@ def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -
 def map_categories(df: DataFrame, mappings: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """Replace each column's categories by a model's numbers for them; unknown ones become null.
 
-    Short lists are searched in place. Longer ones are joined, by broadcast if Spark finds them small enough.
+    Short lists are searched in place. Longer ones are joined.
     """
     short = {name: mapping for name, mapping in mappings.items() if len(mapping) <= MAX_SEARCHED_CATEGORIES}
     long = [name for name in mappings if name not in short]
@@ -67,7 +64,9 @@ def one_hot_sparse(df: DataFrame, training: DataFrame, columns: Sequence[str], k
     unseen value sets no indicator.
     """
     vocabulary, summaries = side_by_side(
-        df.sparkSession, lambda: category_vocabulary(training, columns), lambda: summarize_texts(training, columns)
+        df.sparkSession,
+        lambda: broadcast_if_small(checkpoint(category_vocabulary(training, columns))),
+        lambda: summarize_texts(training, columns),
     )
     cells = as_rows(
         {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.credit import risk_band
+from creditloom.functions.numeric import finite
 from creditloom.functions.sqltext import as_rows, literal
 from creditloom.names import KEY, LABEL, PROBABILITY
 from creditloom.operators import ranking, thresholds
@@ -90,7 +91,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price lost business against bad loans at cut-offs from 10% to 85%, and mark the cheapest."""
-    return thresholds.cost_curve(scored_applications(spark, data_dir, ["amt_credit"]), "avg(amt_credit)")
+    return thresholds.cost_curve(scored_applications(spark, data_dir, ["amt_credit"]), f"avg({finite('amt_credit')})")
 
 
 def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:

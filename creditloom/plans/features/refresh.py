@@ -9,7 +9,7 @@ from creditloom.errors import DataCheckError
 from creditloom.names import KEY
 from creditloom.operators.columns import aggregate
 from creditloom.operators.history import BUREAU
-from creditloom.runtime import checkpoint, local_table
+from creditloom.runtime import broadcast_if_small, checkpoint, local_table
 from creditloom.sources import deliveries
 from creditloom.sources.batches import BATCH_NO, BatchTable, UpsertTable
 from creditloom.sources.schemas import SCHEMAS
@@ -54,7 +54,7 @@ class SavedBureauFeatures:
         if new_files.isEmpty():
             return
 
-        new_lines = lines.join(new_files, "file_name", "left_semi")
+        new_lines = lines.join(broadcast_if_small(new_files), "file_name", "left_semi")
         parsed = checkpoint(deliveries.parse_lines(new_lines, SCHEMAS["bureau"], KEY))
         self.rejects.write_batch(deliveries.rejected_lines(parsed), batch_no)
         added = _totals(deliveries.accepted_rows(parsed))

@@ -10,7 +10,7 @@ from creditloom.functions.sqltext import literal
 from creditloom.names import KEY, LABEL, REQUEST_KEY
 from creditloom.operators import categories, checks, profile
 from creditloom.operators.cleaning import MAX_MISSING_PCT
-from creditloom.operators.columns import aggregate, numeric_columns, replace_columns, union_named
+from creditloom.operators.columns import aggregate, nullify_non_finite, numeric_columns, replace_columns, union_named
 from creditloom.operators.history import bureau_features
 from creditloom.operators.joins import attach_features, coverage_matrix
 from creditloom.operators.ordering import rows_at
@@ -59,7 +59,7 @@ def preview_applications(
     spark: SparkSession, data_dir: str, positions: tuple[int, ...] = (0, 1, 2, 3, 4, 42)
 ) -> DataFrame:
     """Fetch training applications by their position in key order, for a first look or a spot check."""
-    return rows_at(load(spark, data_dir, "application_train"), KEY, positions)
+    return nullify_non_finite(rows_at(load(spark, data_dir, "application_train"), KEY, positions))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

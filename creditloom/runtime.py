@@ -24,12 +24,13 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets methods above 8000 bytes, and wide tables generate such methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _folder_lock = threading.Lock()
 
 
@@ -77,6 +78,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a stored lookup table, and mark it for broadcast if it is small enough.
+
+    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    """
+    n_bytes = df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return df.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else df
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a few rows, such as one per column or model term, into a table without starting tasks."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

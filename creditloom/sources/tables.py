@@ -1,4 +1,8 @@
-"""Parquet and CSV tables. NaN and infinities become null on the way in."""
+"""Parquet and CSV tables.
+
+Values are read as stored. The operators themselves treat NaN and infinities as missing, and
+``nullify_non_finite`` does the same for code of your own.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from creditloom.operators.columns import nullify_non_finite, require_columns
 from creditloom.runtime import side_by_side
 from creditloom.sources import files
-from creditloom.sources.schemas import APPLICATION_TABLES, SCHEMAS
+from creditloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, SCHEMAS
 
 # Standard CSV: inner quotes are doubled, and white space and line breaks belong to the value.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,7 +32,7 @@ def read_table(
     """Read a table. CSV needs a header; without a schema its types are inferred in an extra pass."""
     reader = spark.read.format(format).options(**_READ_OPTIONS.get(format, {}) | options)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return nullify_non_finite(reader.load(path))
+    return reader.load(path)
 
 
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
@@ -55,12 +59,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     path = table_path(spark, data_dir, table)
     format = path.rpartition(".")[2]
-    options = _READ_OPTIONS.get(format, {}) | {"inferSchema": table in APPLICATION_TABLES}
+    # Files that may hold line breaks cannot be split over tasks. The large histories have no free text.
+    layout = {"multiLine": table not in HISTORY_TABLES}
+    options = _READ_OPTIONS.get(format, {}) | layout | {"inferSchema": table in APPLICATION_TABLES}
     stored = {field.name.lower(): field.dataType for field in spark.read.load(path, format, **options).schema}
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[table])}
     require_columns(stored, declared, table)
     schema = StructType([StructField(name, data_type) for name, data_type in (stored | declared).items()])
-    return read_table(spark, path, format, schema)
+    return read_table(spark, path, format, schema, **layout)
 
 
 def load_all(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:

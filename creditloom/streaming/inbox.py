@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.columns import nullify_non_finite
 from creditloom.operators.sampling import SEED
 from creditloom.sources import files
 from creditloom.sources.schemas import SCHEMAS
@@ -28,7 +27,7 @@ _start_lock = threading.Lock()
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files below a folder with a raw table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return nullify_non_finite(reader.parquet(inbox, recursiveFileLookup=True))
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def start_query(

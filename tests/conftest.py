@@ -14,7 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,rough",
-        help="folders below TEST_DATA_DIR on which jobs are compared with their SQL; 'rough' is built by the tests",
+        help="where jobs are compared with their SQL: folders below TEST_DATA_DIR, or the copies 'rough' and 'bare'",
     )
 
 

@@ -1,12 +1,15 @@
 """Comparing tables, and making awkward copies of the sample tables."""
 
+import io
 import math
 import random
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from creditloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, SCHEMAS
@@ -57,6 +60,13 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def pairwise_auc(labels, scores):
     """ROC-AUC by its definition."""
     bad = [score for label, score in zip(labels, scores) if label == 1]
@@ -120,3 +130,11 @@ def roughen(source, target):
     edits = dict.fromkeys(APPLICATION_TABLES, spoil) | dict.fromkeys(HISTORY_TABLES, lambda table: spoil(table, 1 / 3))
     edits |= {"bureau_csv": add_odd_lines, "credit_card_balance": lambda table: table.slice(0, 0)}
     return copy_tables(source, target, **edits)
+
+
+def strip_bare(source, target):
+    """A copy with a single, repaid applicant, and without history, new applicants, requests or delivered rows."""
+    edits = dict.fromkeys([*HISTORY_TABLES, "application_test", "loan_requests"], lambda table: table.slice(0, 0))
+    edits["application_train"] = lambda table: table.filter(pc.field("target") == 0).slice(0, 1)
+    edits["bureau_csv"] = lambda table: table.filter(pc.field("line_no") == 1)
+    return copy_tables(source, target, **edits)

@@ -6,7 +6,7 @@ import pytest
 
 from creditloom.catalog import JOBS
 from creditloom.statements import has_statement
-from tests.support import assert_same_table, roughen, sql_result
+from tests.support import assert_same_table, roughen, sql_result, strip_bare
 
 
 def pytest_generate_tests(metafunc):
@@ -17,7 +17,10 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_root, tiny_dir, tmp_path_factory):
     """Both results of every selected case. Small jobs leave most cores idle, so a few run at once."""
-    built = {"rough": roughen(tiny_dir, tmp_path_factory.mktemp("rough"))}
+    built = {
+        "rough": roughen(tiny_dir, tmp_path_factory.mktemp("rough")),
+        "bare": strip_bare(tiny_dir, tmp_path_factory.mktemp("bare")),
+    }
 
     def run(job, tables):
         folder = built.get(tables, str(data_root / tables))

@@ -2,10 +2,11 @@ import math
 
 import pytest
 
+from creditloom import runtime
 from creditloom.catalog import JOBS
 from creditloom.operators import cleaning, encoding, sampling
 from creditloom.operators.categories import category_vocabulary, model_categories
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -36,12 +37,14 @@ def test_single_cleaning_steps(gappy):
     assert rows(cleaning.impute_constant(gappy))[-1] == (5, None, "Missing", None, None)
 
 
-def test_a_large_vocabulary_is_numbered_and_applied_without_a_broadcast(spark):
+def test_a_large_vocabulary_is_numbered_and_applied_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100_000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     df = session.range(30_000).selectExpr("greatest(id - 10000, 0) AS place", "lpad(place, 6, '0') AS employer")
     coded = encoding.label_encode(df, category_vocabulary(df, ["employer"]), ["employer"])
     assert rows(coded.selectExpr("count(*)", "count_if(employer = place)")) == [(30_000, 30_000)]
+    assert "Broadcast" not in plan_of(coded)
 
 
 def test_unknown_and_null_categories_set_no_indicator(table, gappy):

@@ -7,6 +7,7 @@ import pytest
 from creditloom import runtime
 from creditloom.catalog import JOBS
 from creditloom.errors import DataCheckError, MissingColumnError, TooLargeError
+from creditloom.operators.columns import nullify_non_finite
 from creditloom.sources import deliveries, files
 from creditloom.sources.batches import BatchTable, UpsertTable
 from creditloom.sources.output import JobOutput
@@ -33,8 +34,9 @@ def test_csv_gaps_are_empty_fields(table, tmp_path):
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "t.csv").write_bytes(b"id,x,t\r\n1,inf,a\r\n2,2.5,\r\n3,NaN,c\r\n")
-    assert rows(read_table(spark, str(tmp_path / "t.csv"), "csv")) == [(1, None, "a"), (2, 2.5, None), (3, None, "c")]
+    (tmp_path / "t.csv").write_bytes(b"id,x,t\r\n1,inf,a\r\n2,2.5,\r\n3,,c\r\n")
+    inferred = read_table(spark, str(tmp_path / "t.csv"), "csv")
+    assert rows(inferred) == [(1, math.inf, "a"), (2, 2.5, None), (3, None, "c")]
 
 
 def test_a_folder_with_other_content_is_never_replaced(table, tmp_path):
@@ -46,7 +48,7 @@ def test_a_folder_with_other_content_is_never_replaced(table, tmp_path):
 
 
 def test_raw_tables_may_be_csv_with_upper_case_and_further_columns(spark, tiny_dir, tmp_path):
-    bureau = load(spark, tiny_dir, "bureau")
+    bureau = nullify_non_finite(load(spark, tiny_dir, "bureau"))
     shuffled = bureau.selectExpr("'EUR' AS currency", *reversed(bureau.columns))
     write_table(shuffled.toDF(*map(str.upper, shuffled.columns)), str(tmp_path / "bureau.csv"), "csv")
     assert_same_table(load(spark, str(tmp_path), "bureau").select(bureau.columns), bureau)
