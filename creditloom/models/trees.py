@@ -1,4 +1,4 @@
-"""Boosted trees as a table with one row per tree, and the jobs that score and explain with them.
+"""Boosted trees as a table with one row per tree, and how to score and explain with them.
 
 Scoring is a narrow step over Arrow batches. As nested SQL conditions, a thousand splits exceed
 what the JVM compiles, and run slower than NumPy does on whole batches.
@@ -23,10 +23,12 @@ from creditloom.models import tree_walk
 from creditloom.models.tree_walk import Explainer, Node, Rows, Tree, as_lists, leaf_values, log_odds
 from creditloom.names import KEY, LABEL, PROBABILITY
 from creditloom.operators.attribution import Explanation
-from creditloom.operators.columns import aggregate, text_columns
+from creditloom.operators.columns import aggregate, replace_columns, text_columns
 from creditloom.operators.ranking import roc_auc
 from creditloom.runtime import local_table
+from creditloom.sources import files
 from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.tables import read_table, write_table
 
 # Tasks receive the module's code with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(tree_walk)
@@ -65,6 +67,18 @@ class TreeEnsemble:
         rows = ((no, self.name, no, [node._asdict() for node in tree]) for no, tree in enumerate(self.trees, 1))
         return local_table(spark, rows, SCHEMAS["model_trees"])
 
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the model as the table ``trees`` in a model folder."""
+        write_table(self.to_table(spark), f"{model_dir}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> TreeEnsemble:
+        """Read the trees of any model folder that a training job wrote."""
+        if not files.exists(spark, f"{model_dir}/trees"):
+            raise ModelNotFoundError(f"There are no saved trees in {model_dir}.")
+        table = read_table(spark, f"{model_dir}/trees", schema=SCHEMAS["model_trees"])
+        return cls.from_table(table, table.selectExpr("min(model_name)").first()[0])
+
     @cached_property
     def features(self) -> list[str]:
         """The features that the model splits on, sorted by name."""
@@ -119,9 +133,15 @@ class TreeEnsemble:
         exploded = staged.selectExpr(*map(quote, keep), "posexplode(sums) AS (position, log_odds)")
         return exploded.selectExpr(*map(quote, keep), f"position + {after + 1} AS round_no", "log_odds")
 
-    def auc_by_round(self, labelled: DataFrame, after: int = 0) -> DataFrame:
-        """The exact ROC-AUC of the model cut at each ``round_no`` beyond ``after``."""
+    def auc_by_round(self, labelled: DataFrame, after: int = 0, resolution: float | None = None) -> DataFrame:
+        """The ROC-AUC of the model cut at each ``round_no`` beyond ``after``.
+
+        It is exact unless log-odds are binned at a ``resolution``, which shrinks the shuffle from a
+        row per applicant and tree to a row per bin and tree.
+        """
         staged = self.score_by_round(labelled, [LABEL], after)
+        if resolution:
+            staged = replace_columns(staged, {"log_odds": f"floor(log_odds / {literal(resolution)})"})
         return roc_auc(staged, ["round_no"], score="log_odds").select("round_no", "auc")
 
     def explain(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> Explanation:

@@ -1,3 +1,4 @@
+-- Compare arrears between repaid and defaulted applicants by quartiles, whiskers and outliers.
 -- uses: feature_cells
 WITH arrears AS (
     SELECT * FROM feature_cells WHERE regexp_matches(feature, 'dpd|overdue')

@@ -1,3 +1,4 @@
+-- Count every numeric feature's values in equal-width bins.
 -- uses: feature_cells
 WITH ranges AS (
     SELECT feature, if(min(number) = max(number), 0.5, 0) AS pad, min(number) - pad AS lo, max(number) + pad AS hi

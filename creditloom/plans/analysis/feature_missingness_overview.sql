@@ -1,3 +1,4 @@
+-- One row on how gaps are spread over the columns of the feature table.
 -- uses: feature_cells
 WITH gaps AS (
     SELECT count(*) - count(number) - count(text) AS n, 100 * n / count(*) AS pct FROM feature_cells GROUP BY feature

@@ -1,3 +1,4 @@
+-- Flag constant, mostly missing and collinear features.
 -- uses: feature_cells, correlated_feature_pairs
 SELECT feature, is_numeric, 100 * (count(*) - count(number) - count(text)) / count(*) AS missing_pct,
        missing_pct > 70 AS is_sparse, is_numeric AND count(DISTINCT number) < 2 AS is_constant,

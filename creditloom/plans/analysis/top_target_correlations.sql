@@ -1,3 +1,4 @@
+-- Find the numeric columns that rise most with default.
 -- uses: column_correlations
 SELECT column_a AS column_name, correlation,
        row_number() OVER (ORDER BY correlation DESC, column_a)::INT AS correlation_rank

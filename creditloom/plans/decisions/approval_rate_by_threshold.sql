@@ -1,3 +1,4 @@
+-- Show how many valid requests, and how much money, each threshold from 5% to 50% would approve.
 -- uses: decide_loan_requests, valid_requests
 WITH trials AS (
     SELECT probability, loan_amount, unnest(range(5, 51))::INT AS threshold_pct

@@ -1,3 +1,4 @@
+-- Approve or deny each valid request, with a risk band and four reasons.
 -- uses: request_inputs AS model_inputs, model_scores, request_key_factors
 SELECT request_id, probability, 100 * probability AS risk_score,
        if(probability < 0.2, 'APPROVED', 'DENIED') AS decision,

@@ -1,3 +1,4 @@
+-- Tell each denied customer which of their own answers, at most four, raised their risk most.
 -- uses: request_inputs AS model_inputs, model_scores, model_attributions, request_answers
 SELECT id AS request_id, row_number() OVER (PARTITION BY id ORDER BY attribution DESC, feature)::INT AS reason_no,
        feature, attribution

@@ -1,3 +1,4 @@
+-- Map the employer and education of every request, valid or not, to categories known from training.
 WITH employers AS (SELECT DISTINCT organization_type AS name FROM application_train),
 levels AS (SELECT DISTINCT name_education_type AS name FROM application_train)
 SELECT request_id,

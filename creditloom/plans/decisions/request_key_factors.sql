@@ -1,3 +1,4 @@
+-- Say whether each valid request's two scores, debt and payment record speak for or against it.
 -- uses: valid_requests
 SELECT request_id, factor, factor_value,
        CASE factor

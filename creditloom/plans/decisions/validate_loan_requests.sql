@@ -1,3 +1,4 @@
+-- Check every request against the form's limits, and name the fields that break them.
 SELECT DISTINCT request_id, len(faults) = 0 AS is_valid, len(faults)::INT AS n_violations,
        coalesce(array_to_string(faults, ','), '') AS violations
 FROM (

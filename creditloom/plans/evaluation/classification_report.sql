@@ -1,3 +1,4 @@
+-- The intake model's precision, recall and F1 per class and on average.
 -- uses: intake_scores
 WITH classes AS (
     SELECT if(class = 1, 'Default', 'No Default') AS class_name,

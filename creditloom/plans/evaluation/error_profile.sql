@@ -1,3 +1,4 @@
+-- Describe whom the intake model gets right and wrong, by income, loan size, age and tenure.
 -- uses: intake_inputs AS model_inputs, model_scores, finite_applications
 SELECT if((probability >= 0.5) = (target = 1), 'True ', 'False ') || if(probability >= 0.5, 'Positive', 'Negative')
            AS prediction_type,

@@ -22,12 +22,14 @@ EXTERNAL_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
 PROFILE_COLUMNS = ("amt_income_total", "amt_credit", "amt_annuity", "days_birth", "days_employed")
 
 
-def score_new_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_new_applicants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score new applicants with the full model, using their history and the training fill values.
 
-    Writes ``applicant_scores``.
+    Writes ``applicant_scores``. ``model_dir`` names a newly trained model to use instead.
     """
-    model = saved_model(spark, data_dir, FULL_MODEL)
+    model = saved_model(spark, data_dir, FULL_MODEL, model_dir)
     applicants = feature_table(spark, data_dir, only=model.features, applicants="application_test")
     return JobOutput(spark, out_dir).save("applicant_scores", thresholds.classify(model.score(applicants, [KEY])))
 

@@ -1,3 +1,4 @@
+-- Follow the intake model's ROC-AUC tree by tree, and find where early stopping would cut it.
 -- uses: partial_scores AS grouped_scores, group_aucs
 WITH records AS (SELECT grp AS round_no, auc, max(auc) OVER (ORDER BY grp) AS best_auc FROM group_aucs)
 SELECT * FROM (

@@ -1,3 +1,4 @@
+-- Show how the intake model's default probabilities are spread over the applicants.
 -- uses: intake_scores
 WITH span AS (
     SELECT if(min(probability) = max(probability), 0.5, 0) AS pad, min(probability) - pad AS lo,

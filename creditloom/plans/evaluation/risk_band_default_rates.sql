@@ -1,3 +1,4 @@
+-- Back-test the risk bands: the full model's mean risk beside the observed default rate.
 -- uses: full_inputs AS model_inputs, model_scores
 SELECT CASE WHEN probability < 0.2 THEN 'Low Risk' WHEN probability < 0.4 THEN 'Medium Risk' ELSE 'High Risk' END
            AS risk_band,

@@ -1,3 +1,4 @@
+-- Trace the intake model's exact ROC curve over every distinct probability.
 -- uses: intake_scores
 WITH points AS (
     SELECT probability AS threshold, sum(sum(1 - target)) OVER falling AS fp, sum(sum(target)) OVER falling AS tp

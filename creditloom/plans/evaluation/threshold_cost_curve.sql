@@ -1,3 +1,4 @@
+-- Price lost business against bad loans at cut-offs from 10% to 85%, and mark the cheapest.
 -- uses: intake_confusion, finite_applications
 SELECT threshold_pct, fp, fn, fp * loan * 0.15 / 1e6 AS cost_fp_millions, fn * loan * 0.60 / 1e6 AS cost_fn_millions,
        cost_fp_millions + cost_fn_millions AS total_cost_millions,

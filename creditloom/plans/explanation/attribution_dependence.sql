@@ -1,3 +1,4 @@
+-- Show how the key features move the full model's risk across their range, split by a second feature.
 -- uses: full_inputs AS model_inputs, model_attributions, value_groups
 WITH pairs AS (
     SELECT sk_id_curr AS id,

@@ -1,3 +1,4 @@
+-- Account step by step for the intake score of everyone within two points of a cut-off.
 -- uses: intake_inputs AS model_inputs, model_scores, model_attributions
 WITH steps AS (
     SELECT *, least(row_number() OVER (PARTITION BY id ORDER BY abs(attribution) DESC, feature), 15)::INT AS step_no

@@ -1,3 +1,4 @@
+-- Say for every applicant what pushes the full model's score up and down, and which feature most.
 -- uses: full_inputs AS model_inputs, model_scores, model_attributions
 SELECT id AS sk_id_curr, log_odds, probability, base_value,
        sum(greatest(attribution, 0)) AS risk_up, sum(least(attribution, 0)) AS risk_down,

@@ -1,3 +1,4 @@
+-- Rank each saved model's features by gain and splits, and count those that carry 90% and 95% of the gain.
 -- uses: tree_nodes
 WITH gains AS (
     SELECT model_name, feature, sum(gain) AS gain, count(*) AS n_splits

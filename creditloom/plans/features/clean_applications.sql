@@ -1,3 +1,4 @@
+-- Drop application columns that are over 40% missing, and fill other gaps with the median or mode.
 -- uses: cleaned_cells
 SELECT * FROM (SELECT sk_id_curr, target FROM application_train)
 JOIN (

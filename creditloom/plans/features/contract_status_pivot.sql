@@ -1,3 +1,4 @@
+-- Count each applicant's earlier requests by whatever statuses occur.
 WITH counts AS (
     SELECT sk_id_curr, 'prev_' || replace(lower(name_contract_status), ' ', '_') AS feature, count(*) AS n
     FROM previous_application WHERE name_contract_status IS NOT NULL GROUP BY ALL

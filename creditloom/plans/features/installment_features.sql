@@ -1,3 +1,4 @@
+-- Summarize how much and how punctually every applicant has repaid.
 SELECT sk_id_curr, count(sk_id_prev) AS inst_count,
        count(*) FILTER (isfinite(delay) AND delay > 0) / count(*) AS late_payment_rate,
        avg(delay) FILTER (isfinite(delay)) AS avg_payment_delay,

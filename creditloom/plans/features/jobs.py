@@ -16,7 +16,7 @@ from creditloom.operators.profile import column_gaps
 from creditloom.operators.rollup import count_pivot
 from creditloom.plans.features import stages
 from creditloom.plans.features.refresh import SavedBureauFeatures
-from creditloom.plans.inputs import feature_table
+from creditloom.plans.inputs import delivered_lines, feature_table
 from creditloom.runtime import local_table, side_by_side
 from creditloom.sources.output import JobOutput
 from creditloom.sources.tables import load, load_all
@@ -87,15 +87,17 @@ def resumable_feature_build(spark: SparkSession, data_dir: str, out_dir: str | N
     return feature_build(spark, data_dir, folder)
 
 
-def refresh_bureau_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_bureau_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Merge the delivered credits into the saved bureau features, once, however often it is run.
 
-    The first run saves the features of ``bureau`` under ``refreshed_bureau_features``.
+    The first run saves the features of ``bureau`` under ``refreshed_bureau_features``. The delivery
+    is the ``bureau_csv`` table, or the files at ``csv_path``.
     """
-    bureau, delivery = load_all(spark, data_dir, ["bureau", "bureau_csv"]).values()
     saved = SavedBureauFeatures(spark, JobOutput(spark, out_dir).path("refreshed_bureau_features"))
-    saved.initialize(bureau)
-    saved.merge(delivery)
+    saved.initialize(load(spark, data_dir, "bureau"))
+    saved.merge(delivered_lines(spark, data_dir, csv_path))
     features = saved.read()
     verify_table(features, "The refreshed bureau features")
     return features

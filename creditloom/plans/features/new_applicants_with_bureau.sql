@@ -1,3 +1,4 @@
+-- Give new applicants their bureau features and a count per credit type, with zero for every gap.
 -- uses: bureau_features
 WITH cells AS (
     SELECT * FROM (SELECT sk_id_curr, COLUMNS('^bureau_')::DOUBLE FROM bureau_features)

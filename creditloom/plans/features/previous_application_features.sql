@@ -1,3 +1,4 @@
+-- Roll earlier requests up to one checked row per applicant.
 SELECT sk_id_curr, count(sk_id_prev) AS prev_app_count,
        avg(credit) AS prev_credit_mean, coalesce(sum(credit), 0) AS prev_credit_sum,
        max(credit) AS prev_credit_max, min(credit) AS prev_credit_min,

@@ -1,3 +1,4 @@
+-- Merge the delivered credits into the saved bureau features, once, however often it is run.
 -- uses: all_credits AS credits, credit_totals
 SELECT * FROM credit_totals JOIN (
     SELECT sk_id_curr,

@@ -1,3 +1,4 @@
+-- Infer each delivered column's type from all lines, and count the fields that speak for each type.
 -- uses: delivered_fields
 SELECT column_no, min(field) FILTER (line_no = 1) AS column_name,
        count(*) FILTER (line_no > 1 AND class = 'missing') AS n_missing,

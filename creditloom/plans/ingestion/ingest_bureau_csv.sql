@@ -1,3 +1,4 @@
+-- Load delivered lines of outside credits into a typed table, and quarantine the unreadable ones.
 -- uses: delivered_fields
 WITH judged AS (
     SELECT *, class = 'missing' OR (column_no >= 8 AND field IN ('inf', '-inf')) AS is_gap,

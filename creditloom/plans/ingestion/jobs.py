@@ -1,10 +1,14 @@
-"""Jobs that load, inspect and export CSV data."""
+"""Jobs that load, inspect and export CSV data.
+
+A delivery comes from the ``bureau_csv`` table, or straight from the files at ``csv_path``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.names import KEY
+from creditloom.plans.inputs import delivered_lines
 from creditloom.runtime import checkpoint, side_by_side
 from creditloom.sources import deliveries
 from creditloom.sources.output import JobOutput
@@ -12,13 +16,15 @@ from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.tables import load
 
 
-def ingest_bureau_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_bureau_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load delivered lines of outside credits into a typed table, and quarantine the unreadable ones.
 
     Writes ``bureau_delivery`` and ``bureau_delivery_rejects``, and returns the former.
     """
     output = JobOutput(spark, out_dir)
-    parsed = checkpoint(deliveries.parse_lines(load(spark, data_dir, "bureau_csv"), SCHEMAS["bureau"], KEY))
+    parsed = checkpoint(deliveries.parse_lines(delivered_lines(spark, data_dir, csv_path), SCHEMAS["bureau"], KEY))
     accepted, _ = side_by_side(
         spark,
         lambda: output.save("bureau_delivery", deliveries.accepted_rows(parsed)),
@@ -27,9 +33,9 @@ def ingest_bureau_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return accepted
 
 
-def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_schema(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Infer each delivered column's type from all lines, and count the fields that speak for each type."""
-    return deliveries.infer_column_types(load(spark, data_dir, "bureau_csv"))
+    return deliveries.infer_column_types(delivered_lines(spark, data_dir, csv_path))
 
 
 def export_applications_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

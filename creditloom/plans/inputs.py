@@ -1,4 +1,4 @@
-"""What many jobs start from: the feature table, the saved models and the checked loan requests."""
+"""What many jobs start from: the feature table, the saved models, deliveries and checked loan requests."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from creditloom.operators.cleaning import Cleaning, Fill, typical_values
 from creditloom.operators.columns import select_by_name
 from creditloom.operators.loan_form import CategoryMatcher, RequestEncoder, distinct_requests, validate_requests
 from creditloom.runtime import checkpoint, side_by_side
+from creditloom.sources.deliveries import read_lines
 from creditloom.sources.tables import load, load_all
 
 # The saved model over raw application columns, and the one over the feature table.
@@ -75,8 +76,10 @@ def request_encoder(spark: SparkSession, data_dir: str, only: Collection[str] |
     return RequestEncoder(cleaning.fills | defaults, matcher)
 
 
-def saved_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
-    """One of the models in the ``model_trees`` table."""
+def saved_model(spark: SparkSession, data_dir: str, name: str, model_dir: str | None = None) -> TreeEnsemble:
+    """One of the models in the ``model_trees`` table, or instead the one that was trained into ``model_dir``."""
+    if model_dir:
+        return TreeEnsemble.load(spark, model_dir)
     try:
         return TreeEnsemble.from_table(load(spark, data_dir, "model_trees"), name)
     except FileNotFoundError as error:
@@ -95,6 +98,11 @@ def saved_underwriter(spark: SparkSession, data_dir: str) -> Underwriter:
     return Underwriter(model, request_encoder(spark, data_dir, only=model.features))
 
 
+def delivered_lines(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The lines in the ``bureau_csv`` table, or instead those of the files at ``csv_path``."""
+    return read_lines(spark, csv_path) if csv_path else load(spark, data_dir, "bureau_csv")
+
+
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan request once, with the outcome of its validation."""
     return validate_requests(distinct_requests(load(spark, data_dir, "loan_requests")))

@@ -1,3 +1,4 @@
+-- Number each text column's values in code point order, with gaps counting as the text 'Missing'.
 -- uses: application_cells
 PIVOT (
     SELECT id AS sk_id_curr, feature,

@@ -1,3 +1,4 @@
+-- Name the indicator that each new applicant sets per text column, as learned from the training rows.
 -- uses: application_cells, application_fills, training_categories
 WITH cells AS (
     SELECT id, feature, coalesce(text, text_fill) AS category

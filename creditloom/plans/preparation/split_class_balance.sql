@@ -1,3 +1,4 @@
+-- Count repaid and defaulted loans in each split, to confirm that both have the same mix.
 WITH classes AS (
     SELECT target, count(*) AS n, sum(count(*)) OVER () AS n_all, (n_all + 4) // 5 AS n_test
     FROM application_train GROUP BY target

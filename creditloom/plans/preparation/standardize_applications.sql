@@ -1,3 +1,4 @@
+-- Fill and standardize the numeric columns of known and new applicants with training statistics.
 -- uses: application_cells, application_fills
 WITH filled AS (
     SELECT table_name, is_known, id, feature, coalesce(number, number_fill) AS x

@@ -1,3 +1,4 @@
+-- One row on whether the training applications are fit for analysis: shape, key, label and gaps.
 -- uses: table_overview
 SELECT max(n_rows) AS n_rows, count(*)::INT AS n_columns,
        count_if(kind = 'integer')::INT AS n_integer_columns,

@@ -1,3 +1,4 @@
+-- Report which tables really have one row per key. A failed check does not stop the job.
 WITH tables (table_name, key_column) AS (
     VALUES ('application_train', 'sk_id_curr'), ('application_test', 'sk_id_curr'), ('bureau', 'sk_id_bureau'),
            ('previous_application', 'sk_id_prev'), ('loan_requests', 'request_id')

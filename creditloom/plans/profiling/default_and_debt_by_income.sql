@@ -1,3 +1,4 @@
+-- Set each income group's default rate beside the outside debt that its applicants carry.
 -- uses: bureau_features
 SELECT name_income_type, count(*) AS n_applicants, 100 * avg(target) AS default_rate_pct,
        count(bureau_features.sk_id_curr) AS n_with_bureau, coalesce(sum(bureau_debt_sum), 0) AS total_debt,

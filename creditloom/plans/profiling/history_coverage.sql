@@ -1,3 +1,4 @@
+-- Show what share of the known and of the new applicants occurs in each history table.
 -- uses: raw_cells
 WITH sightings AS (SELECT id, list(DISTINCT table_name) AS seen_in FROM raw_cells GROUP BY id),
 combinations AS (

@@ -1,3 +1,4 @@
+-- Measure how many rows an applicant has in each history table, on average and at most.
 -- uses: raw_columns, raw_cells
 WITH applicants AS (SELECT table_name, id, count(*) AS n FROM raw_cells WHERE column_no = 1 GROUP BY ALL)
 SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows, count(id) AS n_applicants,

@@ -6,6 +6,8 @@ import pytest
 
 from creditloom.operators import importance, ranking, thresholds
 from creditloom.plans.evaluation import jobs
+from creditloom.plans.inputs import saved_model
+from creditloom.sources.tables import load
 from tests.support import pairwise_auc, rows
 
 SCORED = "target INT, probability DOUBLE"
@@ -46,6 +48,14 @@ def test_the_estimate_is_close_for_the_saved_model(spark, data_root):
     assert tuple(jobs.approx_model_auc(spark, folder).first()) == pytest.approx(exact[2:], abs=0.001)
 
 
+def test_binned_log_odds_barely_move_the_learning_curve(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    model, applications = saved_model(spark, folder, "intake"), load(spark, folder, "application_train")
+    exact, binned = (dict(model.auc_by_round(applications, 80, step).collect()) for step in (None, 0.001))
+    assert sorted(exact) == list(range(81, 91))
+    assert binned == pytest.approx(exact, abs=1e-4)
+
+
 def test_the_curve_keeps_its_ends_and_corners(table):
     scored = table(SCORED, *zip([1, 1, 1, 0, 0, 0], [0.9, 0.8, 0.75, 0.25, 0.2, 0.1]))
     curve = ranking.roc_curve(scored)

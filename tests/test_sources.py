@@ -2,6 +2,7 @@ import math
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from creditloom import runtime
@@ -13,7 +14,7 @@ from creditloom.sources.batches import BatchTable, UpsertTable
 from creditloom.sources.output import JobOutput
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.tables import load, read_table, write_table
-from tests.support import ODD_LINES, assert_same_table, copy_tables, rows
+from tests.support import ODD_LINES, assert_same_table, copy_tables, rows, sql_result
 
 
 def test_csv_round_trip_keeps_every_value(spark, table, tmp_path):
@@ -105,6 +106,13 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     assert rows(lines.selectExpr("count(*)", "count_if(line_no = bigint(raw_line))")) == [(3002, 3002)]
 
 
+def test_a_delivery_can_be_ingested_straight_from_its_files(spark, tiny_dir, tmp_path):
+    for name, lines in pd.read_parquet(f"{tiny_dir}/bureau_csv.parquet").sort_values("line_no").groupby("file_name"):
+        (tmp_path / name).write_text("\r\n".join(lines.raw_line), encoding="utf-8")
+    ingested = JOBS["ingest_bureau_csv"](spark, "unused", csv_path=str(tmp_path))
+    assert_same_table(ingested, sql_result(tiny_dir, "ingest_bureau_csv"))
+
+
 def test_files_must_agree_on_their_header(table):
     with pytest.raises(DataCheckError):
         deliveries.infer_column_types(table(SCHEMAS["bureau_csv"], ("a", 1, "x,y"), ("b", 1, "y,x")))

@@ -1,6 +1,8 @@
 """The training jobs from end to end. Few trees are grown, since the wiring is under test here."""
 
+import inspect
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +10,7 @@ import pandas as pd
 import pytest
 
 from creditloom.models.boosting import PRESETS, BoostedModel
+from creditloom.plans.explanation.jobs import explain_saved_model
 from creditloom.plans.training import jobs
 from tests.support import pairwise_auc, sql_result
 
@@ -19,6 +22,27 @@ def folder(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_root, tmp_path_factory):
+    """Starts the jobs of all selected tests, a few at once, because each mostly waits for tiny Spark stages."""
+
+    def run(out_dir, job, tables="sf0.01", **options):
+        if "out_dir" in inspect.signature(job).parameters:
+            options["out_dir"] = str(out_dir)
+        return job(spark, str(data_root / tables), **options).toPandas(), out_dir
+
+    marks = {item: item.get_closest_marker("runs") for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(run, tmp_path_factory.mktemp("out"), **mark.kwargs) for test, mark in marks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, runs):
+    """The result and the output folder of the job that the test is marked with."""
+    return runs[request.node].result()
+
+
 def assert_scores_are_whole(scores):
     assert scores.split_name.value_counts().to_dict() == {"train": 1600, "test": 400}
     assert scores.sk_id_curr.is_unique and scores.probability.between(0, 1).all()
@@ -26,42 +50,56 @@ def assert_scores_are_whole(scores):
         assert part.split_auc.unique() == pytest.approx([pairwise_auc(part.target, part.probability)])
 
 
-def test_baseline_job(spark, folder, tmp_path):
-    scores = jobs.train_logistic_baseline(spark, folder, str(tmp_path), exclude=["code_gender"]).toPandas()
+@pytest.mark.runs(job=jobs.train_logistic_baseline, exclude=["code_gender"])
+def test_baseline_job(outcome):
+    scores, out_dir = outcome
     assert_scores_are_whole(scores)
     assert scores.predicted.eq(scores.probability > 0.5).all()
-    run = json.loads((tmp_path / "reports/baseline_run.json").read_text())
+    run = json.loads((out_dir / "reports/baseline_run.json").read_text())
     assert (run["n_features"], run["n_train"], run["n_test"]) == (47, 1600, 400)
     assert run["test_auc"] > 0.7
 
 
-def test_balanced_job(spark, folder, tmp_path):
-    scores = jobs.train_logistic_balanced(spark, folder, str(tmp_path)).toPandas()
+@pytest.mark.runs(job=jobs.train_logistic_balanced)
+def test_balanced_job(outcome):
+    scores, out_dir = outcome
     assert_scores_are_whole(scores)
     class_means = scores[scores.split_name == "train"].groupby("target").probability.mean()
     assert class_means.sum() == pytest.approx(1, abs=0.02)
-    assert pd.read_parquet(tmp_path / "reports/balanced_classification_report").support.max() == 400
+    assert pd.read_parquet(out_dir / "reports/balanced_classification_report").support.max() == 400
 
 
-def test_coefficient_ranking_job(spark, tiny_dir):
-    terms = jobs.logistic_coefficient_ranking(spark, tiny_dir).toPandas().sort_values("coefficient_rank")
+@pytest.mark.runs(job=jobs.logistic_coefficient_ranking)
+def test_coefficient_ranking_job(outcome):
+    terms = outcome[0].sort_values("coefficient_rank")
     assert terms.term.is_unique and terms.abs_coefficient.is_monotonic_decreasing
     assert terms.in_top_15.tolist() == [True] * 15 + [False] * (len(terms) - 15)
     assert {"code_gender_F", "code_gender_M", "bureau_debt_sum"} <= set(terms.term)
 
 
-@pytest.mark.parametrize(("job", "preset"), [(jobs.train_boosted_model, "main"), (jobs.train_boosted_weighted, "deep")])
-def test_boosted_jobs(spark, folder, tmp_path, job, preset):
-    scores = job(spark, folder, str(tmp_path), settings=FEW_TREES[preset]).toPandas()
+@pytest.mark.runs(job=jobs.train_boosted_model, settings=FEW_TREES["main"])
+def test_boosted_job_saves_a_model_that_other_jobs_can_use(spark, folder, outcome):
+    scores, out_dir = outcome
+    assert_scores_are_whole(scores)
+    assert scores.auc_lift.equals(scores.split_auc - 0.747)
+    assert len(pd.read_parquet(out_dir / "reports/boosted_top_gain")) == 20
+    explained = explain_saved_model(spark, folder, model_dir=str(out_dir / "models/boosted")).toPandas()
+    assert len(explained.merge(scores, on=["sk_id_curr", "probability"])) == len(scores)
+    assert explained.eval("base_value + risk_up + risk_down").tolist() == pytest.approx(explained.log_odds.tolist())
+
+
+@pytest.mark.runs(job=jobs.train_boosted_weighted, settings=FEW_TREES["deep"])
+def test_weighted_job(spark, outcome):
+    scores, out_dir = outcome
     assert_scores_are_whole(scores)
-    saved = BoostedModel.load(spark, str(next(tmp_path.glob("models/*"))))
+    saved = BoostedModel.load(spark, str(out_dir / "models/weighted"))
     assert set(scores.best_round) == {saved.best_round}
-    assert bool(saved.categories) == (preset == "main")
-    assert len(pd.read_parquet(next(tmp_path.glob("reports/*_top_gain")))) == 20
+    assert not saved.categories
 
 
-def test_evaluation_job(spark, folder, tmp_path):
-    scores = jobs.evaluate_boosted_model(spark, folder, str(tmp_path), settings=FEW_TREES["main"]).toPandas()
+@pytest.mark.runs(job=jobs.evaluate_boosted_model, settings=FEW_TREES["main"])
+def test_evaluation_job(folder, outcome):
+    scores, out_dir = outcome
     test = scores[scores.split_name == "test"]
     good, bad = (test.probability[test.target == label] for label in (0, 1))
     burden = {pct: (good >= pct / 100).sum() + 4 * (bad < pct / 100).sum() for pct in range(10, 90, 5)}
@@ -69,40 +107,41 @@ def test_evaluation_job(spark, folder, tmp_path):
     verdict = scores[["test_auc", "best_threshold_pct", "best_cost_millions"]].drop_duplicates().to_numpy().ravel()
     cost = burden[cheapest] * 0.15 * loan / 1e6
     assert verdict == pytest.approx([pairwise_auc(test.target, test.probability), cheapest, cost])
-    assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 6
+    assert len(list(out_dir.glob("reports/*/_SUCCESS"))) == 6
 
 
-def test_importance_job(spark, folder, tmp_path):
-    report = jobs.feature_importance_report(spark, folder, str(tmp_path), settings=FEW_TREES["importance"])
-    gains = report.toPandas().sort_values("gain_rank")
+@pytest.mark.runs(job=jobs.feature_importance_report, settings=FEW_TREES["importance"])
+def test_importance_job(outcome):
+    report, out_dir = outcome
+    gains = report.sort_values("gain_rank")
     assert len(gains) == 103 and gains.gain.is_monotonic_decreasing
     assert gains.gain.eq(0).equals(gains.n_splits.eq(0))
     assert gains.cumulative_pct.tolist() == pytest.approx((100 * gains.gain.cumsum() / gains.gain.sum()).tolist())
-    assert pd.read_parquet(tmp_path / "reports/gain_by_family").gain_pct.sum() == pytest.approx(100)
+    assert pd.read_parquet(out_dir / "reports/gain_by_family").gain_pct.sum() == pytest.approx(100)
 
 
-def test_pruning_job(spark, folder, tmp_path):
-    result = jobs.prune_and_retrain(spark, folder, str(tmp_path), deep=FEW_TREES["deep"], shallow=FEW_TREES["shallow"])
-    pruning = result.toPandas()
+@pytest.mark.runs(job=jobs.prune_and_retrain, deep=FEW_TREES["deep"], shallow=FEW_TREES["shallow"])
+def test_pruning_job(spark, outcome):
+    pruning, out_dir = outcome
     assert pruning.kept.equals(pruning.mean_abs_attribution >= pruning.mean_abs_attribution.quantile(0.3))
-    kept = pd.read_csv(next(tmp_path.glob("kept_features/part-*"))).feature.tolist()
+    kept = pd.read_csv(next(out_dir.glob("kept_features/part-*"))).feature.tolist()
     assert set(kept) == set(pruning.feature[pruning.kept])
     for name in ("deep", "shallow"):
-        assert BoostedModel.load(spark, str(tmp_path / "models" / name)).features == kept
-        assert pd.read_parquet(tmp_path / f"{name}_attributions").shape == (2000, len(kept) + 2)
+        assert BoostedModel.load(spark, str(out_dir / "models" / name)).features == kept
+        assert pd.read_parquet(out_dir / f"{name}_attributions").shape == (2000, len(kept) + 2)
 
 
-def test_all_three_models_reach_the_goal_on_held_out_applicants(spark, data_root):
-    settings = replace(PRESETS["main"], max_rounds=30)
-    report = jobs.compare_trained_models(spark, str(data_root / "sf0.1"), settings=settings).toPandas()
-    report = report.set_index("model_name")
+@pytest.mark.runs(job=jobs.compare_trained_models, tables="sf0.1", settings=replace(PRESETS["main"], max_rounds=30))
+def test_all_three_models_reach_the_goal_on_held_out_applicants(outcome):
+    report = outcome[0].set_index("model_name")
     assert report.n_features.to_dict() == {"baseline": 48, "balanced": 103, "boosted": 103}
     assert report.meets_goal.all() and report.n_test.eq(4000).all()
     assert report.auc_lift.equals(report.test_auc - report.test_auc["baseline"])
 
 
-def test_deciding_with_a_freshly_trained_model(spark, folder, tmp_path):
-    decisions = jobs.train_and_decide(spark, folder, str(tmp_path), settings=FEW_TREES["main"]).toPandas()
+@pytest.mark.runs(job=jobs.train_and_decide, settings=FEW_TREES["main"])
+def test_deciding_with_a_freshly_trained_model(folder, outcome):
+    decisions, _ = outcome
     valid = sql_result(folder, "valid_requests").to_pandas()
     assert sorted(decisions.request_id) == sorted(valid.request_id)
     assert decisions.decision.eq("APPROVED").equals(decisions.probability < 0.2)
