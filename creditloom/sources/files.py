@@ -46,6 +46,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file or below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, size and modification time: enough to notice that a table was replaced or extended."""
     system, location = _locate(spark, path)

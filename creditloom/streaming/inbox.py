@@ -1,14 +1,17 @@
-"""Reading an inbox folder as a stream, starting stateful queries on it, and replaying a table through it."""
+"""What all streams share: reading an inbox folder, starting and resuming, and backfilling from a table."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.operators.sampling import SEED
+from creditloom.runtime import local_table
 from creditloom.sources import files
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.tables import write_table
@@ -20,64 +23,101 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FILES_PER_BATCH = 1000
+BYTES_PER_STATE_PARTITION = 32 * 2**20
 
-_start_lock = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the files below a folder with a raw table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True)
-
-
-def start_query(
-    rows: DataFrame,
-    output_mode: str,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint_dir: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start or resume a query. It polls at the ``interval``, or else ends once the inbox is worked off.
-
-    A query copies the session's settings as it starts, so the state settings are in place only for
-    that moment, and only where the session has none of its own.
-    """
-    conf = rows.sparkSession.conf
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _start_lock:
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+@contextmanager
+def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just while a query starts, which is when it takes its own copy of them."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
-            for name in unset:
-                conf.set(name, STATE_SETTINGS[name])
-            return writer.start(checkpointLocation=checkpoint_dir)
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
         finally:
-            for name in unset:
-                conf.unset(name)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
-def replay(table: DataFrame, folder: str, start: Callable[[str, str], StreamingQuery], n_deliveries: int = 3) -> None:
-    """Backfill a stream from a stored table, in deliveries that arrive in no particular order of time.
+class InboxStream(ABC):
+    """A stream of one raw table's rows that keeps its checkpoint and its outputs below ``path``.
 
-    The query is stopped and resumed after the first delivery, so that a checkpoint which cannot be
-    restored shows early in the backfill. Running the replay again delivers only what is still waiting.
+    A batch that is retried after a stop overwrites its own output, so nothing is lost or counted twice.
     """
-    spark, waiting, inbox = table.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    if files.finished_details(spark, waiting) is None:
-        dealt = table.selectExpr("*", f"int(rand({SEED}) * {n_deliveries}) AS delivery")
-        write_table(dealt, waiting, partition_by=["delivery"])
-        files.mark_finished(spark, waiting)
-    files.make_folder(spark, inbox)
-    deliveries = sorted(name for name in files.children(spark, waiting) if name.startswith("delivery="))
-    for shift in (deliveries[:1], deliveries[1:]):
-        query = start(inbox, "100 milliseconds")
-        try:
-            query.processAllAvailable()
-            for name in shift:
-                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-                _catch_up(query)
-        finally:
-            query.stop()
+
+    source_table: str
+    output_mode: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @abstractmethod
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The stateful part of the work."""
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """Save one batch of what ``transform`` yields."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table that the stream maintains, as of its last finished batch."""
+
+    def empty_batch(self) -> DataFrame:
+        """A batch without rows, from which the schemas of the outputs follow."""
+        return self.transform(local_table(self.spark, [], SCHEMAS[self.source_table]))
+
+    def start(self, inbox: str, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume on a folder of Parquet files. Poll at the ``interval``, or else end once caught up.
+
+        The session's own state store settings take precedence. The first start fixes the number of
+        state partitions for good; it defaults to the session's shuffle partitions.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[self.source_table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        rows = self.transform(reader.parquet(inbox, recursiveFileLookup=True))
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch).trigger(**trigger)
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings[_PARTITIONS] = str(state_partitions)
+        with _settings_for_start(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
+
+    def backfill(self, table: DataFrame, n_deliveries: int = 3) -> None:
+        """Feed a stored table through ``<path>/inbox``, in deliveries that follow no order of time.
+
+        The query is stopped and resumed after the first delivery, so that a checkpoint which cannot
+        be restored shows early. Running the backfill again delivers only what is still waiting.
+        """
+        spark, waiting, inbox = self.spark, f"{self.path}/waiting", f"{self.path}/inbox"
+        if files.finished_details(spark, waiting) is None:
+            dealt = table.selectExpr("*", f"int(rand({SEED}) * {n_deliveries}) AS delivery")
+            write_table(dealt, waiting, partition_by=["delivery"])
+            files.mark_finished(spark, waiting)
+        files.make_folder(spark, inbox)
+        deliveries = sorted(name for name in files.children(spark, waiting) if name.startswith("delivery="))
+
+        # Adaptive execution cannot merge state partitions, so a small table gets no more than it can use.
+        useful = max(spark.sparkContext.defaultParallelism, files.size(spark, waiting) // BYTES_PER_STATE_PARTITION)
+        state_partitions = min(useful, int(spark.conf.get(_PARTITIONS)))
+        for until_next_stop in (deliveries[:1], deliveries[1:]):
+            query = self.start(inbox, "100 milliseconds", state_partitions)
+            try:
+                query.processAllAvailable()
+                for name in until_next_stop:
+                    files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+                    _catch_up(query)
+            finally:
+                query.stop()
 
 
 def _catch_up(query: StreamingQuery) -> None:
