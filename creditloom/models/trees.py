@@ -28,7 +28,7 @@ from creditloom.operators.ranking import roc_auc
 from creditloom.runtime import local_table
 from creditloom.sources import files
 from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.tables import read_table, write_table
+from creditloom.sources.tables import read_table, spread, write_table
 
 # Tasks receive the module's code with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(tree_walk)
@@ -129,7 +129,7 @@ class TreeEnsemble:
             steps = [log_odds(trees[:after], rows), *(leaf_values(tree, rows) for tree in trees[after:])]
             return [as_lists(np.cumsum(steps, axis=0)[1:])]
 
-        staged = self._map_rows(df, keep, partial_sums, "sums ARRAY<DOUBLE>")
+        staged = self._map_rows(spread(df), keep, partial_sums, "sums ARRAY<DOUBLE>")
         exploded = staged.selectExpr(*map(quote, keep), "posexplode(sums) AS (position, log_odds)")
         return exploded.selectExpr(*map(quote, keep), f"position + {after + 1} AS round_no", "log_odds")
 
@@ -151,7 +151,7 @@ class TreeEnsemble:
         def attribute(rows: Rows) -> list[pa.Array]:
             return [log_odds(explainer.trees, rows), as_lists(explainer.attributions(rows))]
 
-        table = self._map_rows(df, keep, attribute, "log_odds DOUBLE, attributions ARRAY<DOUBLE>")
+        table = self._map_rows(spread(df), keep, attribute, "log_odds DOUBLE, attributions ARRAY<DOUBLE>")
         scored = table.selectExpr("*", f"{sigmoid('log_odds')} AS {PROBABILITY}")
         return Explanation(scored, self.features, self.base_value)
 
@@ -162,7 +162,7 @@ class TreeEnsemble:
         def interact(rows: Rows) -> list[pa.Array]:
             return [as_lists(np.concatenate([explainer.interactions(rows, name) for name in features]))]
 
-        cells = self._map_rows(df, [], interact, "pairs ARRAY<DOUBLE>").selectExpr("posexplode(pairs)")
+        cells = self._map_rows(spread(df), [], interact, "pairs ARRAY<DOUBLE>").selectExpr("posexplode(pairs)")
         pairs = [(feature, partner) for feature in features for partner in self.features]
         return aggregate(cells, ["pos"], "avg(abs(col)) AS mean_abs_interaction").selectExpr(
             f"{pick((feature for feature, _ in pairs), 'STRING', 'pos')} AS feature",

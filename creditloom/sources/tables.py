@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -24,6 +25,8 @@ _READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "mode": "FAILFAST", "positive
 _WRITE_OPTIONS = {"csv": _CSV | {"emptyValue": "", "lineSep": "\n"}}
 
 _ENTRIES_TO_INSPECT = 50
+_MIN_TASK_BYTES = 2**19
+_ROW_GROUP_BYTES = 2**27
 
 
 def read_table(
@@ -44,6 +47,21 @@ def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by:
     rows.write.save(path, format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS.get(format, {}))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Before costly work per row, deal a table that comes from only a few files out over the cores.
+
+    A Parquet row group is read by one task, so such a table may leave most cores idle. A table with
+    a file per core, or with too little or too much data for that to matter, is left as it is.
+    """
+    spark, paths = df.sparkSession, df.inputFiles()
+    n_cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= n_cores:
+        return df
+    n_bytes = sum(files.size(spark, unquote(path)) for path in paths)
+    n_tasks = min(n_cores, n_bytes // _MIN_TASK_BYTES)
+    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * _ROW_GROUP_BYTES else df
+
+
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Find ``<table>.parquet`` or else ``<table>.csv``. Either may be a file or a folder of files."""
     for format in ("parquet", "csv"):

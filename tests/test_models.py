@@ -148,6 +148,8 @@ def test_a_single_class_gives_a_usable_model_and_no_rows_an_error(split):
     assert probabilities(fit_logistic_balanced(repaid), split).max() == 0
     with pytest.raises(DataCheckError):
         fit_boosted(split.limit(0), split, QUICK)
+    with pytest.raises(DataCheckError):
+        fit_logistic_balanced(split.limit(0))
 
 
 @pytest.mark.parametrize("kind", [BoostedModel, LinearModel])

@@ -1,13 +1,14 @@
 """The shape of the plans as it would be on tables too large to broadcast."""
 
 import re
+import shutil
 
 import pytest
 
 from creditloom.catalog import JOBS
 from creditloom.operators import history, ordering
 from creditloom.plans import inputs
-from creditloom.sources.tables import load
+from creditloom.sources.tables import load, spread
 from tests.support import plan_of, rows
 
 
@@ -60,6 +61,18 @@ def test_applicants_stay_where_they_are(large, tiny_dir, job):
     assert shuffles(JOBS[job](large, tiny_dir)) == 0
 
 
+def test_only_a_table_in_too_few_files_is_dealt_out(spark, data_root, tiny_dir, tmp_path):
+    folder = tmp_path / "with space, 100%"
+    folder.mkdir()
+    shutil.copy(data_root / "sf0.1/application_train.parquet", folder)
+    one_file = load(spark, str(folder), "application_train")
+    n_cores = spark.sparkContext.defaultParallelism
+    one_file.repartition(n_cores).write.parquet(str(tmp_path / "application_train.parquet"))
+    assert shuffles(spread(one_file)) == (n_cores > 1)
+    assert shuffles(spread(load(spark, str(tmp_path), "application_train"))) == 0
+    assert shuffles(spread(load(spark, tiny_dir, "application_train"))) == 0
+
+
 def test_one_dominant_group_with_crowded_scores_is_spread_over_all_slices(spark):
     df = spark.range(40_000).selectExpr("IF(id < 38000, 'hot', 'cold') AS g", "0.5 + id * 1e-13 AS score")
     sizes = [n for _, n in rows(ordering.ordered_slices(df, ["g", "score"]).groupBy(ordering.SLICE).count())]
