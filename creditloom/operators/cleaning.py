@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sqltext import literal, quote
-from creditloom.operators.categories import summarize_texts
+from creditloom.operators.categories import TextSummary, summarize_texts
 from creditloom.operators.columns import (
     drop_columns,
     feature_columns,
@@ -19,46 +18,39 @@ from creditloom.operators.columns import (
     text_columns,
 )
 from creditloom.operators.profile import column_gaps
-from creditloom.operators.quantiles import add_quantiles, summarize_numbers
+from creditloom.operators.quantiles import NumberSummary, add_quantiles, summarize_numbers
 from creditloom.runtime import local_table, side_by_side
 
 # A column with more than this percentage of gaps is too sparse to fill.
 MAX_MISSING_PCT = 40
 
 Fill = float | str | None
+_Summaries = Mapping[str, NumberSummary | TextSummary]
 
 
-def _typical_values_with_gaps(
-    df: DataFrame, columns: Sequence[str], is_needed: Callable[[Fraction], bool]
-) -> dict[str, tuple[Fill, Fraction]]:
-    """Each column's typical value and percentage of gaps.
-
-    A median takes further scans, so it is sought only if the percentage says that it ``is_needed``.
-    """
+def _summarize(df: DataFrame, columns: Sequence[str]) -> tuple[int, _Summaries]:
+    """The number of rows, and all that one scan can tell about each column, which excludes its median."""
     texts = [name for name in text_columns(df) if name in columns]
     numbers = [name for name in columns if name not in texts]
-
-    def medians() -> tuple[int, dict[str, tuple[Fill, int]]]:
-        every_row, *counted = summarize_numbers(df, ["0", *map(quote, numbers)])
-        summaries = dict(zip(numbers, counted, strict=True))
-        needed = {name: s for name, s in summaries.items() if is_needed(_gap_pct(s.n_values, every_row.n_values))}
-        searched = add_quantiles(df, [quote(name) for name in needed], list(needed.values()), [0.5])
-        found = {name: s.quantiles[0] for name, s in zip(needed, searched, strict=True)}
-        return every_row.n_values, {name: (found.get(name), s.n_values) for name, s in summaries.items()}
-
-    (n_rows, typical), modes = side_by_side(df.sparkSession, medians, lambda: summarize_texts(df, texts))
-    typical |= {name: (summary.mode, summary.n_values) for name, summary in modes.items()}
-    return {name: (typical[name][0], _gap_pct(typical[name][1], n_rows)) for name in columns}
+    # A constant is never missing, so its count of values is the count of rows.
+    (constant, *of_numbers), of_texts = side_by_side(
+        df.sparkSession, lambda: summarize_numbers(df, ["0", *map(quote, numbers)]), lambda: summarize_texts(df, texts)
+    )
+    summaries = dict(zip(numbers, of_numbers, strict=True)) | of_texts
+    return constant.n_values, {name: summaries[name] for name in columns}
 
 
-def _gap_pct(n_values: int, n_rows: int) -> Fraction:
-    return Fraction(100 * (n_rows - n_values), max(n_rows, 1))
+def _medians_and_modes(df: DataFrame, summaries: _Summaries) -> dict[str, Fill]:
+    numbers = [name for name, summary in summaries.items() if isinstance(summary, NumberSummary)]
+    completed = add_quantiles(df, [quote(name) for name in numbers], [summaries[name] for name in numbers], [0.5])
+    medians = {name: summary.quantiles[0] for name, summary in zip(numbers, completed, strict=True)}
+    return {name: medians[name] if name in medians else summary.mode for name, summary in summaries.items()}
 
 
 def typical_values(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Fill]:
     """The exact median of each numeric and the mode of each text column; None if it has no values."""
-    found = _typical_values_with_gaps(df, feature_columns(df) if columns is None else columns, lambda _: True)
-    return {name: value for name, (value, _) in found.items()}
+    _, summaries = _summarize(df, feature_columns(df) if columns is None else columns)
+    return _medians_and_modes(df, summaries)
 
 
 def typical_value_table(spark: SparkSession, values: Mapping[str, Fill]) -> DataFrame:
@@ -115,13 +107,13 @@ class Cleaning:
     def fit(cls, applications: DataFrame, max_missing_pct: float = MAX_MISSING_PCT, reusable: bool = True) -> Cleaning:
         """Learn which features are too sparse, and the fill value of the others. Key and label are exempt.
 
-        A cleaning that need not be ``reusable`` on other rows skips the medians of complete columns.
+        A cleaning that need not be ``reusable`` on other rows learns no fill value for complete columns.
         """
-        found = _typical_values_with_gaps(
-            applications, feature_columns(applications), lambda pct: (reusable or pct > 0) and pct <= max_missing_pct
-        )
-        dropped = [name for name, (_, pct) in found.items() if pct > max_missing_pct]
-        return cls(dropped, {name: value for name, (value, _) in found.items() if name not in dropped})
+        n_rows, summaries = _summarize(applications, feature_columns(applications))
+        kept = {name: s for name, s in summaries.items() if 100 * (n_rows - s.n_values) <= max_missing_pct * n_rows}
+        to_fill = {name: s for name, s in kept.items() if reusable or s.n_values < n_rows}
+        dropped = [name for name in summaries if name not in kept]
+        return cls(dropped, dict.fromkeys(kept) | _medians_and_modes(applications, to_fill))
 
     def apply(self, applications: DataFrame) -> DataFrame:
         """Drop and fill, row by row."""

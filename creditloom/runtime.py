@@ -25,8 +25,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM only interprets methods above 8000 bytes, and wide tables generate such methods.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -35,7 +33,7 @@ _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the settings that suit wide applicant tables."""
+    """Start or reuse a session with adaptive execution and checkpoint clean-up. Jobs also run in any other."""
     builder = SparkSession.builder.appName("creditloom").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -134,6 +134,8 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, table, tmp_path):
         saved.upsert(table(schema, *((id, batch_no) for id in ids)), batch_no)
     assert rows(saved.read().drop("batch_no")) == [(1, 0), (2, 1), (3, 2), (4, 4)]
     assert {path.split("/")[-2] for path in saved.read().inputFiles()} == {"batch_no=3", "batch_no=4"}
+    (tmp_path / "changes/batch_no=4/_finished.json").unlink()
+    assert rows(saved.read()) == [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 2, 2)]
 
 
 def test_a_half_written_marker_does_not_count(spark, tmp_path):
