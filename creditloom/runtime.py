@@ -68,6 +68,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, readable by column, and of a size that the planner knows."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a whole table that must be small; fail rather than truncate it if it is not."""
     rows = df.limit(max_rows + 1).collect()
