@@ -23,7 +23,7 @@ from creditloom.models import tree_walk
 from creditloom.models.tree_walk import Explainer, Node, Rows, Tree, as_lists, leaf_values, log_odds
 from creditloom.names import KEY, LABEL, PROBABILITY
 from creditloom.operators.attribution import Explanation
-from creditloom.operators.columns import aggregate, replace_columns, text_columns
+from creditloom.operators.columns import aggregate, text_columns
 from creditloom.operators.ranking import roc_auc
 from creditloom.runtime import local_table
 from creditloom.sources import files
@@ -97,6 +97,11 @@ class TreeEnsemble:
         """The model as it stood after its first trees."""
         return replace(self, trees=self.trees[:n_trees])
 
+    def shifted(self, offset: float) -> TreeEnsemble:
+        """The model with a constant added to every log-odds, by way of the first tree's leaves."""
+        first = [node if node.feature else node._replace(leaf_value=node.leaf_value + offset) for node in self.trees[0]]
+        return replace(self, trees=[first, *self.trees[1:]])
+
     def given(self, constants: Mapping[str, float | str | None]) -> TreeEnsemble:
         """A smaller model that scores like this one on rows that have these values, without reading them.
 
@@ -121,27 +126,23 @@ class TreeEnsemble:
         scored = self._map_rows(df, keep, lambda rows: [log_odds(trees, rows)], "log_odds DOUBLE")
         return scored.selectExpr("*", f"{sigmoid('log_odds')} AS {PROBABILITY}")
 
-    def score_by_round(self, df: DataFrame, keep: Sequence[str] = (KEY,), after: int = 0) -> DataFrame:
-        """Each row's ``log_odds`` at every boosting ``round_no`` beyond ``after``, from one walk through the trees."""
-        trees = self.trees
+    def score_by_round(
+        self, df: DataFrame, keep: Sequence[str] = (KEY,), rounds: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Each row's ``log_odds`` at every boosting ``round_no``, or at the given ones, from one walk."""
+        trees, rounds = self.trees, range(1, len(self.trees) + 1) if rounds is None else rounds
 
         def partial_sums(rows: Rows) -> list[pa.Array]:
-            steps = [log_odds(trees[:after], rows), *(leaf_values(tree, rows) for tree in trees[after:])]
-            return [as_lists(np.cumsum(steps, axis=0)[1:])]
+            sums = np.cumsum([leaf_values(tree, rows) for tree in trees[: max(rounds)]], axis=0)
+            return [as_lists(sums[np.array(rounds) - 1])]
 
         staged = self._map_rows(spread(df), keep, partial_sums, "sums ARRAY<DOUBLE>")
         exploded = staged.selectExpr(*map(quote, keep), "posexplode(sums) AS (position, log_odds)")
-        return exploded.selectExpr(*map(quote, keep), f"position + {after + 1} AS round_no", "log_odds")
+        return exploded.selectExpr(*map(quote, keep), f"{pick(rounds, 'INT', 'position')} AS round_no", "log_odds")
 
-    def auc_by_round(self, labelled: DataFrame, after: int = 0, resolution: float | None = None) -> DataFrame:
-        """The ROC-AUC of the model cut at each ``round_no`` beyond ``after``.
-
-        It is exact unless log-odds are binned at a ``resolution``, which shrinks the shuffle from a
-        row per applicant and tree to a row per bin and tree.
-        """
-        staged = self.score_by_round(labelled, [LABEL], after)
-        if resolution:
-            staged = replace_columns(staged, {"log_odds": f"floor(log_odds / {literal(resolution)})"})
+    def auc_by_round(self, labelled: DataFrame, rounds: Sequence[int] | None = None) -> DataFrame:
+        """The exact ROC-AUC of the model cut at every ``round_no``, or at the given ones."""
+        staged = self.score_by_round(labelled, [LABEL], rounds)
         return roc_auc(staged, ["round_no"], score="log_odds").select("round_no", "auc")
 
     def explain(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> Explanation:

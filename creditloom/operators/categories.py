@@ -82,15 +82,11 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.selectExpr("feature", "category", "int(category_no) AS category_no")
 
 
-def model_categories(df: DataFrame, columns: Sequence[str], most_frequent: int | None = None) -> dict[str, list[str]]:
-    """The sorted categories of each column that a model is to know: all, or the most frequent ones."""
+def model_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """All categories of each column, sorted, for a model to carry."""
     categories = {name: [] for name in columns}
     if columns:
-        counts = category_counts(df, columns)
-        if most_frequent is not None:
-            place = f"row_number() {over(['column_name'], 'n_rows DESC, category')} AS place"
-            counts = counts.selectExpr("*", place).where(f"place <= {most_frequent}")
-        known = counts.select("column_name", "category")
+        known = category_counts(df, columns).select("column_name", "category")
         for name, category in sorted(collect_bounded(known, MAX_MODEL_CATEGORIES, "categories for one model")):
             categories[name].append(category)
     return categories

@@ -7,8 +7,10 @@ left out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.functions.numeric import is_finite, percent
@@ -16,7 +18,11 @@ from creditloom.functions.sqltext import array_of, literal, quote
 from creditloom.names import LABEL, PROBABILITY, SPLIT
 from creditloom.operators.columns import aggregate
 from creditloom.operators.ordering import SLICE, ordered_slices, running_sum, running_totals
-from creditloom.runtime import local_table
+from creditloom.runtime import broadcast_if_small, checkpoint, local_table
+
+# The width, in log-odds, of the bins from which ROC-AUC is bounded, and into how many a doubtful one is cut.
+BIN_WIDTH = 0.001
+_SUB_BINS = 256
 
 _COUNTS = ("count_if(label = 1) AS pos", "count_if(label = 0) AS neg")
 _AUC = (
@@ -43,29 +49,81 @@ def _combine(parts: DataFrame, by: Sequence[str], order: str, *extra: str) -> Da
     )
 
 
+def _combine_within_slices(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_combine`` inside each task, in one streaming pass. A window would shuffle the slices once more."""
+    group = ", ".join(["0", *(f"{quote(name)}, isnull({quote(name)})" for name in by)])
+    ordered = ranges.sortWithinPartitions(*map(quote, by), "score").selectExpr("*", f"xxhash64({group}) AS _group")
+
+    def merged(table: pa.Table) -> pa.Table:
+        groups, won, pos, neg = (table[name].to_numpy() for name in ("_group", "won", "pos", "neg"))
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        neg_below = np.cumsum(neg) - neg
+        neg_below -= np.repeat(neg_below[starts], np.diff(starts, append=len(neg)))
+        totals = {"won": won + pos * neg_below.astype(float), "pos": pos, "neg": neg}
+        firsts = dict(zip(table.column_names, table.take(starts).columns, strict=True))
+        return pa.table(firsts | {name: np.add.reduceat(values, starts) for name, values in totals.items()})
+
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [merged(pa.table(batch)) for batch in batches if batch.num_rows]:
+            yield from merged(pa.concat_tables(parts)).to_batches()
+
+    return ordered.mapInArrow(per_slice, ordered.schema)
+
+
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
     """The exact ROC-AUC per group, with ties counting half; null if the group lacks a class."""
     ties = aggregate(_scores(scored, score, label, by), [*by, "score"], *_COUNTS)
     slices = ordered_slices(ties, [*by, "score"]).selectExpr("*", "0.5D * pos * neg AS won")
-    per_slice = _combine(slices, [*by, SLICE], "score")
-    return _combine(per_slice, by, SLICE).selectExpr(*map(quote, by), *_AUC)
+    return _combine(_combine_within_slices(slices, by), by, SLICE).selectExpr(*map(quote, by), *_AUC)
+
+
+def _binned(scores: DataFrame, bin_width: float) -> DataFrame:
+    return scores.selectExpr("*", f"floor(score / {literal(bin_width)}) AS bin")
+
+
+def _histogram(binned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return aggregate(binned, [*by, "bin"], *_COUNTS, "min(score) AS low", "max(score) AS high")
+
+
+def _bounded_auc(bins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only pairs inside a bin with several scores are in doubt; the estimate counts them half."""
+    doubt = "sum(IF(low < high, won, 0)) AS doubt"
+    return _combine(bins.selectExpr("*", "0.5D * pos * neg AS won"), by, "low", doubt).selectExpr(
+        *map(quote, by),
+        *_AUC,
+        "try_divide(won - doubt, double(pos) * neg) AS min_auc",
+        "try_divide(won + doubt, double(pos) * neg) AS max_auc",
+    )
+
+
+def roc_auc_bounds(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "log_odds", label: str = LABEL, bin_width: float = BIN_WIDTH
+) -> DataFrame:
+    """Per group, a ``min_auc`` and a ``max_auc`` that enclose the exact value. Only histograms are shuffled."""
+    return _bounded_auc(_histogram(_binned(_scores(scored, score, label, by), bin_width), by), by)
 
 
 def approx_roc_auc(
-    scored: DataFrame, score: str = "log_odds", label: str = LABEL, bin_width: float = 0.001, tolerance: float = 0.001
+    scored: DataFrame,
+    score: str = "log_odds",
+    label: str = LABEL,
+    bin_width: float = BIN_WIDTH,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """ROC-AUC within a guaranteed tolerance, from a histogram of the scores instead of a sort.
 
-    Only pairs inside one bin are in doubt, which bounds the error. If scores crowd so much that
-    the bound exceeds the tolerance, the exact value is computed instead.
+    If scores crowd so much that the bounds are too wide, another scan cuts just the fullest bins,
+    of which there are at most one over the tolerance, into finer ones.
     """
-    binned = _scores(scored, score, label).selectExpr("*", f"floor(score / {literal(bin_width)}) AS bin")
-    bins = aggregate(binned, ["bin"], *_COUNTS, "min(score) < max(score) AS mixed")
-    total = _combine(bins.selectExpr("*", "0.5D * pos * neg AS won"), [], "bin", "sum(IF(mixed, won, 0)) AS doubt")
-    *estimate, max_error = total.selectExpr(*_AUC, "try_divide(doubt, double(pos) * neg)").first()
-    if (max_error or 0) > tolerance:
-        return roc_auc(scored, score=score, label=label)
-    return local_table(scored.sparkSession, [estimate], "n_applicants BIGINT, n_defaults BIGINT, auc DOUBLE")
+    rows = _binned(_scores(scored, score, label), bin_width)
+    bins = checkpoint(_histogram(rows))
+    while (estimate := _bounded_auc(bins).first()).auc is not None and estimate.max_auc - estimate.auc > tolerance:
+        n_pairs = estimate.n_defaults * (estimate.n_applicants - estimate.n_defaults)
+        doubtful = f"(low < high AND double(pos) * neg > {literal(float(tolerance**2 * n_pairs))})"
+        finer = f"xxhash64(bin, floor((score / 2 - low / 2) / (high / 2 - low / 2) * {_SUB_BINS})) AS bin"
+        rows = rows.join(broadcast_if_small(bins.where(doubtful)), "bin").selectExpr("score", "label", finer)
+        bins = checkpoint(bins.where(f"NOT {doubtful}").unionByName(_histogram(rows)))
+    return local_table(scored.sparkSession, [estimate[:3]], "n_applicants BIGINT, n_defaults BIGINT, auc DOUBLE")
 
 
 def roc_curve(

@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -69,9 +70,9 @@ def plan_of(df):
 
 def pairwise_auc(labels, scores):
     """ROC-AUC by its definition."""
-    bad = [score for label, score in zip(labels, scores) if label == 1]
-    good = [score for label, score in zip(labels, scores) if label == 0]
-    return sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good)) if bad and good else None
+    bad, good = (np.asarray(scores)[np.asarray(labels) == label] for label in (1, 0))
+    n_pairs = len(bad) * len(good)
+    return sum(np.sum(score > good) + np.sum(score == good) / 2 for score in bad) / n_pairs if n_pairs else None
 
 
 def copy_tables(source, target, **edits):

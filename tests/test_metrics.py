@@ -37,9 +37,20 @@ def test_auc_needs_both_classes_and_skips_missing_scores(table, four):
     assert rows(ranking.roc_auc(table(SCORED))) == [(0, 0, None)]
 
 
-def test_the_estimate_keeps_its_tolerance_when_scores_crowd(spark):
-    crowded = spark.range(1000).selectExpr("int(id >= 900) AS target", "id * 1e-9 AS log_odds")
-    assert rows(ranking.approx_roc_auc(crowded)) == [(1000, 100, 1)]
+def test_auc_is_the_same_across_many_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    scored = session.range(600).selectExpr("id % 2 AS g", "int(id % 7 < 2) AS target", "sin(id) AS probability")
+    wanted = {g: pairwise_auc(part.target, part.probability) for g, part in scored.toPandas().groupby("g")}
+    assert dict(ranking.roc_auc(scored, ["g"]).select("g", "auc").collect()) == pytest.approx(wanted, rel=1e-12)
+
+
+def test_the_estimate_refines_its_bins_when_scores_crowd(spark, monkeypatch):
+    monkeypatch.delattr(ranking, "roc_auc")
+    scores = "CASE id % 3 WHEN 0 THEN id * 1e-15 WHEN 1 THEN id * 1e-7 ELSE 5 END AS log_odds"
+    crowded = spark.range(1000).selectExpr("int(id >= 900 OR id % 17 = 0) AS target", scores)
+    exact = pairwise_auc(*zip(*crowded.collect()))
+    assert rows(ranking.approx_roc_auc(crowded)) == [(1000, 153, pytest.approx(exact, abs=0.001))]
 
 
 def test_the_estimate_is_close_for_the_saved_model(spark, data_root):
@@ -48,12 +59,13 @@ def test_the_estimate_is_close_for_the_saved_model(spark, data_root):
     assert tuple(jobs.approx_model_auc(spark, folder).first()) == pytest.approx(exact[2:], abs=0.001)
 
 
-def test_binned_log_odds_barely_move_the_learning_curve(spark, data_root):
+def test_histograms_enclose_the_learning_curve_tightly(spark, data_root):
     folder = str(data_root / "sf0.01")
     model, applications = saved_model(spark, folder, "intake"), load(spark, folder, "application_train")
-    exact, binned = (dict(model.auc_by_round(applications, 80, step).collect()) for step in (None, 0.001))
-    assert sorted(exact) == list(range(81, 91))
-    assert binned == pytest.approx(exact, abs=1e-4)
+    exact = dict(model.auc_by_round(applications, [1, 40, 90]).collect())
+    bounds = ranking.roc_auc_bounds(model.score_by_round(applications, ["target"], list(exact)), ["round_no"]).collect()
+    assert sorted(row.round_no for row in bounds) == [1, 40, 90]
+    assert all(row.min_auc <= exact[row.round_no] <= row.max_auc < row.min_auc + 0.01 for row in bounds)
 
 
 def test_the_curve_keeps_its_ends_and_corners(table):
@@ -79,6 +91,7 @@ def test_lift_can_be_measured_against_a_known_auc(four):
 
 def test_a_probability_at_the_threshold_predicts_default_unless_told_otherwise(four):
     assert rows(thresholds.confusion_matrix(four, [50])) == [(50, 1, 1, 0, 2)]
+    assert rows(thresholds.confusion_matrix(four, [50], inclusive=False)) == [(50, 2, 0, 1, 1)]
     assert [row[-1] for row in rows(thresholds.classify(four, inclusive=False))] == [0, 0, 0, 1]
     kinds = [row[-1] for row in rows(thresholds.prediction_types(four))]
     assert kinds == ["True Negative", "False Positive", "True Positive", "True Positive"]

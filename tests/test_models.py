@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.ml.classification import GBTClassifier
 
 from creditloom.errors import DataCheckError, ModelNotFoundError
-from creditloom.models import boosting
+from creditloom.models import boosting, stopping
 from creditloom.models.boosting import BoostedModel, BoostSettings, fit_boosted
 from creditloom.models.linear import LinearModel, NumberTerm, fit_logistic_balanced, fit_logistic_baseline
 from creditloom.models.tree_encoding import TreeEncoding
@@ -105,32 +107,57 @@ def test_translated_trees_score_like_mllib(spark, split):
     assert probabilities(translated, split) == pytest.approx(wanted, abs=1e-12)
 
 
-def test_training_stops_exactly_when_patience_runs_out(applicants, split, monkeypatch):
-    grown, extend = [], boosting._Grower.extend
-    monkeypatch.setattr(boosting._Grower, "first_instalment", lambda self: 2)
-    monkeypatch.setattr(boosting._Grower, "extend", lambda *call: grown.append(extend(*call)) or grown[-1])
-    model = fit_boosted(training_rows(split), held_out_rows(split), replace(QUICK, learning_rate=0.9, max_rounds=100))
+def test_training_stops_by_the_exact_rule_whatever_its_first_budget(applicants, split, monkeypatch):
+    fits, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda *call: fits.append(grow(*call)) or fits[-1])
+    settings = replace(QUICK, learning_rate=0.9, max_rounds=24)
+    restarted, at_once = (
+        fit_boosted(training_rows(split), held_out_rows(split), settings, first_budget=budget) for budget in (3, 24)
+    )
+    assert len(fits) > 2 and all(fit == fits[-1].cut(len(fit.trees)) for fit in fits)
+    assert restarted == at_once
 
     labels = applicants.target[applicants.split_name == "test"].tolist()
-    staged = grown[-1].score_by_round(held_out_rows(split)).toPandas().sort_values("sk_id_curr")
+    staged = fits[-1].score_by_round(held_out_rows(split)).toPandas().sort_values("sk_id_curr")
     aucs = [pairwise_auc(labels, scores.tolist()) for _, scores in staged.groupby("round_no").log_odds]
-    assert len(grown) > 1
-    assert model.best_round == np.argmax(aucs) + 1 == len(aucs) - QUICK.patience
-    assert model.ensemble == grown[-1].cut(model.best_round)
+    assert at_once.best_round == patient_best(aucs, QUICK.patience)
+    assert stopping.best_round(fits[-1], held_out_rows(split), QUICK.patience, bin_width=0.5) == at_once.best_round
     assert max(aucs) > 0.8
-
-
-def test_two_instalments_learn_about_as_much_as_one_fit(applicants, split):
-    encoding = TreeEncoding(["rating", "debt", "job"], {"job": ["", "B", "a", "it's"]})
-    grower, nothing = boosting._Grower(training_rows(split), 2000, "1D", encoding, QUICK), TreeEnsemble("m", [])
-
-    def held_out_loss(model):
-        p, labels = probabilities(model, held_out_rows(split)), applicants.target[2000:]
-        return -np.log(np.where(labels, p, 1 - p)).mean()
-
-    whole = grower.extend(nothing, 30)
-    start, unbroken, resumed = map(held_out_loss, (whole.cut(15), whole, grower.extend(whole.cut(15), 15)))
-    assert start - resumed > (start - unbroken) / 2 > 0
+    default_rate = applicants.target[applicants.split_name == "train"].mean()
+    assert probabilities(at_once, training_rows(split)).mean() == pytest.approx(default_rate, abs=1e-4)
+
+
+def patient_best(aucs, patience):
+    """Early stopping, round by round."""
+    best = 0
+    for place, auc in enumerate(aucs):
+        if place - best > patience:
+            break
+        best = place if auc > aucs[best] else best
+    return best + 1
+
+
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 2), st.integers(0, 2)), min_size=1), st.integers(1, 4))
+def test_resolving_only_the_rounds_in_doubt_finds_the_exact_best(rounds, patience):
+    bounds = {no: (auc - below, auc + above) for no, (auc, below, above) in enumerate(rounds, 1)}
+    contenders = stopping._contenders(bounds, patience)
+    if len(contenders) > 1:
+        bounds |= {no: (rounds[no - 1][0],) * 2 for rivals in contenders.values() for no in rivals}
+    assert min(stopping._contenders(bounds, patience)) == patient_best([auc for auc, _, _ in rounds], patience)
+
+
+def test_a_signal_in_rare_categories_is_learned(spark):
+    """255 frequent employers say nothing, and each of 200 rarer ones decides the outcome."""
+    table = spark.range(255 * 8 + 200 * 3).selectExpr(
+        "id AS sk_id_curr",
+        "IF(id < 255 * 8, 'frequent ' || id % 255, 'rare ' || id % 200) AS employer",
+        "int(id % 2) AS target",
+    )
+    rare = table.where("employer LIKE 'rare%'")
+    model = fit_boosted(table, rare, replace(QUICK, row_share=1.0, max_rounds=2))
+    scores = model.score(rare, ["target"]).toPandas()
+    assert len(model.categories["employer"]) == 455
+    assert pairwise_auc(scores.target, scores.probability) == 1
 
 
 def test_weights_exclusions_and_saving(spark, applicants, split, tmp_path):

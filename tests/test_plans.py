@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from creditloom.catalog import JOBS
-from creditloom.operators import history, ordering
+from creditloom.operators import history, ordering, ranking
 from creditloom.plans import inputs
 from creditloom.sources.tables import load, spread
 from tests.support import plan_of, rows
@@ -37,6 +37,15 @@ def test_the_joins_of_the_feature_table_reuse_the_shuffles_of_the_roll_ups(large
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", plan_of(features))
 
 
+def test_exact_auc_shuffles_scores_twice_and_its_bounds_only_bins(large):
+    scored = large.range(100).selectExpr("int(id % 2) AS target", "sin(id) AS probability")
+    above, _, below = plan_of(ranking.roc_auc(scored)).partition("MapInArrow")
+    assert re.findall(r"Exchange (\w+)", below) == ["rangepartitioning", "hashpartitioning"]
+    assert re.findall(r"Exchange (\w+)", above) == ["SinglePartition"]
+    bounds = plan_of(ranking.roc_auc_bounds(scored, score="probability"))
+    assert re.findall(r"Exchange (\w+(?:\(bin)?)", bounds) == ["SinglePartition", "hashpartitioning(bin"]
+
+
 def test_scans_read_only_what_a_report_needs(large, tiny_dir):
     plan = plan_of(JOBS["default_and_debt_by_income"](large, tiny_dir))
     assert sorted(re.findall(r"(\w+):", columns) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
