@@ -59,13 +59,17 @@ def typical_value_table(spark: SparkSession, values: Mapping[str, Fill]) -> Data
     return local_table(spark, rows, "feature STRING, number_default DOUBLE, text_default STRING")
 
 
-def fill_gaps(df: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
-    """Fill each named column's gaps. Numbers become doubles, since a median need not be whole."""
+def fill_gaps(df: DataFrame, fills: Mapping[str, Fill], keep_types: bool = False) -> DataFrame:
+    """Fill each named column's gaps.
+
+    Numbers become doubles, since a median need not be whole. ``keep_types`` suits fills that are
+    values of their column, and leaves even the largest integers exactly as they are.
+    """
     texts = set(text_columns(df))
 
     def filled(name: str) -> str:
-        value = present_value(df, name)
-        return f"coalesce({value if name in texts else f'double({value})'}, {literal(fills[name])})"
+        sql_type = df.schema[name].dataType.simpleString() if keep_types or name in texts else "double"
+        return f"coalesce(CAST({present_value(df, name)} AS {sql_type}), CAST({literal(fills[name])} AS {sql_type}))"
 
     return replace_columns(df, {name: filled(name) for name in df.columns if name in fills})
 

@@ -62,7 +62,7 @@ def approx_median_imputation(spark: SparkSession, data_dir: str, out_dir: str |
         "fill_values", sketches.selectExpr("column_name", "n_missing", "n_values", "quantiles[0] AS fill_value")
     )
     by_column = dict(fills.select("column_name", "fill_value").collect())
-    output.save("filled_applications", fill_gaps(applications, by_column))
+    output.save("filled_applications", fill_gaps(applications, by_column, keep_types=True))
     return fills
 
 

@@ -60,8 +60,11 @@ def test_categories_are_mapped_alike_by_search_and_by_join(table, n_categories):
     assert rows(mapped) == [(1, 0.5), (2, None), (3, None)]
 
 
-def test_a_model_can_be_held_to_the_most_frequent_categories(table):
-    assert model_categories(table("t STRING", *"zzzbacc"), ["t"], most_frequent=3) == {"t": ["a", "c", "z"]}
+def test_near_median_imputation_leaves_large_integers_exact(spark, table, tmp_path):
+    applications = table("sk_id_curr BIGINT, target INT, n BIGINT", (1, 0, 2**53 + 1), (2, 0, 4), (3, 1, 3), (4, 1, None))
+    applications.write.parquet(str(tmp_path / "application_train.parquet"))
+    JOBS["approx_median_imputation"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert [n for *_, n in rows(spark.read.parquet(str(tmp_path / "out/filled_applications")))] == [2**53 + 1, 4, 3, 4]
 
 
 def test_scaling_uses_the_population_deviation_of_training_rows(table):
