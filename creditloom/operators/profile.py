@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.numeric import percent
 from creditloom.functions.sqltext import pick
-from creditloom.operators.columns import kind_of, numeric_columns, present_value
+from creditloom.operators.categories import summarize_texts
+from creditloom.operators.columns import kind_of, numeric_columns, present_value, text_columns
 from creditloom.operators.quantiles import QUARTILES, summarize_columns
-from creditloom.runtime import local_table
+from creditloom.runtime import local_table, side_by_side
 
 _DESCRIPTION = """
     column_name STRING, n_values BIGINT, mean_value DOUBLE, std_value DOUBLE,
@@ -65,3 +66,19 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     summaries = summarize_columns(df, numeric_columns(df) if columns is None else columns, QUARTILES)
     rows = [(name, s.n_values, s.mean, s.sample_std, s.low, *s.quantiles, s.high) for name, s in summaries.items()]
     return local_table(df.sparkSession, rows, _DESCRIPTION)
+
+
+def column_summary(df: DataFrame) -> DataFrame:
+    """For a table of numbers and text: each column's counts, and its range and mean or its number of categories."""
+    n_rows, numbers, texts = side_by_side(
+        df.sparkSession,
+        df.count,
+        lambda: summarize_columns(df, numeric_columns(df)),
+        lambda: summarize_texts(df, text_columns(df)),
+    )
+    facts = {name: (s.n_values, n_rows - s.n_values, s.low, s.mean, s.high, None) for name, s in numbers.items()}
+    facts |= {name: (s.n_values, n_rows - s.n_values, None, None, None, s.n_distinct) for name, s in texts.items()}
+    schema = """
+        column_name STRING, column_no INT, n_values BIGINT, n_missing BIGINT,
+        min_value DOUBLE, mean_value DOUBLE, max_value DOUBLE, n_categories BIGINT"""
+    return local_table(df.sparkSession, ((name, no, *facts[name]) for no, name in enumerate(df.columns, 1)), schema)

@@ -12,12 +12,12 @@ from creditloom.operators import history
 from creditloom.operators.checks import verify_table
 from creditloom.operators.columns import stack_columns, text_columns
 from creditloom.operators.joins import join_coverage
-from creditloom.operators.profile import column_gaps
+from creditloom.operators.profile import column_gaps, column_summary
 from creditloom.operators.rollup import count_pivot
 from creditloom.plans.features import stages
 from creditloom.plans.features.refresh import SavedBureauFeatures
 from creditloom.plans.inputs import delivered_lines, feature_table
-from creditloom.runtime import local_table, side_by_side
+from creditloom.runtime import checkpoint, local_table, side_by_side
 from creditloom.sources.output import JobOutput
 from creditloom.sources.tables import load, load_all
 
@@ -64,6 +64,17 @@ def assemble_training_features(spark: SparkSession, data_dir: str, out_dir: str
     return features
 
 
+def export_features_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from raw tables, typically CSV files, to the feature table as CSV in ``training_features_csv``.
+
+    The written files are read back and checked. Returns a summary of each of their columns.
+    """
+    features = checkpoint(JobOutput(spark, out_dir).save_csv("training_features_csv", feature_table(spark, data_dir)))
+    n_applications = load(spark, data_dir, "application_train").count()
+    verify_table(features, "The feature table", required=[LABEL], expected_rows=n_applications)
+    return column_summary(features)
+
+
 def feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table in five saved stages, keeping those that an earlier run finished.
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 # Spark skips files that start with an underscore, so the marker can lie inside a table's folder.
 _FINISHED_MARKER = "_finished.json"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,6 +62,24 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
 
 
+def versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and modification time of each data file of a table, by its full path."""
+    listing = spark.read.format("binaryFile").load(path).selectExpr("path", "length", "unix_millis(modificationTime)")
+    return {file: version for file, *version in listing.collect()}
+
+
+def as_pattern(path: str) -> str:
+    """A path in the form in which Spark's readers take none of its characters for a wildcard."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
+def depth(spark: SparkSession, pattern: str) -> int:
+    """How many names lead from the root of its file system to a path, up to any that holds a wildcard."""
+    system, location = _locate(spark, pattern)
+    names = system.makeQualified(location).toUri().getPath().split("/")
+    return sum(1 for name in takewhile(lambda name: not _WILDCARD.search(name), names) if name)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small document."""
     system, location = _locate(spark, path)

@@ -37,7 +37,7 @@ class JobOutput:
         """Write CSV files with a header in place of earlier ones and return them as read back."""
         write_table(df, self.path(name), "csv")
         log.info("Wrote %s", self.path(name))
-        return read_table(self.spark, self.path(name), "csv", df.schema, lineSep="\n")
+        return read_table(self.spark, self.path(name), "csv", df.schema)
 
     def save_list(self, name: str, header: str, items: Sequence[str]) -> None:
         """Write a short list, such as feature names, as one CSV file that keeps its order."""

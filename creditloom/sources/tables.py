@@ -6,6 +6,7 @@ Values are read as stored. The operators themselves treat NaN and infinities as
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from functools import partial
 from itertools import islice
@@ -14,28 +15,33 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from creditloom.functions.csv_fields import MISSING_MARKERS
 from creditloom.operators.columns import nullify_non_finite, require_columns
-from creditloom.runtime import side_by_side
-from creditloom.sources import files
-from creditloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, SCHEMAS
+from creditloom.runtime import new_folder, side_by_side, stored
+from creditloom.sources import csv_files, files
+from creditloom.sources.schemas import APPLICATION_TABLES, SCHEMAS
 
-# Standard CSV: inner quotes are doubled, and white space and line breaks belong to the value.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}}
-_WRITE_OPTIONS = {"csv": _CSV | {"emptyValue": "", "lineSep": "\n"}}
+_WRITE_OPTIONS = {"csv": csv_files.DIALECT | {"emptyValue": "", "lineSep": "\n"}}
 
 _ENTRIES_TO_INSPECT = 50
 _MIN_TASK_BYTES = 2**19
 _ROW_GROUP_BYTES = 2**27
 
 
+def _sql_types(schema: StructType | str) -> dict[str, str]:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {field.name: field.dataType.simpleString() for field in fields}
+
+
 def read_table(
-    spark: SparkSession, path: str, format: str = "parquet", schema: StructType | str | None = None, **options
+    spark: SparkSession, path: str, format: str = "parquet", schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a table. CSV needs a header; without a schema its types are inferred in an extra pass."""
-    reader = spark.read.format(format).options(**_READ_OPTIONS.get(format, {}) | options)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.load(path)
+    """Read a table. Each CSV file is read by its own header; without a schema, types are inferred in an extra pass."""
+    if format != "csv":
+        return spark.read.load(path, format, schema)
+    declared = _sql_types(schema) if schema else {}
+    fields = csv_files.read_fields(spark, [path], declared)
+    return csv_files.with_types(fields, declared or csv_files.infer_types(fields, fields.columns))
 
 
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
@@ -63,28 +69,59 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Find ``<table>.parquet`` or else ``<table>.csv``. Either may be a file or a folder of files."""
-    for format in ("parquet", "csv"):
-        if files.exists(spark, path := f"{data_dir}/{table}.{format}"):
-            return path
+    """Find ``<table>.parquet`` or else ``<table>.csv``, in any case. Either may be a file or a folder of files."""
+    for wanted in (f"{table}.parquet", f"{table}.csv"):
+        if files.exists(spark, f"{data_dir}/{wanted}"):
+            return f"{data_dir}/{wanted}"
+        if spellings := [name for name in files.children(spark, data_dir) if name.lower() == wanted]:
+            return f"{data_dir}/{min(spellings)}"
     raise FileNotFoundError(f"Neither {table}.parquet nor {table}.csv is in {data_dir}.")
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a raw table with its declared schema and lower-case column names.
+class _ParsedCsv:
+    """The Parquet copy of a raw CSV table in shared storage, made anew only when the files change."""
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._versions = self._folder = None
+
+    def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
+        with self._lock:
+            if (versions := files.versions(spark, path)) != self._versions:
+                folder = new_folder(spark, table)
+                _parse_csv(spark, [path], table).write.parquet(folder)
+                self._versions, self._folder = versions, folder
+            return spark.read.parquet(self._folder)
+
+
+_parsed_csv: dict[tuple[str, str], _ParsedCsv] = {}
+
+
+def _parse_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    types = _sql_types(SCHEMAS[table])
+    fields = csv_files.read_fields(spark, paths, types, MISSING_MARKERS, lower_case=True)
+    if table in APPLICATION_TABLES:
+        fields = stored(fields, f"{table}-fields")
+        types |= csv_files.infer_types(fields, [name for name in fields.columns if name not in types])
+    return csv_files.with_types(fields, dict.fromkeys(fields.columns, "string") | types)
+
+
+def load(spark: SparkSession, data_dir: str, table: str, only_files: Sequence[str] = ()) -> DataFrame:
+    """Read a raw table, or only some of its files, with its declared schema and lower-case column names.
 
-    The stored names are checked first, because Spark would fill an absent column with nulls.
+    The stored names are checked first, because Spark would fill an absent column with nulls. CSV is
+    parsed once per Spark application, however often it is loaded and scanned; NA, N/A, NaN and null
+    in it are gaps.
     """
-    path = table_path(spark, data_dir, table)
-    format = path.rpartition(".")[2]
-    # Files that may hold line breaks cannot be split over tasks. The large histories have no free text.
-    layout = {"multiLine": table not in HISTORY_TABLES}
-    options = _READ_OPTIONS.get(format, {}) | layout | {"inferSchema": table in APPLICATION_TABLES}
-    stored = {field.name.lower(): field.dataType for field in spark.read.load(path, format, **options).schema}
+    path, chosen = table_path(spark, data_dir, table), list(map(files.as_pattern, only_files))
+    if path.lower().endswith(".csv"):
+        parsed = _parsed_csv.setdefault((spark.sparkContext.applicationId, path), _ParsedCsv())
+        return _parse_csv(spark, chosen, table) if chosen else parsed.read(spark, path, table)
+    found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[table])}
-    require_columns(stored, declared, table)
-    schema = StructType([StructField(name, data_type) for name, data_type in (stored | declared).items()])
-    return read_table(spark, path, format, schema, **layout)
+    require_columns(found, declared, table)
+    reader = spark.read.schema(StructType([StructField(*column) for column in (found | declared).items()]))
+    return reader.option("basePath", path).parquet(*chosen) if chosen else reader.parquet(path)
 
 
 def load_all(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
