@@ -38,19 +38,18 @@ class SavedBureauFeatures:
 
     def initialize(self, bureau: DataFrame) -> None:
         """Save the totals of the existing history, unless an earlier run did."""
-        if not self.totals.changes.finished_batches():
-            self.totals.upsert(_totals(bureau), 0)
+        if self.totals.last_batch() is None:
+            self.totals.write_batch(_totals(bureau), 0)
 
     def merge(self, lines: DataFrame) -> None:
         """Add the delivered files that are new by name or content. Only their applicants are written."""
-        finished = self._finished_batches()
-        batch_no = finished[-1] + 1
+        batch_no = self._last_batch() + 1
         signatures = aggregate(
             lines, ["file_name"], "count(*) AS n_lines", "bit_xor(xxhash64(line_no, raw_line)) AS checksum"
         )
-        merged_files = self.ledger.read_batches([number for number in finished if number > 0])
+        merged_files = self.ledger.read(up_to=batch_no - 1)
         self.ledger.write_batch(signatures.join(merged_files, signatures.columns, "left_anti"), batch_no)
-        new_files = self.ledger.read_batches([batch_no])
+        new_files = self.ledger.read().where(f"{BATCH_NO} = {batch_no}")
         if new_files.isEmpty():
             return
 
@@ -60,17 +59,16 @@ class SavedBureauFeatures:
         added = _totals(deliveries.accepted_rows(parsed))
         touched = self.totals.read().join(added.select(KEY), KEY, "left_semi")
         earlier = touched.selectExpr(f"* EXCEPT (was_known, {BATCH_NO})", "true AS was_known")
-        self.totals.upsert(BUREAU.merge(earlier.unionByName(added), "any(was_known) AS was_known"), batch_no)
+        self.totals.write_batch(BUREAU.merge(earlier.unionByName(added), "any(was_known) AS was_known"), batch_no)
 
     def read(self) -> DataFrame:
         """The current features, with the ``change_kind`` that the latest merge gave each applicant."""
         change_kind = f"""
-            CASE WHEN {BATCH_NO} = 0 OR {BATCH_NO} < {self._finished_batches()[-1]} THEN 'unchanged'
+            CASE WHEN {BATCH_NO} = 0 OR {BATCH_NO} < {self._last_batch()} THEN 'unchanged'
                  WHEN was_known THEN 'updated' ELSE 'inserted' END AS change_kind"""
         return BUREAU.finish(self.totals.read().selectExpr("*", change_kind), keep=["change_kind"])
 
-    def _finished_batches(self) -> list[int]:
-        finished = self.totals.changes.finished_batches()
-        if not finished:
+    def _last_batch(self) -> int:
+        if (batch_no := self.totals.last_batch()) is None:
             raise DataCheckError("There are no saved bureau features yet; call initialize first.")
-        return finished
+        return batch_no

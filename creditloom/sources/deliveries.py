@@ -11,14 +11,19 @@ from creditloom.functions.sqltext import literal, quote
 from creditloom.operators.columns import aggregate
 from creditloom.operators.ordering import number_rows
 from creditloom.runtime import local_table
+from creditloom.sources import files
 
 _FIELD_CLASSES = ("missing", "whole", "decimal", "text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as numbered lines. Large files are split over tasks like any other input."""
+    """Read text files as numbered lines. Large files are split over tasks like any other input.
+
+    A file goes by its name within the delivery, so that it is recognized when it comes from another folder.
+    """
+    delivery_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{files.depth(spark, path)}}}/"
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
+        f"regexp_replace(_metadata.file_path, {literal(delivery_folder)}, '') AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS place",
         "value AS raw_line",

@@ -3,13 +3,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from creditloom import runtime
 from creditloom.catalog import JOBS
 from creditloom.errors import DataCheckError, MissingColumnError, TooLargeError
 from creditloom.operators.columns import nullify_non_finite
-from creditloom.sources import deliveries, files
+from creditloom.sources import csv_files, deliveries, files
 from creditloom.sources.batches import BatchTable, UpsertTable
 from creditloom.sources.output import JobOutput
 from creditloom.sources.schemas import SCHEMAS
@@ -55,6 +58,40 @@ def test_raw_tables_may_be_csv_with_upper_case_and_further_columns(spark, tiny_d
     assert_same_table(load(spark, str(tmp_path), "bureau").select(bureau.columns), bureau)
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "POS_CASH_balance.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("SK_ID_CURR,SK_ID_PREV,MONTHS_BALANCE,SK_DPD,SK_DPD_DEF\n1,100,-1,NA,0\n")
+    (folder / "b [1].csv").write_text("\ufeffsk_id_prev,sk_id_curr,months_balance,sk_dpd,sk_dpd_def\r\n200,2,-2,3,\r\n")
+    wanted = [(1, 100, -1, None, 0), (2, 200, -2, 3, None)]
+    assert rows(load(spark, str(tmp_path), "pos_cash_balance")) == wanted
+    assert rows(read_table(spark, str(folder), "csv", "sk_id_curr INT, sk_id_prev INT")) == [(1, 100), (2, 200)]
+
+    (folder / "c.csv").write_text("sk_id_curr,months_balance,sk_dpd,sk_dpd_def\n3,-1,0,0\n")
+    with pytest.raises(MissingColumnError, match="c.csv .*sk_id_prev"):
+        load(spark, str(tmp_path), "pos_cash_balance")
+
+
+def test_a_csv_field_that_does_not_fit_its_type_stops_the_job(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n1\nseven\n")
+    with pytest.raises(SparkRuntimeException, match="id holds a value that is no int: seven"):
+        read_table(spark, str(tmp_path / "t.csv"), "csv", "id INT").collect()
+
+
+def test_applications_in_csv_are_parsed_once_until_they_change(spark, tmp_path, monkeypatch):
+    parsed, read_fields = [], csv_files.read_fields
+    monkeypatch.setattr(csv_files, "read_fields", lambda *a, **k: parsed.append(a) or read_fields(*a, **k))
+    text = 'SK_ID_CURR,TARGET,AGE,RATING,JOB\n1,0,40,1,"a\r\nb"\n2,1,N/A,0.5,7\n'
+    (tmp_path / "application_train.csv").write_text(text)
+    loads = runtime.side_by_side(spark, *[lambda: load(spark, str(tmp_path), "application_train")] * 3)
+    assert len(parsed) == 1 and all(path.endswith(".parquet") for path in loads[2].inputFiles())
+    assert [sql_type for _, sql_type in loads[0].dtypes] == ["bigint", "int", "bigint", "double", "string"]
+    assert rows(loads[0]) == [(1, 0, 40, 1, "a\r\nb"), (2, 1, None, 0.5, "7")]
+
+    (tmp_path / "application_train.csv").write_text(text + "3,0,1,1,x\n")
+    assert load(spark, str(tmp_path), "application_train").count() == 3
+
+
 @pytest.mark.parametrize(
     ("job", "name", "column"),
     [("application_sanity_check", "application_train", "target"), ("check_table_keys", "bureau", "sk_id_bureau")],
@@ -123,21 +160,50 @@ def test_a_batch_counts_once_and_only_when_finished(spark, table, tmp_path):
     assert rows(batches.read()) == []
     batches.write_batch(table("id INT", [1]), 0)
     batches.write_batch(table("id INT", [1]), 0)
-    write_table(table("id INT", [2]), str(tmp_path / "batch_no=1"))
-    assert rows(batches.read()) == [(1,)]
+    write_table(table("id INT", [2]), str(tmp_path / "batch-1"))
+    assert rows(batches.read()) == [(1, 0)]
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(spark, table, tmp_path):
+def test_upserts_keep_the_newest_row_across_merges_and_stops(spark, table, tmp_path):
     schema = "id INT, version INT"
-    saved = UpsertTable(spark, str(tmp_path), table(schema).schema, ["id"], snapshot_every=2)
+    saved = UpsertTable(spark, str(tmp_path), table(schema).schema, ["id"], max_parts=2)
     for batch_no, ids in [(0, [1, 2, 3]), (1, [2]), (2, [3, 4]), (2, [3, 4]), (3, []), (4, [4])]:
-        saved.upsert(table(schema, *((id, batch_no) for id in ids)), batch_no)
-    assert rows(saved.read().drop("batch_no")) == [(1, 0), (2, 1), (3, 2), (4, 4)]
-    assert {path.split("/")[-2] for path in saved.read().inputFiles()} == {"batch_no=3", "batch_no=4"}
-    (tmp_path / "changes/batch_no=4/_finished.json").unlink()
+        saved.write_batch(table(schema, *((id, batch_no) for id in ids)), batch_no)
+    latest = [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 4, 4)]
+    assert rows(saved.read()) == latest
+    assert {path.split("/")[-2] for path in saved.read().inputFiles()} == {"merged-before-4", "batch-4"}
+
+    # A stop before or while the table notes its latest batch, and one while that batch is written again.
+    files.mark_finished(spark, str(tmp_path), {"batch_no": 3})
+    assert rows(saved.read()) == latest
+    (tmp_path / "_finished.json").unlink()
+    assert rows(saved.read()) == latest
+    files.mark_finished(spark, str(tmp_path), {"batch_no": 4})
+    (tmp_path / "batch-4/_finished.json").unlink()
     assert rows(saved.read()) == [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 2, 2)]
 
 
+def test_a_read_after_hundreds_of_batches_opens_few_markers_and_folders(spark, table, tmp_path, monkeypatch):
+    def write_without_tasks(df, path):
+        Path(path).mkdir()
+        pq.write_table(pa.table(dict(zip(df.columns, zip(*df.collect())))), f"{path}/part-0.parquet")
+
+    monkeypatch.setattr("creditloom.sources.batches.write_table", write_without_tasks)
+    saved = BatchTable(spark, str(tmp_path), table("id BIGINT").schema)
+    saved.write_batch(spark.range(-100_000, 1), 0)
+    for batch_no in range(1, 250):
+        saved.write_batch(table("id BIGINT", [batch_no]), batch_no)
+
+    opened, read_json = [], files.read_json
+    monkeypatch.setattr(files, "read_json", lambda *call: opened.append(call) or read_json(*call))
+    monkeypatch.delattr(files, "children")
+    current = saved.read()
+    folders = {path.split("/")[-2] for path in current.inputFiles()}
+    assert len(opened) == 2 and len(folders) <= 16
+    assert "batch-0" in folders, "small batches must not cause the large one to be rewritten"
+    assert rows(current.selectExpr("count(*)", "count(DISTINCT id)")) == [(100_250, 100_250)]
+
+
 def test_a_half_written_marker_does_not_count(spark, tmp_path):
     (tmp_path / "_finished.json").write_text('{"run": ')
     assert files.finished_details(spark, str(tmp_path)) is None
