@@ -16,9 +16,22 @@ from creditloom.plans.ingestion import jobs as ingestion
 from creditloom.plans.preparation import jobs as preparation
 from creditloom.plans.profiling import jobs as profiling
 from creditloom.plans.training import jobs as training
+from creditloom.plans.workflows import jobs as workflows
 from creditloom.streaming import jobs as streaming
 
-AREAS = (ingestion, profiling, features, analysis, preparation, training, evaluation, explanation, decisions, streaming)
+AREAS = (
+    ingestion,
+    profiling,
+    features,
+    analysis,
+    preparation,
+    training,
+    evaluation,
+    explanation,
+    decisions,
+    streaming,
+    workflows,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

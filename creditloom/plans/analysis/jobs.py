@@ -1,4 +1,7 @@
-"""Jobs that study the feature table: gaps, distributions, correlations and features to leave out."""
+"""Jobs that study the feature table: gaps, distributions, correlations and features to leave out.
+
+Each builds the table from the raw ones, unless ``features_dir`` names a saved one.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,7 @@ from creditloom.operators.columns import drop_columns, numeric_features
 from creditloom.operators.distributions import box_stats, histogram
 from creditloom.operators.profile import describe, missing_summary, missingness_overview
 from creditloom.operators.screening import screening_report
-from creditloom.plans.inputs import feature_table
-from creditloom.runtime import checkpoint
+from creditloom.plans.inputs import feature_table, stored_features
 from creditloom.sources.output import JobOutput
 
 # The first five features whose names speak of days past due or overdue amounts.
@@ -24,56 +26,64 @@ ARREARS_FEATURES = (
 )
 
 
-def feature_missingness_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_missingness_overview(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """One row on how gaps are spread over the columns of the feature table."""
-    return missingness_overview(feature_table(spark, data_dir))
+    return missingness_overview(feature_table(spark, data_dir, features_dir))
 
 
-def feature_missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_missing_summary(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Rank the features that still have gaps after cleaning, which shows whose history is thin."""
-    return missing_summary(feature_table(spark, data_dir))
+    return missing_summary(feature_table(spark, data_dir, features_dir))
 
 
-def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_features(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric feature, engineered ones included."""
-    features = checkpoint(feature_table(spark, data_dir))
+    features = stored_features(spark, data_dir, features_dir)
     return describe(features, numeric_features(features))
 
 
-def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, data_dir: str, bins: int = 40, features_dir: str | None = None
+) -> DataFrame:
     """Count every numeric feature's values in equal-width bins."""
-    features = checkpoint(feature_table(spark, data_dir))
+    features = stored_features(spark, data_dir, features_dir)
     return histogram(features, numeric_features(features), bins)
 
 
-def delinquency_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_box_stats(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Compare arrears between repaid and defaulted applicants by quartiles, whiskers and outliers."""
-    return box_stats(checkpoint(feature_table(spark, data_dir, only=ARREARS_FEATURES)), ARREARS_FEATURES, LABEL)
+    return box_stats(stored_features(spark, data_dir, features_dir, ARREARS_FEATURES), ARREARS_FEATURES, LABEL)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Correlate all numeric columns of the feature table, each pair over the applicants who have both."""
-    return correlation.correlation_matrix(feature_table(spark, data_dir))
+    return correlation.correlation_matrix(feature_table(spark, data_dir, features_dir))
 
 
-def top_target_correlations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_target_correlations(
+    spark: SparkSession, data_dir: str, k: int = 10, features_dir: str | None = None
+) -> DataFrame:
     """Find the numeric columns that rise most with default."""
-    return correlation.target_correlation(feature_table(spark, data_dir), k=k)
+    return correlation.target_correlation(feature_table(spark, data_dir, features_dir), k=k)
 
 
-def correlated_feature_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def correlated_feature_pairs(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, features_dir: str | None = None
+) -> DataFrame:
     """List the pairs of features that carry nearly the same signal."""
-    features = feature_table(spark, data_dir)
+    features = feature_table(spark, data_dir, features_dir)
     pairs = correlation.correlated_pairs(features, numeric_features(features), threshold)
     return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
 
 
-def screen_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Flag constant, mostly missing and collinear features.
 
     Writes ``screened_features``, the feature table without the constant ones. The others are only flagged.
     """
-    features = checkpoint(feature_table(spark, data_dir))
+    features = stored_features(spark, data_dir, features_dir)
     findings = screening_report(features)
     constant = [row.feature for row in findings.where("is_constant").collect()]
     JobOutput(spark, out_dir).save("screened_features", drop_columns(features, constant))

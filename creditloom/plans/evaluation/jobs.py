@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.credit import risk_band
 from creditloom.functions.numeric import finite
 from creditloom.functions.sqltext import as_rows, literal
+from creditloom.models.underwriter import ALLOWED_THRESHOLD_PCTS
 from creditloom.names import KEY, LABEL, PROBABILITY
 from creditloom.operators import ranking, thresholds
 from creditloom.operators.columns import aggregate, stack_numbers
 from creditloom.operators.distributions import histogram
+from creditloom.operators.fairness import approval_parity
 from creditloom.plans.inputs import FULL_MODEL, INTAKE_MODEL, feature_table, saved_model, scored_applications
 from creditloom.plans.profiling.jobs import SEGMENT_COLUMNS
 from creditloom.runtime import checkpoint, local_table
@@ -34,10 +36,16 @@ def score_new_applicants(
     return JobOutput(spark, out_dir).save("applicant_scores", thresholds.classify(model.score(applicants, [KEY])))
 
 
-def borderline_applicants(spark: SparkSession, data_dir: str, threshold_pct: int = 50) -> DataFrame:
+def borderline_applicants(
+    spark: SparkSession,
+    data_dir: str,
+    threshold_pct: int = 50,
+    model_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
     """List the applicants whom the full model puts within two points of a cut-off, for a second look."""
-    model = saved_model(spark, data_dir, FULL_MODEL)
-    scored = model.score(feature_table(spark, data_dir, only=model.features), [KEY, LABEL])
+    model = saved_model(spark, data_dir, FULL_MODEL, model_dir)
+    scored = model.score(feature_table(spark, data_dir, features_dir, only=model.features), [KEY, LABEL])
     return thresholds.borderline_cases(scored, [threshold_pct]).select(KEY, LABEL, PROBABILITY)
 
 
@@ -109,10 +117,12 @@ def probability_histogram(spark: SparkSession, data_dir: str, bins: int = 50) ->
     return counts.drop("feature").withColumnRenamed("n_values", "n_applicants")
 
 
-def risk_band_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_band_default_rates(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Back-test the risk bands: the full model's mean risk beside the observed default rate."""
-    model = saved_model(spark, data_dir, FULL_MODEL)
-    features = feature_table(spark, data_dir, only=[*model.features, "amt_credit"])
+    model = saved_model(spark, data_dir, FULL_MODEL, model_dir)
+    features = feature_table(spark, data_dir, features_dir, only=[*model.features, "amt_credit"])
     credit = "amt_credit" if "amt_credit" in features.columns else "double(NULL)"
     scored = model.score(features.selectExpr("*", f"{credit} AS credit"), [LABEL, "credit"])
     return aggregate(
@@ -124,3 +134,17 @@ def risk_band_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         f"100 * avg({PROBABILITY}) AS mean_risk_score",
         "sum(credit) AS total_credit",
     )
+
+
+def audit_gender_fairness(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
+    """Compare the full model's approval and error rates between genders, at every threshold from 5% to 50%.
+
+    Gender is as recorded, since cleaning would count its gaps towards the most frequent one.
+    Applicants whose gender is missing or unknown are left out.
+    """
+    model = saved_model(spark, data_dir, FULL_MODEL, model_dir)
+    scored = model.score(feature_table(spark, data_dir, features_dir, only=model.features), [KEY, LABEL])
+    genders = load(spark, data_dir, "application_train").where("code_gender != 'XNA'").select(KEY, "code_gender")
+    return approval_parity(scored.join(genders, KEY), "code_gender", ALLOWED_THRESHOLD_PCTS)

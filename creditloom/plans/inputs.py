@@ -1,4 +1,8 @@
-"""What many jobs start from: the feature table, the saved models, deliveries and checked loan requests."""
+"""What many jobs start from: the feature table, the saved models, deliveries and checked loan requests.
+
+Wherever a job takes ``features_dir``, that names a saved feature table to read instead of building
+it from the raw tables. ``model_dir`` names a trained model to use instead of one in ``model_trees``.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from creditloom.operators.columns import select_by_name
 from creditloom.operators.loan_form import CategoryMatcher, RequestEncoder, distinct_requests, validate_requests
 from creditloom.runtime import checkpoint, side_by_side
 from creditloom.sources.deliveries import read_lines
-from creditloom.sources.tables import load, load_all
+from creditloom.sources.tables import load, load_all, read_table
 
 # The saved model over raw application columns, and the one over the feature table.
 INTAKE_MODEL = "intake"
@@ -39,14 +43,20 @@ def _history_features(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, only: Collection[str] | None = None, applicants: str = "application_train"
+    spark: SparkSession,
+    data_dir: str,
+    features_dir: str | None = None,
+    only: Collection[str] | None = None,
+    applicants: str = "application_train",
 ) -> DataFrame:
     """One row per applicant: the cleaned application and the features of all histories.
 
     Cleaning is always learned from the training applications. ``only`` names the features that the
-    caller needs, which spares learning medians for the rest. The result is lazy: checkpoint it
-    before scanning it more than once.
+    caller needs, which spares learning medians for the rest. The result is lazy; to scan it more
+    than once, use ``stored_features``.
     """
+    if features_dir:
+        return _narrowed(read_table(spark, features_dir), only)
 
     def cleaned() -> DataFrame:
         training = _narrowed(load(spark, data_dir, "application_train"), only)
@@ -58,12 +68,24 @@ def feature_table(
     return _narrowed(history.assemble_features(applications, *histories), only)
 
 
-def request_encoder(spark: SparkSession, data_dir: str, only: Collection[str] | None = None) -> RequestEncoder:
+def stored_features(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, only: Collection[str] | None = None
+) -> DataFrame:
+    """The ``feature_table`` in a form that is cheap to scan again."""
+    features = feature_table(spark, data_dir, features_dir, only)
+    return features if features_dir else checkpoint(features)
+
+
+def request_encoder(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, only: Collection[str] | None = None
+) -> RequestEncoder:
     """The defaults and categories of the feature table, learned without joining its application columns.
 
     Filling a column with its median or mode leaves that median or mode as it is, so an application
     feature's default is simply its fill value.
     """
+    if features_dir:
+        return RequestEncoder.fit(feature_table(spark, data_dir, features_dir, only))
     applications = _narrowed(load(spark, data_dir, "application_train"), only)
 
     def history_defaults() -> dict[str, Fill]:
@@ -86,16 +108,32 @@ def saved_model(spark: SparkSession, data_dir: str, name: str, model_dir: str |
         raise ModelNotFoundError(f"There is no saved model named {name!r}: {error}") from error
 
 
+def model_and_applicants(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, features_dir: str | None = None
+) -> tuple[TreeEnsemble, DataFrame]:
+    """The intake model with the raw training applications, or a trained model with the feature table that it reads."""
+    model = saved_model(spark, data_dir, INTAKE_MODEL, model_dir)
+    if model_dir:
+        return model, stored_features(spark, data_dir, features_dir)
+    if features_dir:
+        raise ValueError("The intake model reads raw applications; features_dir needs a model_dir here.")
+    return model, load(spark, data_dir, "application_train")
+
+
 def scored_applications(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The label and the ``keep`` columns of all training applications, scored by the intake model."""
-    applications = load(spark, data_dir, "application_train")
-    return saved_model(spark, data_dir, INTAKE_MODEL).score(applications, [LABEL, *keep])
+    model, applications = model_and_applicants(spark, data_dir)
+    return model.score(applications, [LABEL, *keep])
 
 
-def saved_underwriter(spark: SparkSession, data_dir: str) -> Underwriter:
-    """The full model, with defaults and categories for its features learned from the feature table."""
+def saved_underwriter(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, features_dir: str | None = None
+) -> Underwriter:
+    """A trained model with the defaults saved beside it, or the full model with those of the feature table."""
+    if model_dir:
+        return Underwriter.load(spark, model_dir)
     model = saved_model(spark, data_dir, FULL_MODEL)
-    return Underwriter(model, request_encoder(spark, data_dir, only=model.features))
+    return Underwriter(model, request_encoder(spark, data_dir, features_dir, only=model.features))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:

@@ -1,15 +1,16 @@
 """Jobs that train default models on 80% of the applicants and judge them on the rest.
 
 Boosted models also stop early on those test rows, which flatters their test ROC-AUC a little;
-``fit_boosted`` takes any held-out table for those who can spare a third split. ``exclude`` keeps
-features, such as gender, out of a model.
+``tune_boosted_model`` uses a third split instead. ``exclude`` keeps features, such as gender, out of
+a model, and ``features_dir`` names a saved feature table to start from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,19 +19,17 @@ from creditloom.functions.credit import feature_family
 from creditloom.functions.sqltext import literal
 from creditloom.models.boosting import PRESETS, BoostedModel, BoostSettings, fit_boosted
 from creditloom.models.linear import LinearModel, fit_logistic_balanced, fit_logistic_baseline
-from creditloom.models.underwriter import APPROVAL_THRESHOLD, Underwriter, check_threshold
-from creditloom.names import KEY, LABEL, PROBABILITY, REQUEST_KEY, SPLIT
+from creditloom.models.underwriter import save_request_encoder
+from creditloom.names import KEY, LABEL, PROBABILITY, SPLIT
 from creditloom.operators import importance, ranking, thresholds
 from creditloom.operators.attribution import attribution_importance
 from creditloom.operators.checks import verify_table
 from creditloom.operators.columns import feature_columns, union_named
 from creditloom.operators.loan_form import RequestEncoder
 from creditloom.operators.sampling import held_out_rows, sample_rows, stratified_split, training_rows
-from creditloom.plans.decisions.jobs import decide_loan_requests
 from creditloom.plans.evaluation.jobs import PROFILE_COLUMNS
-from creditloom.plans.features.jobs import assemble_training_features
-from creditloom.plans.inputs import feature_table
-from creditloom.runtime import checkpoint, local_table, side_by_side
+from creditloom.plans.inputs import stored_features
+from creditloom.runtime import local_table, side_by_side
 from creditloom.sources.output import JobOutput
 from creditloom.sources.tables import load
 
@@ -40,6 +39,10 @@ GOAL_AUC = 0.75
 
 Model = LinearModel | BoostedModel
 
+_TUNING_REPORT = """
+    max_depth INT, rate_pct INT, n_fit BIGINT, n_validation BIGINT, n_test BIGINT,
+    best_round INT, validation_auc DOUBLE, is_best BOOLEAN, test_auc DOUBLE"""
+
 
 def _split(table: DataFrame) -> DataFrame:
     """Split a table, making sure that it has a label and one row per applicant."""
@@ -51,8 +54,8 @@ def _split(table: DataFrame) -> DataFrame:
     return split
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split(checkpoint(feature_table(spark, data_dir)))
+def _split_features(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
+    return _split(stored_features(spark, data_dir, features_dir))
 
 
 def _boost(split: DataFrame, settings: BoostSettings, exclude: Sequence[str], name: str = "boosted") -> BoostedModel:
@@ -73,6 +76,10 @@ def _score(model: Model, split: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return model.score(split, [KEY, LABEL, SPLIT, *keep]).drop("log_odds")
 
 
+def _auc(model: Model, rows: DataFrame) -> float | None:
+    return ranking.roc_auc(model.score(rows, [LABEL])).first().auc
+
+
 def _assess(model: Model, split: DataFrame, output: JobOutput, name: str, **facts) -> DataFrame:
     """Save the model, its scores and a record of the run. Return the scores with their ``split_auc``."""
     scores = output.save(f"{name}_scores", _score(_save_and_reload(model, output, name), split))
@@ -88,8 +95,8 @@ def _assess_logistic(model: LinearModel, split: DataFrame, output: JobOutput, na
     scores = _assess(model, split, output, name, n_features=len(model.numbers) + len(model.texts))
     test = held_out_rows(scores)
     reports = {
-        f"{name}_confusion_matrix": thresholds.confusion_matrix(test, [50]),
-        f"{name}_classification_report": thresholds.classification_report(test),
+        f"{name}_confusion_matrix": thresholds.confusion_matrix(test, [50], inclusive=False),
+        f"{name}_classification_report": thresholds.classification_report(test, inclusive=False),
     }
     output.report(**reports)
     predictions = thresholds.classify(scores, inclusive=False)
@@ -123,20 +130,26 @@ def train_logistic_baseline(
 
 
 def train_logistic_balanced(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    exclude: Sequence[str] = (),
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train a class-balanced logistic model on the feature table, and score every applicant.
 
     Saves ``models/balanced`` with its fill values and categories, and reports the test rows' scores per class.
     """
-    split = _split_features(spark, data_dir)
+    split = _split_features(spark, data_dir, features_dir)
     model = fit_logistic_balanced(training_rows(split), exclude)
     return _assess_logistic(model, split, JobOutput(spark, out_dir), "balanced")
 
 
-def logistic_coefficient_ranking(spark: SparkSession, data_dir: str, exclude: Sequence[str] = ()) -> DataFrame:
+def logistic_coefficient_ranking(
+    spark: SparkSession, data_dir: str, exclude: Sequence[str] = (), features_dir: str | None = None
+) -> DataFrame:
     """Rank the balanced logistic model's terms by the change in log-odds per unit of the unscaled term."""
-    model = fit_logistic_balanced(training_rows(_split_features(spark, data_dir)), exclude)
+    model = fit_logistic_balanced(training_rows(_split_features(spark, data_dir, features_dir)), exclude)
     return model.coefficient_ranking(spark).selectExpr("*", "coefficient_rank <= 15 AS in_top_15")
 
 
@@ -146,13 +159,17 @@ def train_boosted_model(
     out_dir: str | None = None,
     exclude: Sequence[str] = (),
     settings: BoostSettings = PRESETS["main"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the main boosted model with early stopping, score every applicant and compare with the baseline.
 
-    Saves ``models/boosted``, and reports the run and the 20 features with the most gain.
+    Saves ``models/boosted``, which can serve as any job's ``model_dir``, and reports the run and the
+    20 features with the most gain.
     """
-    split = _split_features(spark, data_dir)
-    scores = _assess_boosted(_boost(split, settings, exclude), split, JobOutput(spark, out_dir), "boosted")
+    output, split = JobOutput(spark, out_dir), _split_features(spark, data_dir, features_dir)
+    model, encoder = side_by_side(spark, lambda: _boost(split, settings, exclude), lambda: RequestEncoder.fit(split))
+    scores = _assess_boosted(model, split, output, "boosted")
+    save_request_encoder(spark, encoder, output.path("models/boosted"))
     return scores.selectExpr("*", f"split_auc - {literal(BASELINE_AUC)} AS auc_lift")
 
 
@@ -162,12 +179,13 @@ def train_boosted_weighted(
     out_dir: str | None = None,
     exclude: Sequence[str] = (),
     settings: BoostSettings = PRESETS["deep"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train a deeper model on numeric features with defaults weighted up, to catch more of them.
 
     Saves ``models/weighted``.
     """
-    split = _split_features(spark, data_dir)
+    split = _split_features(spark, data_dir, features_dir)
     return _assess_boosted(_boost(split, settings, exclude, "weighted"), split, JobOutput(spark, out_dir), "weighted")
 
 
@@ -177,6 +195,7 @@ def evaluate_boosted_model(
     out_dir: str | None = None,
     exclude: Sequence[str] = (),
     settings: BoostSettings = PRESETS["main"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the main boosted model and judge its test rows by ranking, kinds of error and business cost.
 
@@ -184,7 +203,7 @@ def evaluate_boosted_model(
     curve and a profile of the errors. Costs use the average loan of all applicants.
     """
     output = JobOutput(spark, out_dir)
-    split = _split_features(spark, data_dir)
+    split = _split_features(spark, data_dir, features_dir)
     described = [name for name in PROFILE_COLUMNS if name in split.columns]
     scores = _score(_boost(split, settings, exclude), split, described)
     typed = output.save("evaluated_scores", thresholds.prediction_types(scores))
@@ -222,6 +241,7 @@ def feature_importance_report(
     out_dir: str | None = None,
     exclude: Sequence[str] = (),
     settings: BoostSettings = PRESETS["importance"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train a boosted model without sampling, and rank all features by the loss that their splits remove.
 
@@ -229,7 +249,8 @@ def feature_importance_report(
     each family's share of it.
     """
     output = JobOutput(spark, out_dir)
-    gains = output.save("feature_gains", _gains(spark, _boost(_split_features(spark, data_dir), settings, exclude)))
+    model = _boost(_split_features(spark, data_dir, features_dir), settings, exclude)
+    gains = output.save("feature_gains", _gains(spark, model))
     output.report(
         top_by_gain=gains.where("gain_rank <= 20"),
         top_by_splits=gains.where("split_rank <= 20"),
@@ -241,12 +262,18 @@ def feature_importance_report(
 
 
 def compare_trained_models(
-    spark: SparkSession, data_dir: str, exclude: Sequence[str] = (), settings: BoostSettings = PRESETS["main"]
+    spark: SparkSession,
+    data_dir: str,
+    exclude: Sequence[str] = (),
+    settings: BoostSettings = PRESETS["main"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the baseline, balanced and boosted models on one split, to show what history and boosting add."""
     # The split depends only on keys and labels, so both tables are divided alike.
     raw, full = side_by_side(
-        spark, lambda: _split(load(spark, data_dir, "application_train")), lambda: _split_features(spark, data_dir)
+        spark,
+        lambda: _split(load(spark, data_dir, "application_train")),
+        lambda: _split_features(spark, data_dir, features_dir),
     )
     baseline, balanced, boosted = side_by_side(
         spark,
@@ -282,6 +309,7 @@ def prune_and_retrain(
     exclude: Sequence[str] = (),
     deep: BoostSettings = PRESETS["deep"],
     shallow: BoostSettings = PRESETS["shallow"],
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Drop the 30% of numeric features that a weighted model uses least, and train two models on the rest.
 
@@ -289,7 +317,7 @@ def prune_and_retrain(
     attributions for one sample of applicants. Returns the pruning with all three test ROC-AUCs.
     """
     output = JobOutput(spark, out_dir)
-    split = _split_features(spark, data_dir)
+    split = _split_features(spark, data_dir, features_dir)
     initial, training_sample, sample = side_by_side(
         spark,
         lambda: _boost(split, deep, exclude, "initial"),
@@ -303,7 +331,7 @@ def prune_and_retrain(
     output.save_list("kept_features", "feature", kept)
 
     def test_auc(model: BoostedModel) -> str:
-        return f"double({literal(ranking.roc_auc(model.score(held_out_rows(split), [LABEL])).first().auc)})"
+        return f"double({literal(_auc(model, held_out_rows(split)))})"
 
     def retrain(name: str, settings: BoostSettings) -> str:
         model = _save_and_reload(_boost(split, settings, feature_columns(split, exclude=kept), name), output, name)
@@ -319,25 +347,42 @@ def prune_and_retrain(
     return pruning.selectExpr("feature", "mean_abs_attribution", "kept", *aucs)
 
 
-def train_and_decide(
+def tune_boosted_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     exclude: Sequence[str] = (),
     settings: BoostSettings = PRESETS["main"],
-    threshold: float = APPROVAL_THRESHOLD,
+    depths: Sequence[int] = (5, 6),
+    rate_pcts: Sequence[int] = (5, 10),
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Go from raw tables to loan decisions: build features, train, save, and decide from the saved files.
+    """Choose the boosted model's depth and rate on validation rows, and judge only the winner on the test rows.
 
-    Writes ``training_features``, ``models/underwriter``, ``decisions`` and ``invalid_requests``.
+    A fifth of the training rows is set aside to stop and compare all candidates; ties go to the
+    shallower and then the slower one. Saves the winner with its settings as ``models/tuned``.
     """
-    check_threshold(threshold)
-    output = JobOutput(spark, out_dir)
-    features = assemble_training_features(spark, data_dir, output.folder)
-    model, encoder = side_by_side(
-        spark, lambda: _boost(stratified_split(features), settings, exclude), lambda: RequestEncoder.fit(features)
+    output, split = JobOutput(spark, out_dir), _split_features(spark, data_dir, features_dir)
+    inner = stratified_split(training_rows(split).drop(SPLIT))
+    parts = fitting, validation, test = training_rows(inner), held_out_rows(inner), held_out_rows(split)
+
+    def try_out(depth: int, rate_pct: int) -> tuple[BoostedModel, float | None]:
+        candidate = replace(settings, max_depth=depth, learning_rate=rate_pct / 100)
+        model = fit_boosted(fitting, validation, candidate, exclude, "tuned")
+        return model, _auc(model, validation)
+
+    grid = sorted(set(product(depths, rate_pcts)))
+    encoder, sizes, *trials = side_by_side(
+        spark,
+        lambda: RequestEncoder.fit(split),
+        lambda: [part.count() for part in parts],
+        *(partial(try_out, *candidate) for candidate in grid),
+    )
+    winner, _ = max(trials, key=lambda trial: trial[1] or 0.0)
+    test_auc = _auc(_save_and_reload(winner, output, "tuned"), test)
+    save_request_encoder(spark, encoder, output.path("models/tuned"))
+    report = (
+        (*candidate, *sizes, model.best_round, auc, model is winner, test_auc if model is winner else None)
+        for candidate, (model, auc) in zip(grid, trials, strict=True)
     )
-    model_dir = output.path("models/underwriter")
-    Underwriter(model.ensemble, encoder).save(spark, model_dir)
-    decisions = decide_loan_requests(spark, data_dir, output.folder, threshold, model_dir)
-    return decisions.select(REQUEST_KEY, PROBABILITY, "decision", "risk_band")
+    return local_table(spark, report, _TUNING_REPORT)

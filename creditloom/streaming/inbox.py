@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.errors import DataCheckError
 from creditloom.operators.sampling import SEED
 from creditloom.runtime import local_table
 from creditloom.sources import files
 from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.tables import write_table
+from creditloom.sources.tables import load, table_path, write_table
 
 # Rows count however late they come, so state never expires. It has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -24,27 +22,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 FILES_PER_BATCH = 1000
-BYTES_PER_STATE_PARTITION = 32 * 2**20
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_settings_lock = threading.Lock()
 
-
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just while a query starts, which is when it takes its own copy of them."""
-    with _settings_lock:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _session_for_stream(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A copy of the session with a stream's settings, so that no other query picks them up."""
+    own = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    session = spark.newSession()
+    for name, value in (STATE_SETTINGS | own | partitions).items():
+        session.conf.set(name, value)
+    return session
 
 
 class InboxStream(ABC):
@@ -82,43 +69,55 @@ class InboxStream(ABC):
         The session's own state store settings take precedence. The first start fixes the number of
         state partitions for good; it defaults to the session's shuffle partitions.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        session = _session_for_stream(self.spark, state_partitions)
+        reader = session.readStream.schema(SCHEMAS[self.source_table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
         rows = self.transform(reader.parquet(inbox, recursiveFileLookup=True))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch).trigger(**trigger)
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        if state_partitions:
-            settings[_PARTITIONS] = str(state_partitions)
-        with _settings_for_start(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
-    def backfill(self, table: DataFrame, n_deliveries: int = 3) -> None:
-        """Feed a stored table through ``<path>/inbox``, in deliveries that follow no order of time.
+    def backfill(self, data_dir: str, n_deliveries: int = 3, state_partitions: int | None = None) -> None:
+        """Feed the folder's raw table through ``<path>/inbox``, in deliveries that follow no order of time.
 
         The query is stopped and resumed after the first delivery, so that a checkpoint which cannot
-        be restored shows early. Running the backfill again delivers only what is still waiting.
+        be restored shows early. Running the backfill again delivers what is still waiting and the
+        files that the table has gained. If one of its earlier files has changed, that is an error.
         """
-        spark, waiting, inbox = self.spark, f"{self.path}/waiting", f"{self.path}/inbox"
-        if files.finished_details(spark, waiting) is None:
-            dealt = table.selectExpr("*", f"int(rand({SEED}) * {n_deliveries}) AS delivery")
-            write_table(dealt, waiting, partition_by=["delivery"])
-            files.mark_finished(spark, waiting)
-        files.make_folder(spark, inbox)
-        deliveries = sorted(name for name in files.children(spark, waiting) if name.startswith("delivery="))
-
-        # Adaptive execution cannot merge state partitions, so a small table gets no more than it can use.
-        useful = max(spark.sparkContext.defaultParallelism, files.size(spark, waiting) // BYTES_PER_STATE_PARTITION)
-        state_partitions = min(useful, int(spark.conf.get(_PARTITIONS)))
+        inbox = f"{self.path}/inbox"
+        files.make_folder(self.spark, inbox)
+        deliveries = [
+            (f"{folder}/{name}", f"{inbox}/load-{load_no}-{name.replace('=', '-')}")
+            for load_no, folder in enumerate(self._deal_out_new_files(data_dir, n_deliveries))
+            for name in sorted(files.children(self.spark, folder))
+            if name.startswith("delivery=")
+        ]
         for until_next_stop in (deliveries[:1], deliveries[1:]):
             query = self.start(inbox, "100 milliseconds", state_partitions)
             try:
                 query.processAllAvailable()
-                for name in until_next_stop:
-                    files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+                for waiting, delivered in until_next_stop:
+                    files.move(self.spark, waiting, delivered)
                     _catch_up(query)
             finally:
                 query.stop()
 
+    def _deal_out_new_files(self, data_dir: str, n_deliveries: int) -> list[str]:
+        """The folders of all loads so far. Each is marked with the versions of the source files that it took."""
+        spark, folders, taken = self.spark, [], {}
+        while (mark := files.finished_details(spark, folder := f"{self.path}/waiting/load-{len(folders)}")) is not None:
+            folders.append(folder)
+            taken |= mark
+        current = files.versions(spark, table_path(spark, data_dir, self.source_table))
+        if changed := sorted(file for file, version in taken.items() if current.get(file) != version):
+            raise DataCheckError(f"{changed[0]} has changed or gone since it was streamed; backfill into a new folder.")
+        if new := {file: version for file, version in current.items() if file not in taken}:
+            rows = load(spark, data_dir, self.source_table, only_files=sorted(new) if taken else ())
+            dealt = rows.selectExpr("*", f"int(rand({SEED}) * {n_deliveries}) AS delivery")
+            write_table(dealt, folder, partition_by=["delivery"])
+            files.mark_finished(spark, folder, new)
+            folders.append(folder)
+        return folders
+
 
 def _catch_up(query: StreamingQuery) -> None:
     """Wait for two idle polls, since the first may have listed the inbox before the files arrived."""

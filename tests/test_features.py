@@ -1,8 +1,10 @@
 import math
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from creditloom.catalog import JOBS
 from creditloom.errors import DataCheckError
 from creditloom.operators import history
 from creditloom.operators.checks import verify_no_gaps, verify_table
@@ -18,7 +20,8 @@ from creditloom.operators.rollup import (
 )
 from creditloom.plans.features import jobs, stages
 from creditloom.plans.features.refresh import SavedBureauFeatures
-from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.schemas import HISTORY_TABLES, SCHEMAS
+from creditloom.sources.tables import write_table
 from creditloom.sources.tables import load
 from tests.support import assert_same_table, copy_tables, rows, sql_result
 
@@ -131,15 +134,54 @@ def test_a_delivery_is_merged_once_despite_stops_and_repeats(spark, table, tmp_p
     saved.initialize(table(SCHEMAS["bureau"], *((key, 1, *[None] * 5, 10.0, *[None] * 3) for key in (1, 2))))
     first = [("a.csv", 2, "2,1,,,,,,30,,,"), ("a.csv", 3, "3,1,,,,,,,,,"), ("a.csv", 4, "cut,short")]
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(saved.totals, "upsert", lambda *_: 1 / 0)
+        broken.setattr(saved.totals, "write_batch", lambda *_: 1 / 0)
         saved.merge(delivery(*first))
     assert state() == [(1, 1, 10, "unchanged"), (2, 1, 10, "unchanged")]
 
     for _ in range(2):
         saved.merge(delivery(*first))
         assert state() == [(1, 1, 10, "unchanged"), (2, 2, 20, "updated"), (3, 1, None, "inserted")]
-    assert rows(saved.totals.changes.read_batches([1]).select("sk_id_curr")) == [(2,), (3,)]
+    assert rows(spark.read.parquet(str(tmp_path / "totals/batch-1")).select("sk_id_curr")) == [(2,), (3,)]
 
     saved.merge(delivery(*first, ("b.csv", 2, "3,1,,,,,,6,,,")))
     assert state() == [(1, 1, 10, "unchanged"), (2, 2, 20, "unchanged"), (3, 2, 6, "updated")]
-    assert rows(saved.rejects.read()) == [("a.csv", 4, "cut,short", "wrong field count")]
+    assert rows(saved.rejects.read()) == [("a.csv", 4, "cut,short", "wrong field count", 1)]
+
+
+def test_the_same_delivery_from_another_folder_changes_nothing(spark, table, tmp_path):
+    table(SCHEMAS["bureau"]).write.parquet(str(tmp_path / "bureau.parquet"))
+    for folder in ("monday", "sent again/later"):
+        (tmp_path / folder).mkdir(parents=True)
+        for name in ("a.csv", "b.csv"):
+            (tmp_path / folder / name).write_text("header\n2,1,,,,,,30,,,\n")
+    for delivery in ("monday", "sent again/later", "sent again/later/a.csv", "monday/*.csv"):
+        features = jobs.refresh_bureau_features(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / delivery))
+        assert rows(features.select("sk_id_curr", "bureau_credit_count")) == [(2, 2)]
+
+
+@pytest.fixture(scope="module")
+def without_histories(spark, tiny_dir, tmp_path_factory):
+    """A folder with the saved feature table, models and requests, but no application or history table."""
+    folder = tmp_path_factory.mktemp("saved")
+    jobs.assemble_training_features(spark, tiny_dir, str(folder))
+    for name in ("model_trees", "loan_requests"):
+        shutil.copy(f"{tiny_dir}/{name}.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["describe_features", "risk_band_default_rates", "decide_loan_requests"])
+def test_a_job_gives_the_same_result_from_the_saved_feature_table(spark, tiny_dir, without_histories, job):
+    from_saved = JOBS[job](spark, without_histories, features_dir=f"{without_histories}/training_features")
+    assert_same_table(from_saved, JOBS[job](spark, tiny_dir))
+
+
+def test_raw_csv_files_become_the_feature_table_as_csv(spark, tiny_dir, tmp_path):
+    for name in ("application_train", *HISTORY_TABLES):
+        write_table(spark.read.parquet(f"{tiny_dir}/{name}.parquet"), str(tmp_path / f"{name.upper()}.csv"), "csv")
+    summary = jobs.export_features_csv(spark, str(tmp_path), str(tmp_path / "out")).toPandas().set_index("column_name")
+    wanted = jobs.assemble_training_features(spark, tiny_dir).toPandas()
+    numbers, texts = wanted.select_dtypes("number"), wanted.select_dtypes(exclude="number")
+    assert summary.sort_values("column_no").n_missing.to_dict() == wanted.isna().sum().to_dict()
+    assert summary.mean_value.dropna().to_dict() == pytest.approx(numbers.mean().dropna().to_dict())
+    assert summary.n_categories.dropna().to_dict() == texts.nunique().to_dict()
+    assert list(tmp_path.glob("out/training_features_csv/part-*.csv"))

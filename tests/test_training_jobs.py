@@ -1,4 +1,7 @@
-"""The training jobs from end to end. Few trees are grown, since the wiring is under test here."""
+"""The training jobs from end to end, and the accuracy that each must reach on 20,000 applicants.
+
+Boosted models must reach it within 30 trees, which is harder than with their full budget.
+"""
 
 import inspect
 import json
@@ -10,26 +13,30 @@ import pandas as pd
 import pytest
 
 from creditloom.models.boosting import PRESETS, BoostedModel
+from creditloom.plans.decisions.jobs import decide_loan_requests, denied_request_reasons
 from creditloom.plans.explanation.jobs import explain_saved_model
 from creditloom.plans.training import jobs
+from creditloom.plans.workflows import jobs as workflows
 from tests.support import pairwise_auc, sql_result
 
-FEW_TREES = {name: replace(settings, max_rounds=4) for name, settings in PRESETS.items()}
+FEW_TREES = {name: replace(settings, max_rounds=30) for name, settings in PRESETS.items()}
+N_TRAIN, N_TEST = 16_000, 4000
+RATINGS = {"ext_source_2", "ext_source_3"}
 
 
 @pytest.fixture(scope="module")
 def folder(data_root):
-    return str(data_root / "sf0.01")
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, data_root, tmp_path_factory):
+def runs(request, spark, folder, tmp_path_factory):
     """Starts the jobs of all selected tests, a few at once, because each mostly waits for tiny Spark stages."""
 
-    def run(out_dir, job, tables="sf0.01", **options):
+    def run(out_dir, job, **options):
         if "out_dir" in inspect.signature(job).parameters:
             options["out_dir"] = str(out_dir)
-        return job(spark, str(data_root / tables), **options).toPandas(), out_dir
+        return job(spark, folder, **options).toPandas(), out_dir
 
     marks = {item: item.get_closest_marker("runs") for item in request.session.items if item.module is request.module}
     pool = ThreadPoolExecutor(4)
@@ -44,10 +51,20 @@ def outcome(request, runs):
 
 
 def assert_scores_are_whole(scores):
-    assert scores.split_name.value_counts().to_dict() == {"train": 1600, "test": 400}
+    assert scores.split_name.value_counts().to_dict() == {"train": N_TRAIN, "test": N_TEST}
     assert scores.sk_id_curr.is_unique and scores.probability.between(0, 1).all()
     for _, part in scores.groupby("split_name"):
         assert part.split_auc.unique() == pytest.approx([pairwise_auc(part.target, part.probability)])
+    assert scores.split_auc.min() >= jobs.GOAL_AUC
+
+
+def assert_weak_scores_double_the_risk(folder, decisions):
+    valid = sql_result(folder, "valid_requests").to_pandas()
+    assert sorted(decisions.request_id) == sorted(valid.request_id)
+    assert decisions.decision.eq("APPROVED").equals(decisions.probability < 0.2)
+    both = valid.merge(decisions, on="request_id")
+    weak, strong = both.query("ext_source_2 < 500 > ext_source_3"), both.query("ext_source_2 >= 700 <= ext_source_3")
+    assert weak.probability.mean() >= 2 * strong.probability.mean()
 
 
 @pytest.mark.runs(job=jobs.train_logistic_baseline, exclude=["code_gender"])
@@ -56,8 +73,8 @@ def test_baseline_job(outcome):
     assert_scores_are_whole(scores)
     assert scores.predicted.eq(scores.probability > 0.5).all()
     run = json.loads((out_dir / "reports/baseline_run.json").read_text())
-    assert (run["n_features"], run["n_train"], run["n_test"]) == (47, 1600, 400)
-    assert run["test_auc"] > 0.7
+    assert (run["n_features"], run["n_train"], run["n_test"]) == (47, N_TRAIN, N_TEST)
+    assert run["test_auc"] >= jobs.GOAL_AUC
 
 
 @pytest.mark.runs(job=jobs.train_logistic_balanced)
@@ -66,7 +83,7 @@ def test_balanced_job(outcome):
     assert_scores_are_whole(scores)
     class_means = scores[scores.split_name == "train"].groupby("target").probability.mean()
     assert class_means.sum() == pytest.approx(1, abs=0.02)
-    assert pd.read_parquet(out_dir / "reports/balanced_classification_report").support.max() == 400
+    assert pd.read_parquet(out_dir / "reports/balanced_classification_report").support.max() == N_TEST
 
 
 @pytest.mark.runs(job=jobs.logistic_coefficient_ranking)
@@ -75,6 +92,7 @@ def test_coefficient_ranking_job(outcome):
     assert terms.term.is_unique and terms.abs_coefficient.is_monotonic_decreasing
     assert terms.in_top_15.tolist() == [True] * 15 + [False] * (len(terms) - 15)
     assert {"code_gender_F", "code_gender_M", "bureau_debt_sum"} <= set(terms.term)
+    assert RATINGS <= set(terms.query("in_top_15 and coefficient < 0").term)
 
 
 @pytest.mark.runs(job=jobs.train_boosted_model, settings=FEW_TREES["main"])
@@ -82,6 +100,8 @@ def test_boosted_job_saves_a_model_that_other_jobs_can_use(spark, folder, outcom
     scores, out_dir = outcome
     assert_scores_are_whole(scores)
     assert scores.auc_lift.equals(scores.split_auc - 0.747)
+    train = scores[scores.split_name == "train"]
+    assert train.probability.mean() == pytest.approx(train.target.mean(), abs=0.0005)
     assert len(pd.read_parquet(out_dir / "reports/boosted_top_gain")) == 20
     explained = explain_saved_model(spark, folder, model_dir=str(out_dir / "models/boosted")).toPandas()
     assert len(explained.merge(scores, on=["sk_id_curr", "probability"])) == len(scores)
@@ -107,6 +127,7 @@ def test_evaluation_job(folder, outcome):
     verdict = scores[["test_auc", "best_threshold_pct", "best_cost_millions"]].drop_duplicates().to_numpy().ravel()
     cost = burden[cheapest] * 0.15 * loan / 1e6
     assert verdict == pytest.approx([pairwise_auc(test.target, test.probability), cheapest, cost])
+    assert verdict[0] >= jobs.GOAL_AUC
     assert len(list(out_dir.glob("reports/*/_SUCCESS"))) == 6
 
 
@@ -115,6 +136,7 @@ def test_importance_job(outcome):
     report, out_dir = outcome
     gains = report.sort_values("gain_rank")
     assert len(gains) == 103 and gains.gain.is_monotonic_decreasing
+    assert RATINGS <= set(gains.feature[:5])
     assert gains.gain.eq(0).equals(gains.n_splits.eq(0))
     assert gains.cumulative_pct.tolist() == pytest.approx((100 * gains.gain.cumsum() / gains.gain.sum()).tolist())
     assert pd.read_parquet(out_dir / "reports/gain_by_family").gain_pct.sum() == pytest.approx(100)
@@ -125,26 +147,59 @@ def test_pruning_job(spark, outcome):
     pruning, out_dir = outcome
     assert pruning.kept.equals(pruning.mean_abs_attribution >= pruning.mean_abs_attribution.quantile(0.3))
     kept = pd.read_csv(next(out_dir.glob("kept_features/part-*"))).feature.tolist()
-    assert set(kept) == set(pruning.feature[pruning.kept])
+    assert RATINGS <= set(kept) == set(pruning.feature[pruning.kept])
+    assert len(kept) <= 0.75 * len(pruning)
+    assert pruning.filter(like="auc_").min(axis=None) >= jobs.GOAL_AUC
     for name in ("deep", "shallow"):
         assert BoostedModel.load(spark, str(out_dir / "models" / name)).features == kept
-        assert pd.read_parquet(out_dir / f"{name}_attributions").shape == (2000, len(kept) + 2)
+        assert pd.read_parquet(out_dir / f"{name}_attributions").shape == (5000, len(kept) + 2)
 
 
-@pytest.mark.runs(job=jobs.compare_trained_models, tables="sf0.1", settings=replace(PRESETS["main"], max_rounds=30))
+@pytest.mark.runs(job=jobs.compare_trained_models, settings=FEW_TREES["main"])
 def test_all_three_models_reach_the_goal_on_held_out_applicants(outcome):
     report = outcome[0].set_index("model_name")
     assert report.n_features.to_dict() == {"baseline": 48, "balanced": 103, "boosted": 103}
-    assert report.meets_goal.all() and report.n_test.eq(4000).all()
+    assert report.meets_goal.all() and report.n_test.eq(N_TEST).all()
     assert report.auc_lift.equals(report.test_auc - report.test_auc["baseline"])
 
 
-@pytest.mark.runs(job=jobs.train_and_decide, settings=FEW_TREES["main"])
+@pytest.mark.runs(job=jobs.tune_boosted_model, settings=replace(PRESETS["main"], max_rounds=15), depths=(5, 1))
+def test_tuning_saves_the_candidate_that_ranks_the_validation_rows_best(spark, outcome):
+    report, out_dir = outcome
+    assert report[["max_depth", "rate_pct"]].values.tolist() == [[1, 5], [1, 10], [5, 5], [5, 10]]
+    assert report[["n_fit", "n_validation", "n_test"]].drop_duplicates().values.tolist() == [[12_800, 3200, N_TEST]]
+    assert report.is_best.tolist() == report.test_auc.notna().tolist()
+    (best,) = report[report.is_best].itertuples()
+    assert best.Index == report.validation_auc.idxmax() and best.test_auc >= jobs.GOAL_AUC
+    saved = BoostedModel.load(spark, str(out_dir / "models/tuned"))
+    assert (saved.settings.max_depth, saved.settings.learning_rate) == (best.max_depth, best.rate_pct / 100)
+    assert saved.best_round == best.best_round
+
+
+@pytest.mark.runs(job=workflows.train_and_decide, settings=FEW_TREES["main"])
 def test_deciding_with_a_freshly_trained_model(folder, outcome):
-    decisions, _ = outcome
-    valid = sql_result(folder, "valid_requests").to_pandas()
-    assert sorted(decisions.request_id) == sorted(valid.request_id)
-    assert decisions.decision.eq("APPROVED").equals(decisions.probability < 0.2)
-    both = valid.merge(decisions)
-    weak, strong = both.query("ext_source_2 < 500 > ext_source_3"), both.query("ext_source_2 >= 700 <= ext_source_3")
-    assert weak.probability.mean() > strong.probability.mean()
+    assert_weak_scores_double_the_risk(folder, outcome[0])
+
+
+@pytest.mark.runs(job=workflows.deploy_trained_model, settings=FEW_TREES["main"])
+def test_a_trained_model_decides_alike_in_a_stream_and_in_batch(spark, folder, outcome):
+    streamed, model_dir = outcome[0].set_index("request_id").sort_index(), str(outcome[1] / "models/boosted")
+    assert_weak_scores_double_the_risk(folder, outcome[0])
+    batch = decide_loan_requests(spark, folder, model_dir=model_dir).toPandas().set_index("request_id").sort_index()
+    assert streamed[["probability", "decision", "risk_band"]].equals(batch[["probability", "decision", "risk_band"]])
+    reasons = denied_request_reasons(spark, folder, model_dir=model_dir).toPandas().sort_values("reason_no")
+    given = streamed.reasons[streamed.reasons != ""].to_dict()
+    assert given and given == reasons.groupby("request_id").feature.agg(",".join).to_dict()
+
+
+@pytest.mark.runs(job=workflows.train_and_explain, settings=FEW_TREES["main"])
+def test_a_trained_model_is_explained_from_its_files(outcome):
+    summary, out_dir = outcome
+    test = summary[summary.split_name == "test"]
+    assert len(summary) == N_TRAIN + N_TEST and summary.notna().all(axis=None) and summary.base_value.nunique() == 1
+    assert np.allclose(summary.eval("base_value + risk_up + risk_down"), summary.log_odds, rtol=0, atol=1e-9)
+    assert pairwise_auc(test.target, test.probability) >= jobs.GOAL_AUC
+    assert RATINGS <= set(summary.top_feature.value_counts().index[:5])
+    assert pd.read_parquet(out_dir / "reports/dependence").feature.nunique() == 5
+    borderline = summary.sk_id_curr[summary.probability.between(0.48, 0.52, "neither")]
+    assert set(pd.read_parquet(out_dir / "reports/borderline").sk_id_curr) == set(borderline)
