@@ -36,11 +36,11 @@ _CAPACITY_SCALE = 100
 class Costs:
     """The classifier's weights, in log-odds of content, and the prices of parting related blocks."""
 
-    bias: float = -2.0
+    bias: float = -1.6
     log_words: float = 1.0
-    ends_sentence: float = 0.8
+    ends_sentence: float = 1.0
     link_share: float = -5.0
-    notice: float = -3.0
+    notice: float = -3.5
     inside_article: float = 3.5
     outside_article: float = -5.0
     inside_boilerplate: float = -15.0
@@ -48,7 +48,7 @@ class Costs:
     siblings: float = 1.0
 
 
-def extract_main_text(pages: DataFrame, html_column: str = "html", costs: Costs | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_column: str = "html", costs: Costs = Costs()) -> DataFrame:
     """Add ``text``: the blocks of each page's article, in page order and one per line. Nothing is shuffled.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments go.
@@ -56,7 +56,6 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", costs: Costs
     space. Pages of any length are read whole. The text is empty if the page is null, empty or all
     boilerplate. A block whose two labels cost the same is left out.
     """
-    costs = costs or Costs()
     text = per_row(lambda html: main_text(html.decode(errors="replace"), costs), "STRING", utf8(html_column))
     return unpacked(packed(pages, text=text), "text")
 

@@ -15,18 +15,29 @@ def _names(listed: str) -> frozenset[str]:
 # HTML elements by how they are displayed.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _FORMATTING = _names("b big code em font i mark nobr s small strike strong sub sup tt u")
-_INVISIBLE = _names("audio button canvas datalist iframe noscript object script select style svg template textarea title video")
+_INVISIBLE = _names(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video"
+)
 _BLOCK = _names(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul"
 )
 # Start tags that end an open element whose end tag may be left out.
-_IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements and ARIA roles that hold boilerplate, then words in class names and ids that suggest it or an article.
 _BOILERPLATE_TAGS = _names("aside dialog footer header menu nav")
-_BOILERPLATE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search")
+_BOILERPLATE_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
+)
 _BOILERPLATE_WORDS = _names(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies copyright disclaimer discussion foot footer gdpr login masthead menu modal nav navbar navigation "
@@ -72,7 +83,8 @@ class Block:
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     role, words = (attributes.get("role") or "").lower(), set()
     if attributes and tag not in ("html", "body"):
-        words = set(map(str.lower, _NAME_PARTS.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")))
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        words = set(map(str.lower, _NAME_PARTS.findall(names)))
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         rank = 3
     else:
@@ -173,7 +185,7 @@ class _BlockParser(HTMLParser):
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """A page's visible blocks and all its elements, both in page order. Broken markup is mended, never an error."""
     parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
     return parser.blocks, parser.elements
 

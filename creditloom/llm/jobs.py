@@ -74,6 +74,43 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(entries, N_SHARDS).withColumn("grown_shard", shard_of("doc_id", N_SHARDS + 1))
 
 
+# What contamination_report returns, stated window by window in DuckDB's dialect.
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents
+    UNION ALL SELECT 'item', item_id, text FROM benchmark
+), split AS MATERIALIZED (
+    SELECT kind, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), words AS (
+    SELECT kind, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), ahead AS MATERIALIZED (
+    SELECT kind, id, n_words, place,
+           list(word) OVER (PARTITION BY kind, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_ten
+    FROM words
+), windows AS (
+    SELECT id AS item_id, len(next_ten) AS n, array_to_string(next_ten, ' ') AS passage
+    FROM ahead WHERE kind = 'item' AND len(next_ten) = least(n_words, 10)
+), passages AS (
+    SELECT id, place, array_to_string(next_ten[1:n], ' ') AS passage
+    FROM ahead JOIN (SELECT DISTINCT n FROM windows) ON n <= len(next_ten) WHERE kind = 'document'
+), hits AS (
+    SELECT id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS hit
+    FROM passages JOIN windows USING (passage)
+), totals AS (
+    SELECT id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, totals.n_hit IS NOT NULL AS contaminated
+FROM split LEFT JOIN totals USING (id)
+WHERE kind = 'document'
+"""
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a passage of the benchmark, and name the items by count and digest."""
     benchmark = corpus_table(spark, data_dir, "benchmark")

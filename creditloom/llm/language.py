@@ -71,7 +71,8 @@ class LanguageModel:
     """A fitted identifier.
 
     Logits are multiplied by ``sharpness``, and by half as much for a text of ``half_evidence``
-    subwords. A prediction whose probability stays below ``min_score`` is rejected.
+    subwords. A prediction is rejected if its probability stays below ``min_score``, or if most of the
+    text's subwords never occurred in training, as with an unknown script.
     """
 
     languages: list[str]
@@ -100,8 +101,11 @@ class LanguageModel:
         def predict(text: bytes) -> tuple[str, float, bool]:
             if not self.languages or not (bag := subword_bag(text)):
                 return UNDETERMINED, 0.0, True
-            chances = self.probabilities(self.logits(*bag), float(bag[1].sum()))
-            return self.languages[chances.argmax()], float(chances.max()), bool(chances.max() < self.min_score)
+            buckets, counts = bag
+            chances = self.probabilities(self.logits(buckets, counts), float(counts.sum()))
+            unfamiliar = 2 * counts[self.embeddings[buckets, 0] == 0].sum() > counts.sum()
+            score = float(chances.max())
+            return self.languages[chances.argmax()], score, score < self.min_score or bool(unfamiliar)
 
         prediction = per_row(predict, "lang_pred STRING, score DOUBLE, rejected BOOLEAN", utf8(text_column))
         return unpacked(packed(docs, found=prediction).select("row", "found.*"), "lang_pred", "score", "rejected")
@@ -125,9 +129,13 @@ def fit_language_model(
     named = docs.select(column(language_column).cast("string").alias("language"), utf8(text_column).alias("text"))
     named = named.where("language IS NOT NULL")
     sizes = sorted(collect_bounded(named.groupBy("language").count(), _MAX_LANGUAGES, "languages"))
-    rates = [(language, label, texts_per_language / n_rows) for label, (language, n_rows) in enumerate(sizes)]
-    drawn = named.join(F.broadcast(local_table(docs.sparkSession, rates, "language STRING, label INT, rate DOUBLE")), "language")
-    drawn = drawn.withColumn("key", F.xxhash64("text", F.lit(seed))).where(uniform(F.col("key")) < F.col("rate"))
+    rates = local_table(
+        docs.sparkSession,
+        ((language, label, texts_per_language / n_rows) for label, (language, n_rows) in enumerate(sizes)),
+        "language STRING, label INT, rate DOUBLE",
+    )
+    keyed = named.join(F.broadcast(rates), "language").withColumn("key", F.xxhash64("text", F.lit(seed)))
+    drawn = keyed.where(uniform(F.col("key")) < F.col("rate"))
     bag = per_row(subword_bag, "buckets ARRAY<INT>, counts ARRAY<FLOAT>", F.col("text")).alias("bag")
     bags = drawn.dropDuplicates(["key", "label"]).select("key", "label", bag).select("key", "label", "bag.*")
     bags = stored(bags, "subword-bags").where("buckets IS NOT NULL")
@@ -144,7 +152,7 @@ def fit_language_model(
 
 
 def _train(model: LanguageModel, bags: DataFrame, n_tasks: int, epochs: int, seed: int) -> LanguageModel:
-    shares = bags.repartitionById(n_tasks, F.pmod("key", F.lit(n_tasks)).cast("int")).sortWithinPartitions("key", "label")
+    shares = bags.repartitionById(n_tasks, F.hash("key")).sortWithinPartitions("key", "label")
     for epoch in range(epochs):
         descend = partial(_descend, model, (1 - epoch / epochs, 1 - (epoch + 1) / epochs), seed + epoch)
         mean = (sum_over_partitions(shares, n_tasks, descend) / n_tasks).astype(np.float32).reshape(-1, _DIMENSIONS)
@@ -159,7 +167,9 @@ def _bags_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
             yield label.as_py(), buckets.values.to_numpy(), counts.values.to_numpy()
 
 
-def _descend(model: LanguageModel, pace: tuple[float, float], seed: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _descend(
+    model: LanguageModel, pace: tuple[float, float], seed: int, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
     """One epoch on one share of the texts, with a falling step size. Returns the embeddings above the output rows."""
     texts = [(label, buckets, np.cumsum(counts, dtype=float)) for label, buckets, counts in _bags_in(batches)]
     embeddings, output, random = model.embeddings.copy(), model.output.copy(), np.random.default_rng(seed)
@@ -192,7 +202,8 @@ def _calibrate(model: LanguageModel, bags: DataFrame, precision: float) -> Langu
     table = judged.orderBy("key", "label").limit(_MAX_CALIBRATION_ROWS).toArrow()
     if not (n_rows := table.num_rows):
         return model
-    labels, logits, sizes = table["label"].to_numpy(), as_matrix(table["logits"]), table["n_subwords"].to_numpy()[:, None]
+    labels, logits = table["label"].to_numpy(), as_matrix(table["logits"])
+    sizes = table["n_subwords"].to_numpy()[:, None]
     # One imagined mistake keeps a faultless sample from driving the probabilities to exactly 1.
     targets = (n_rows * np.eye(len(model.languages))[labels] + 1 / len(model.languages)) / (n_rows + 1)
 

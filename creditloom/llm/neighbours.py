@@ -7,7 +7,6 @@ cluster. Blocks of queries meet each shard in a task of their own, and the shard
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +65,11 @@ class GraphIndex:
         shards = self.nodes.groupBy("dimensions").agg((F.max("shard") + 1).alias("n_shards"))
         grid = broadcast_if_small(stored(_parts(asked, block_rows, "n_blocks").join(shards, "dimensions"), "grid"))
         blocks = asked.join(grid, "dimensions").selectExpr(
-            "dimensions", "explode(sequence(0, n_shards - 1)) AS shard", "pmod(xxhash64(id), n_blocks) AS block", "id", "vector"
+            *asked.columns, "explode(sequence(0, n_shards - 1)) AS shard", "pmod(xxhash64(id), n_blocks) AS block"
+        )
+        graphs = self.nodes.join(grid, "dimensions").selectExpr(
+            *self.nodes.columns, "explode(sequence(0, n_blocks - 1)) AS block"
         )
-        graphs = self.nodes.join(grid, "dimensions").selectExpr(*self.nodes.columns, "explode(sequence(0, n_blocks - 1)) AS block")
         task, n_tasks = [*_SHARD, "block"], shuffle_partitions(queries)
         blocks, graphs = (side.repartition(n_tasks, *task).groupBy(*task) for side in (blocks, graphs))
 
@@ -85,7 +86,7 @@ def build_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_rows: int = 8192,
-    settings: GraphSettings | None = None,
+    settings: GraphSettings = GraphSettings(),
 ) -> GraphIndex:
     """Index all rows, in shards of about ``shard_rows``. Larger shards take more memory and make searches cheaper.
 
@@ -94,11 +95,10 @@ def build_index(
     in a shard share one node, so copies cannot crowd out other edges. Other columns are ignored.
     """
     usable = _usable_vectors(vectors, id_column, vector_column)
-    dealt = usable.join(broadcast_if_small(stored(_parts(usable, shard_rows, "n_shards"), "shard-counts")), "dimensions")
-    dealt = dealt.selectExpr("dimensions", "pmod(xxhash64(id), n_shards) AS shard", "id", "vector")
-    build = partial(_index_shard, settings=settings or GraphSettings())
+    counts = broadcast_if_small(stored(_parts(usable, shard_rows, "n_shards"), "shard-counts"))
+    dealt = usable.join(counts, "dimensions").selectExpr(*usable.columns, "pmod(xxhash64(id), n_shards) AS shard")
     shards = dealt.repartition(shuffle_partitions(vectors), *_SHARD).groupBy(*_SHARD)
-    return GraphIndex(stored(shards.applyInArrow(lambda rows: build(rows), _NODES), "graph-index"))
+    return GraphIndex(stored(shards.applyInArrow(lambda rows: _index_shard(rows, settings), _NODES), "graph-index"))
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

@@ -96,8 +96,8 @@ def _link_back(points: np.ndarray, graph: np.ndarray, new_nodes: np.ndarray, set
         offers = np.full((len(nodes), settings.degree), -1, np.int32)
         offers[rows, place[now]] = sources[now]
         for start in range(0, len(nodes), BATCH_ROWS):
-            some = nodes[start : start + BATCH_ROWS]
-            graph[some] = robust_prune(points, some, np.hstack([graph[some], offers[start : start + BATCH_ROWS]]), settings)
+            some, offered = nodes[start : start + BATCH_ROWS], offers[start : start + BATCH_ROWS]
+            graph[some] = robust_prune(points, some, np.hstack([graph[some], offered]), settings)
         sources, targets = sources[~now], targets[~now]
 
 

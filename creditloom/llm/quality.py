@@ -157,6 +157,6 @@ def fit_quality(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The ``statistics`` and ``label`` of labelled documents. Texts are reduced before the join, so none is shuffled."""
+    """The ``statistics`` and ``label`` of labelled documents. Texts are reduced first, so none is shuffled."""
     described = docs.select(column(id_column).alias("id"), _statistics_of(utf8(text_column)).alias("statistics"))
     return stored(described.join(broadcast_if_small(labels), "id").drop("id"), "quality-examples")
