@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,15 @@ AREAS = (
     workflows,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for area in AREAS
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*areas: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
+    return {
+        name: job
+        for area in areas
+        for name, job in vars(area).items()
+        if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*AREAS)

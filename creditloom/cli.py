@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
 
@@ -15,15 +15,15 @@ from creditloom.runtime import build_session
 from creditloom.sources.output import JobOutput
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="creditloom",
-        description="Run one credit-risk job and show the start of its result.",
+        prog=program,
+        description="Run one job and show the start of its result.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the raw tables")
     parser.add_argument("--out", metavar="DIR", help="where to keep the job's outputs and, under results/, its result")
     parser.add_argument(
@@ -52,19 +52,19 @@ def job_arguments(job: Callable, assignments: Sequence[str], out_dir: str | None
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "creditloom") -> None:
     """Run the job that the arguments name."""
-    parser = _parser()
+    parser = _parser(jobs, program)
     options = parser.parse_args(argv)
     try:
-        arguments = job_arguments(JOBS[options.job], options.set, options.out)
+        arguments = job_arguments(jobs[options.job], options.set, options.out)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
 
     spark = build_session()
-    result = JOBS[options.job](spark, options.data_dir, **arguments)
+    result = jobs[options.job](spark, options.data_dir, **arguments)
     if options.out:
         result = JobOutput(spark, options.out).save(f"results/{options.job}", result)
     result.show()

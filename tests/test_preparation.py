@@ -61,7 +61,8 @@ def test_categories_are_mapped_alike_by_search_and_by_join(table, n_categories):
 
 
 def test_near_median_imputation_leaves_large_integers_exact(spark, table, tmp_path):
-    applications = table("sk_id_curr BIGINT, target INT, n BIGINT", (1, 0, 2**53 + 1), (2, 0, 4), (3, 1, 3), (4, 1, None))
+    records = (1, 0, 2**53 + 1), (2, 0, 4), (3, 1, 3), (4, 1, None)
+    applications = table("sk_id_curr BIGINT, target INT, n BIGINT", *records)
     applications.write.parquet(str(tmp_path / "application_train.parquet"))
     JOBS["approx_median_imputation"](spark, str(tmp_path), str(tmp_path / "out"))
     assert [n for *_, n in rows(spark.read.parquet(str(tmp_path / "out/filled_applications")))] == [2**53 + 1, 4, 3, 4]
