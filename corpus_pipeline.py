@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.llm import jobs
+from creditloom.cli import main
+from creditloom.llm import inputs
 from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.mixing import plan_mix, take_mix
+from creditloom.llm.quality import fit_quality
 from creditloom.llm.sharding import assign_shards
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.runtime import stored
@@ -17,27 +19,28 @@ from creditloom.runtime import stored
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier to the folder's labels and drop what it rejects. Without labels, all stay."""
-    return docs.where(jobs.quality_model(spark, docs, sf_dir).score() >= jobs.SCORE_THRESHOLD)
+    model = fit_quality(docs, inputs.training_part(spark, sf_dir, "labels", inputs.QUALITY_FOLD))
+    return docs.where(model.score() >= inputs.SCORE_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Null and blank texts are one group."""
-    return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
+    return drop_near_duplicates(docs, inputs.SHINGLE_WORDS, inputs.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a passage of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, jobs.corpus_table(spark, sf_dir, "benchmark"), jobs.WINDOW_WORDS)
+    return drop_contaminated(docs, inputs.corpus_table(spark, sf_dir, "benchmark"), inputs.WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each source has its share. Repeats keep their id; wordless texts go."""
-    return take_mix(docs, plan_mix(docs, jobs.RECIPE))
+    return take_mix(docs, plan_mix(docs, inputs.RECIPE))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``. The repeats of a document share a shard, as do null ids."""
-    return assign_shards(docs, jobs.N_SHARDS)
+    return assign_shards(docs, inputs.N_SHARDS)
 
 
 STAGES = [
@@ -51,7 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = jobs.corpus_table(spark, sf_dir, "documents")
+    docs = inputs.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py")

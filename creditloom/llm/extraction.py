@@ -71,7 +71,7 @@ def main_text(html: str, costs: Costs) -> str:
 def _boilerplate(elements: list[Element]) -> set[Element]:
     """All that lies in an element marked as boilerplate.
 
-    A form or a class like ``with-sidebar`` that holds the headline and most of the text merely wraps the page.
+    A form or a class like ``sidebar-layout`` that holds the headline and most of the text merely wraps the page.
     """
     marked: set[Element] = set()
     for element in elements:

@@ -47,6 +47,8 @@ _BOILERPLATE_WORDS = _names(
 _ARTICLE_WORDS = _names("article content entry main post story")
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" and "tag-social" say what an element comes with, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -84,7 +86,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     role, words = (attributes.get("role") or "").lower(), set()
     if attributes and tag not in ("html", "body"):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = set(map(str.lower, _NAME_PARTS.findall(names)))
+        words = set(map(str.lower, _NAME_PARTS.findall(_MODIFIER.sub("", names))))
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         rank = 3
     else:

@@ -1,9 +1,4 @@
-"""Corpus jobs: each applies one operator, with production settings, to a whole table of a data folder.
-
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding),
-each as ``<name>.parquet``. A job reads only those that it needs.
-"""
+"""Corpus jobs: each applies one operator, with production settings, to a whole table of a data folder."""
 
 from __future__ import annotations
 
@@ -12,36 +7,35 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import find_contamination
 from creditloom.llm.extraction import extract_main_text
+from creditloom.llm.inputs import (
+    LANGUAGE_FOLD,
+    MAX_BIT_DISTANCE,
+    N_SHARDS,
+    QUALITY_FOLD,
+    RECIPE,
+    SCORE_THRESHOLD,
+    SHINGLE_WORDS,
+    TOXICITY_FOLD,
+    WINDOW_WORDS,
+    corpus_table,
+    training_part,
+)
 from creditloom.llm.language import fit_language_model
 from creditloom.llm.learning import in_fold
-from creditloom.llm.mixing import Recipe, copies_per_row, plan_mix
+from creditloom.llm.mixing import copies_per_row, plan_mix
 from creditloom.llm.neighbours import build_index
 from creditloom.llm.pseudonyms import corpus_secret, pseudonymize
-from creditloom.llm.quality import QualityModel, fit_quality
+from creditloom.llm.quality import fit_quality
 from creditloom.llm.sharding import assign_shards, shard_of
 from creditloom.llm.simhash import near_duplicate_groups
 from creditloom.llm.toxicity import fit_toxicity
-from creditloom.sources.tables import read_table, spread
-
-N_SHARDS = 24
-WINDOW_WORDS = 10
-SHINGLE_WORDS = 4
-MAX_BIT_DISTANCE = 4
-SCORE_THRESHOLD = 0.3
-RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
+from creditloom.sources.tables import spread
+
 SECRET_SETTING = "spark.creditloom.pseudonyms.secret"
 
 _N_NEIGHBOURS = 20
 _QUERY_EVERY = 20
 _ID_BYTES = 8
-# The number of folds, and the one whose labels are never learned from.
-_QUALITY_FOLD = 5, 0
-_TOXICITY_FOLD = _LANGUAGE_FOLD = 4, 2
-
-
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +47,6 @@ def _verdicts(docs: DataFrame, score: Column, fold: tuple[int, int]) -> DataFram
     return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality classifier for these documents, fitted to the labels outside the held-out fifth."""
-    return fit_quality(docs, corpus_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_FOLD)))
-
-
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its shard and slot, the size and checksum to verify it by, and its shard after growth.
 
@@ -127,7 +116,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is good. The labels of ``held_out`` documents are left for judging the model."""
     docs = _documents(spark, data_dir)
-    return _verdicts(docs, quality_model(spark, docs, data_dir).score(), _QUALITY_FOLD)
+    model = fit_quality(docs, training_part(spark, data_dir, "labels", QUALITY_FOLD))
+    return _verdicts(docs, model.score(), QUALITY_FOLD)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +135,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is toxic. The labels of ``held_out`` documents are left for judging the model."""
     docs = _documents(spark, data_dir)
-    model = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD)))
-    return _verdicts(docs, model.score(), _TOXICITY_FOLD)
+    model = fit_toxicity(docs, training_part(spark, data_dir, "labels", TOXICITY_FOLD))
+    return _verdicts(docs, model.score(), TOXICITY_FOLD)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +166,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language from its text. The ``held_out`` documents are left for judging the model."""
-    model = fit_language_model(corpus_table(spark, data_dir, "documents").where(~in_fold(*_LANGUAGE_FOLD)))
+    model = fit_language_model(training_part(spark, data_dir, "documents", LANGUAGE_FOLD))
     predictions = model.identify(_documents(spark, data_dir))
-    return predictions.select("doc_id", in_fold(*_LANGUAGE_FOLD).alias("held_out"), "lang_pred", "score", "rejected")
+    return predictions.select("doc_id", in_fold(*LANGUAGE_FOLD).alias("held_out"), "lang_pred", "score", "rejected")

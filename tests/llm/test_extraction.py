@@ -34,7 +34,8 @@ def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
         f"<title>T</title><header><h1>Site</h1></header><nav>{MENU}</nav><article>{ARTICLE}</article><footer>{CHATTER}",
         f"<main><article>{ARTICLE}<div class=share>{CHATTER}</div><aside>{CHATTER}</aside></article>{CHATTER}</main>",
         f"<div id=content>{ARTICLE}</div><section id=comments><article>{CHATTER * 30}</article></section>",
-        f"<body class=has-sidebar><form><div class=with-sidebar>{ARTICLE}<div class=sideBar>{CHATTER}</div></form>",
+        f"<body class=has-sidebar><form><div class=sidebar-layout>{ARTICLE}<div class=sideBar>{CHATTER}</div></form>",
+        f"<article class='post tag-social has-comments'>{ARTICLE}</article><ol class=comment-list>{CHATTER * 30}",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; Coast News. All rights reserved.</table>",
         f"<div>{MENU}</div><div>{ARTICLE}</div><div>We use cookies.</div><form>{CHATTER}<button>Go</button></form>",
         f"<script>var s = '</p>{CHATTER}'</script><!-- {CHATTER} -->{ARTICLE}<p hidden>x</p><style>p {{}}</style><a hr",

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from creditloom.llm import jobs
+from creditloom.llm import inputs, jobs
 from creditloom.runtime import stored
 from tests.llm.corpora import tally
 from tests.support import assert_same_table, pairwise_auc
@@ -140,7 +140,7 @@ def test_each_sample_page_gives_exactly_its_article(result, raw):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
     folder = str(data_root / "sf0.01")
-    steps = [jobs.corpus_table(spark, folder, "documents")]
+    steps = [inputs.corpus_table(spark, folder, "documents")]
     for name, stage in corpus_pipeline.STAGES:
         steps.append(stored(stage(spark, steps[-1], folder), name))
     assert [step.columns for step in steps] == [steps[0].columns] * 5 + [[*steps[0].columns, "shard", "slot"]]
