@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 _BUCKET_BITS = 16
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
+_PIECE_CHARS = 2**16
 # 2**32 over the golden ratio, whose products spread evenly over the top bits.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -40,15 +41,8 @@ _CALIBRATION_SHARE = 0.15
 _MAX_CALIBRATION_ROWS = 10_000
 
 
-def subword_bag(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
-    """The hash buckets of a text's subwords and how often each occurs; None if the text has no letter.
-
-    A subword is one to four lower-case characters of a word and the gaps on either side of it.
-    """
-    letters = text.decode(errors="replace").lower()
-    if not any(map(str.isalpha, letters)):
-        return None
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
+def _subword_buckets(words: str) -> np.ndarray:
+    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
     in_word = (codes > 127) | ((codes >= ord("a")) & (codes <= ord("z")))
     codes = np.where(in_word, codes, np.uint32(ord(" ")))
     hashes = codes * _MIXER
@@ -57,7 +51,31 @@ def subword_bag(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[length - 1 :]) * _MIXER
         found.append(hashes[unbroken])
         unbroken = unbroken[:-1] & in_word[length - 1 : -1]
-    buckets, counts = np.unique(np.concatenate(found) >> (32 - _BUCKET_BITS), return_counts=True)
+    return np.concatenate(found) >> (32 - _BUCKET_BITS)
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """The whole text, cut at spaces into pieces that keep the working arrays small."""
+    start = 0
+    while (end := text.find(" ", start + _PIECE_CHARS)) >= 0:
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def subword_bag(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+    """The hash buckets of a text's subwords and how often each occurs; None if the text has no letter.
+
+    A subword is one to four lower-case characters of a word and the gaps on either side of it.
+    """
+    letters = text.decode(errors="replace").lower()
+    if not any(map(str.isalpha, letters)):
+        return None
+    if len(letters) <= _PIECE_CHARS:
+        buckets, counts = np.unique(_subword_buckets(letters), return_counts=True)
+    else:
+        totals = sum(np.bincount(_subword_buckets(piece), minlength=2**_BUCKET_BITS) for piece in _pieces(letters))
+        buckets, counts = np.flatnonzero(totals), totals[totals > 0]
     return buckets.astype(np.int32), counts.astype(np.float32)
 
 

@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from creditloom.errors import ModelNotFoundError
 from creditloom.llm.language import fit_language_model, subword_bag
 from creditloom.llm.learning import fit_isotonic, label_per_id, sum_over_partitions
-from creditloom.llm.quality import FourierMap, fit_quality, text_statistics
+from creditloom.llm.model_files import load_model, save_model
+from creditloom.llm.quality import FourierMap, QualityModel, fit_quality, text_statistics
 from creditloom.llm.toxicity import fit_toxicity
 from tests.llm.corpora import DOCUMENTS, LONG_TEXT, SYLLABLES, assert_rows_come_through, prose
 from tests.support import plan_of, rows
@@ -21,6 +23,17 @@ def scores(model, docs):
     return np.array([score for _, score in rows(docs.select("doc_id", model.score()))])
 
 
+@pytest.fixture(scope="module")
+def reloaded(spark, tmp_path_factory):
+    """Pass a model through its saved form, so that a test also covers that."""
+
+    def round_trip(model):
+        save_model(spark, model, path := str(tmp_path_factory.mktemp("saved") / "model"))
+        return load_model(spark, type(model), path)
+
+    return round_trip
+
+
 def junk(seed):
     """Deliberately corrupted prose, made up for the tests."""
     words = prose(seed, 20 + seed % 200).split()
@@ -62,10 +75,10 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     assert np.abs(features @ features.T - kernel).max() < 0.03
 
 
-def test_quality_is_the_ridge_solution_and_tells_junk_from_prose(table, documents, odd_documents):
+def test_quality_is_the_ridge_solution_and_tells_junk_from_prose(table, documents, odd_documents, reloaded):
     good = np.arange(300) % 5 > 0
     texts = [prose(n, 3 + n) if is_good else junk(n) for n, is_good in enumerate(good)]
-    model = fit_quality(documents(*texts), table(LABELS, *((n, int(good[n]), 0) for n in range(200))))
+    model = reloaded(fit_quality(documents(*texts), table(LABELS, *((n, int(good[n]), 0) for n in range(200)))))
     z = model.features(np.array([text_statistics(text.encode()) for text in texts[:200]], np.float32))
     assert z.T @ (good[:200] - 0.8 - z @ model.weights) == pytest.approx(0.1 * model.weights, abs=1e-8)
     assert np.mean((scores(model, documents(*texts[200:])) >= 0.3) == good[200:]) >= 0.99
@@ -77,11 +90,11 @@ def test_quality_is_the_ridge_solution_and_tells_junk_from_prose(table, document
 
 
 @pytest.fixture(scope="module")
-def toxicity_model(table, documents):
+def toxicity_model(table, documents, reloaded):
     """One abusive text is copied many times, which must not make its harmless words look toxic."""
     texts = [abusive(n) if n % 5 == 0 else prose(n, 150) for n in range(400)] + [abusive(0)] * 60
     labels = table(LABELS, *((n, 1, int(n % 5 == 0 or n >= 400)) for n in range(460)))
-    return fit_toxicity(documents(*texts), labels, max_labels_per_class=300, max_expressions=1500)
+    return reloaded(fit_toxicity(documents(*texts), labels, max_labels_per_class=300, max_expressions=1500))
 
 
 def test_both_language_models_are_distributions_in_every_context(toxicity_model):
@@ -114,13 +127,15 @@ def test_subwords_stay_inside_words():
     assert subword_bag(b"ab")[1].sum() == len(["a", "b", " a", "ab", "b ", " ab", "ab ", " ab "])
     assert np.array_equal(subword_bag("Über, 12 cats".encode()), subword_bag("cats über".encode()))
     assert subword_bag("12 € …".encode()) is None
+    assert np.array_equal(subword_bag(b"ab " * 100_000)[1], 100_000 * subword_bag(b"ab")[1])
 
 
-def test_languages_are_learned_and_unknown_scripts_rejected(table, documents, odd_documents):
+def test_languages_are_learned_and_unknown_scripts_rejected(table, documents, odd_documents, reloaded):
     def corpus(seeds):
         return table(DOCUMENTS, *((n, prose(n, 5 + n % 60, name), name, None) for n in seeds for name in SYLLABLES))
 
-    model = fit_language_model(corpus(range(80)).unionByName(odd_documents, allowMissingColumns=True), epochs=2)
+    training = corpus(range(80)).unionByName(odd_documents, allowMissingColumns=True)
+    model = reloaded(fit_language_model(training, epochs=2))
     assert model.languages == ["de", "en", "ru"]
     assert model.identify(corpus(range(100, 150))).where("lang != lang_pred OR rejected OR score < 0.8").count() == 0
 
@@ -136,3 +151,8 @@ def test_languages_are_learned_and_unknown_scripts_rejected(table, documents, od
 def test_without_a_labelled_letter_every_language_is_undetermined(documents):
     for nothing in (documents(), documents("42")):
         assert fit_language_model(nothing).identify(documents("word")).first().lang_pred == "und"
+
+
+def test_an_absent_model_is_a_clear_error(spark, tmp_path):
+    with pytest.raises(ModelNotFoundError, match="QualityModel"):
+        load_model(spark, QualityModel, str(tmp_path / "nothing"))
