@@ -38,6 +38,7 @@ _EMBEDDING_RATE, _OUTPUT_RATE = 8.0, 0.02
 # Each step sees between so many subwords, drawn from the whole document, so that short texts are learned too.
 _FEWEST_DRAWN, _MOST_DRAWN = 12, 400
 _CALIBRATION_SHARE = 0.15
+_MIN_TEXTS_TO_CALIBRATE = 20
 _MAX_CALIBRATION_ROWS = 10_000
 
 
@@ -162,10 +163,13 @@ def fit_language_model(
     output = random.standard_normal((_DIMENSIONS, len(sizes)), np.float32) / np.float32(math.sqrt(_DIMENSIONS))
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     model = LanguageModel([language for language, _ in sizes], embeddings, output)
-    calibrates = uniform(F.col("key"), F.lit(seed)) < _CALIBRATION_SHARE
-    if not (n_subwords := bags.agg(F.sum(F.size("buckets"))).first()[0]):
+    usable = bags.groupBy("label").agg(F.count("*").alias("n_texts"), F.sum(F.size("buckets")).alias("n")).collect()
+    if not usable:
         return replace(model, languages=[])
-    model = _train(model, bags.where(~calibrates), math.ceil(n_subwords / _SUBWORDS_PER_TASK), epochs, seed)
+    can_spare = F.col("label").isin([row.label for row in usable if row.n_texts >= _MIN_TEXTS_TO_CALIBRATE])
+    calibrates = can_spare & (uniform(F.col("key"), F.lit(seed)) < _CALIBRATION_SHARE)
+    n_tasks = math.ceil(sum(row.n for row in usable) / _SUBWORDS_PER_TASK)
+    model = _train(model, bags.where(~calibrates), n_tasks, epochs, seed)
     return _calibrate(model, bags.where(calibrates), precision)
 
 

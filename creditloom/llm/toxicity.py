@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.learning import Calibration, fit_isotonic, label_per_id
 from creditloom.llm.rows import column, uniform
 from creditloom.llm.texts import per_row, plain_words, utf8, word_hashes
-from creditloom.runtime import stored
+from creditloom.runtime import local_table, stored
 
 Counts = dict[str, np.ndarray]
 
@@ -34,6 +34,8 @@ _DOUBT = 6.0
 # Contexts within a document are not independent, so their evidence levels off at about this many.
 _MAX_EVIDENCE = 50
 _CALIBRATION_SHARE = 0.2
+# Two imagined texts that calibrate when labels are scarce: equal likelihoods are ordinary, 5% more per word is toxic.
+_ANCHORS = (0.0, 0.0, 1.0), (0.05, 1.0, 1.0)
 
 
 def word_ids(text: bytes) -> np.ndarray:
@@ -173,7 +175,9 @@ def fit_toxicity(
     if lowest == highest:
         return ToxicityModel(models, Calibration([0.0], [lowest or 0.0]))
     margin = per_row(lambda text: models.margin(text) or 0.0, "DOUBLE", F.col("text"))
-    return ToxicityModel(models, fit_isotonic(examples.where("calibrates").withColumn("margin", margin)))
+    anchors = local_table(docs.sparkSession, _ANCHORS, "margin DOUBLE, label DOUBLE, weight DOUBLE")
+    margins = anchors.union(examples.where("calibrates").select(margin, "label", "weight"))
+    return ToxicityModel(models, fit_isotonic(margins))
 
 
 def _sample_labels(labels: DataFrame, per_class: int, seed: int) -> DataFrame:

@@ -148,6 +148,11 @@ def test_languages_are_learned_and_unknown_scripts_rejected(table, documents, od
     assert_rows_come_through(model.identify(stale), odd_documents, "lang_pred", "score", "rejected")
 
 
+def test_one_text_is_enough_to_learn_a_language(table):
+    docs = table(DOCUMENTS, *((n, prose(n, 60, name), name, None) for n, name in enumerate(SYLLABLES)))
+    assert fit_language_model(docs, epochs=1).identify(docs).where("lang = lang_pred").count() == 3
+
+
 def test_without_a_labelled_letter_every_language_is_undetermined(documents):
     for nothing in (documents(), documents("42")):
         assert fit_language_model(nothing).identify(documents("word")).first().lang_pred == "und"
