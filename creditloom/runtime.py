@@ -83,13 +83,17 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a stored lookup table is small enough to send to every executor."""
+    return (df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a stored lookup table, and mark it for broadcast if it is small enough.
+    """Mark a stored lookup table for broadcast if it is small enough.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    n_bytes = df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return df.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else df
+    return df.hint("broadcast") if fits_broadcast(df) else df
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
