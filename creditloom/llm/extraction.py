@@ -10,13 +10,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from creditloom.llm.html_blocks import Block, Element, parse_blocks, tree_distance
+from creditloom.llm.html_blocks import ARTICLE_RANK, Block, Element, parse_blocks, tree_distance
 from creditloom.llm.min_cut import source_side
 from creditloom.llm.rows import packed, unpacked
 from creditloom.llm.texts import per_row, utf8
@@ -28,6 +28,8 @@ _LONG_BLOCK_CHARS = 400
 _CHARS_PER_WORD = 6
 # Markup is believed to point out the article only if it encloses this share of the plausible text.
 _MIN_ARTICLE_SHARE = 0.2
+# Where markup does not, text near the headline counts this much more than other text.
+_HEADLINE_FACTOR = 5
 # Capacities are whole hundredths of a log-odds, which makes the cut exact.
 _CAPACITY_SCALE = 100
 
@@ -41,7 +43,8 @@ class Costs:
     ends_sentence: float = 1.0
     link_share: float = -5.0
     notice: float = -3.5
-    inside_article: float = 3.5
+    inside_marked_article: float = 3.5
+    inside_inferred_article: float = 1.0
     outside_article: float = -5.0
     inside_boilerplate: float = -15.0
     adjacent: float = 0.6
@@ -63,36 +66,70 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", costs: Costs
 def main_text(html: str, costs: Costs) -> str:
     """The content blocks of one page."""
     blocks, elements = parse_blocks(html)
-    terminals = [round(_CAPACITY_SCALE * odds) for odds in _content_odds(blocks, _boilerplate(elements), costs)]
+    terminals = [round(_CAPACITY_SCALE * odds) for odds in _content_odds(blocks, elements, costs)]
     edges = ((one, other, round(_CAPACITY_SCALE * price)) for one, other, price in _ties(blocks, costs))
     return "\n".join(block.text for block, kept in zip(blocks, source_side(terminals, edges), strict=True) if kept)
 
 
+def _subtrees(elements: list[Element], is_top: Callable[[Element], bool]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        if element.parent in found or is_top(element):
+            found.add(element)
+    return found
+
+
 def _boilerplate(elements: list[Element]) -> set[Element]:
     """All that lies in an element marked as boilerplate.
 
-    A form or a class like ``sidebar-layout`` that holds the headline and most of the text merely wraps the page.
+    A form or a class like ``sidebar-layout`` that holds the headline and most of the text merely wraps
+    the page. Beside an article with the headline, those without one are comments or teasers.
     """
-    marked: set[Element] = set()
-    for element in elements:
+    has_lead_article = any(element.tag == "article" and element.has_headline for element in elements)
+
+    def is_marked(element: Element) -> bool:
         wraps_page = element.has_headline and 2 * element.n_chars > elements[0].n_chars
-        if element.parent in marked or element.declared_boilerplate or element.suspected_boilerplate and not wraps_page:
-            marked.add(element)
-    return marked
+        is_side_article = has_lead_article and element.tag == "article" and not element.has_headline
+        return element.declared_boilerplate or is_side_article or (element.suspected_boilerplate and not wraps_page)
+
+    return _subtrees(elements, is_marked)
 
 
-def _article_rank(blocks: list[Block], boilerplate: set[Element]) -> int:
-    """The clearest kind of markup that encloses a fair share of the text; 0 if the page marks no article."""
+def _marked_article(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """What the clearest markup around the headline or a fair share of the text calls the article, if anything."""
     n_chars = Counter()
     for block in blocks:
-        if block.element not in boilerplate:
-            for rank in range(block.element.article_rank + 1):
-                n_chars[rank] += len(block.text) * (1 - block.link_share)
-    return max((rank for rank, size in n_chars.items() if size >= _MIN_ARTICLE_SHARE * n_chars[0]), default=0)
+        for rank in range(block.element.article_rank + 1):
+            n_chars[rank] += block.n_plain_chars
+    clearest = max((rank for rank, size in n_chars.items() if size >= _MIN_ARTICLE_SHARE * n_chars[0]), default=0)
+    if any(block.element.tag == "h1" and block.element.article_rank == ARTICLE_RANK for block in blocks):
+        clearest = ARTICLE_RANK
+    return {element for element in elements if element.article_rank >= clearest > 0}
 
 
-def _content_odds(blocks: list[Block], boilerplate: set[Element], costs: Costs) -> Iterator[float]:
-    rank = _article_rank(blocks, boilerplate)
+def _inferred_article(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """All that lies in the element with the most text among its children and, at half weight, its grandchildren."""
+    weights, near_headline = Counter(), set()
+    for block in blocks:
+        parent = block.element.parent or block.element
+        weights[parent] += block.n_plain_chars
+        weights[parent.parent or parent] += block.n_plain_chars / 2
+        if block.element.tag == "h1" and block.n_plain_chars:
+            while parent.parent and parent.n_chars <= block.element.n_chars:
+                parent = parent.parent
+            near_headline.add(parent)
+    for element in near_headline:
+        weights[element] *= _HEADLINE_FACTOR
+    densest = max(weights, key=weights.get, default=None)
+    return _subtrees(elements, lambda element: element is densest)
+
+
+def _content_odds(blocks: list[Block], elements: list[Element], costs: Costs) -> Iterator[float]:
+    boilerplate = _boilerplate(elements)
+    plausible = [block for block in blocks if block.element not in boilerplate]
+    article, inside_article = _marked_article(plausible, elements), costs.inside_marked_article
+    if not article:
+        article, inside_article = _inferred_article(plausible, elements), costs.inside_inferred_article
     for block in blocks:
         is_short = len(block.text) < _LONG_BLOCK_CHARS
         yield (
@@ -101,8 +138,7 @@ def _content_odds(blocks: list[Block], boilerplate: set[Element], costs: Costs)
             + costs.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
             + costs.link_share * block.link_share
             + costs.notice * bool(is_short and _NOTICE.search(block.text.lower()))
-            + costs.inside_article * (block.element.article_rank >= rank > 0)
-            + costs.outside_article * (block.element.article_rank < rank)
+            + (inside_article if block.element in article else costs.outside_article)
             + costs.inside_boilerplate * (block.element in boilerplate)
         )
 

@@ -52,6 +52,8 @@ _MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
+ARTICLE_RANK = 3
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -81,6 +83,11 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def n_plain_chars(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     role, words = (attributes.get("role") or "").lower(), set()
@@ -88,13 +95,13 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = set(map(str.lower, _NAME_PARTS.findall(_MODIFIER.sub("", names))))
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        rank = 3
+        rank = ARTICLE_RANK
     else:
         rank = 2 if "main" in (tag, role) else int(bool(words & _ARTICLE_WORDS))
     # The header of an article holds its headline; that of a page does not.
-    in_article = parent.article_rank > 1 or rank > 0 and "main" not in words
-    suspected = tag == "form" or bool(words & _BOILERPLATE_WORDS) or "header" in words and not in_article
-    declared = role in _BOILERPLATE_ROLES or tag in _BOILERPLATE_TAGS and not (tag == "header" and in_article)
+    in_article = parent.article_rank > 1 or (rank > 0 and "main" not in words)
+    suspected = tag == "form" or bool(words & _BOILERPLATE_WORDS) or ("header" in words and not in_article)
+    declared = role in _BOILERPLATE_ROLES or (tag in _BOILERPLATE_TAGS and not (tag == "header" and in_article))
     hidden = (
         tag in _INVISIBLE
         or "hidden" in attributes
@@ -106,7 +113,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         parent,
         parent.depth + 1,
         hidden=parent.hidden or hidden,
-        in_link=parent.in_link or tag == "a" and "href" in attributes,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes),
         article_rank=max(rank, parent.article_rank),
         declared_boilerplate=declared,
         suspected_boilerplate=suspected,

@@ -36,6 +36,8 @@ def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
         f"<div id=content>{ARTICLE}</div><section id=comments><article>{CHATTER * 30}</article></section>",
         f"<body class=has-sidebar><form><div class=sidebar-layout>{ARTICLE}<div class=sideBar>{CHATTER}</div></form>",
         f"<article class='post tag-social has-comments'>{ARTICLE}</article><ol class=comment-list>{CHATTER * 30}",
+        f"<div class=a1>{CHATTER}</div><div class=a2>{ARTICLE}</div><div class=a3>{f'<div>{CHATTER}</div>' * 8}</div>",
+        f"<article>{ARTICLE}<article>{CHATTER}</article></article><div>{CHATTER * 30}</div><article>{CHATTER}",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; Coast News. All rights reserved.</table>",
         f"<div>{MENU}</div><div>{ARTICLE}</div><div>We use cookies.</div><form>{CHATTER}<button>Go</button></form>",
         f"<script>var s = '</p>{CHATTER}'</script><!-- {CHATTER} -->{ARTICLE}<p hidden>x</p><style>p {{}}</style><a hr",
@@ -48,7 +50,7 @@ def test_the_article_is_found_in_many_layouts(page):
 
 
 def test_smoothness_is_what_keeps_a_short_paragraph():
-    assert main_text(ARTICLE, Costs(adjacent=0, siblings=0)) == f"{FIRST}\n{SECOND}"
+    assert main_text(ARTICLE, Costs(adjacent=0, siblings=0)) == WANTED.replace("Yes\n", "")
 
 
 def test_references_are_decoded_once_and_inline_markup_joins_up():
