@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def children(spark: SparkSession, path: str) -> Iterator[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -113,7 +113,8 @@ def load(spark: SparkSession, data_dir: str, table: str, only_files: Sequence[st
     parsed once per Spark application, however often it is loaded and scanned; NA, N/A, NaN and null
     in it are gaps.
     """
-    path, chosen = table_path(spark, data_dir, table), list(map(files.as_pattern, only_files))
+    path = table_path(spark, data_dir, table)
+    chosen = list(map(files.as_pattern, only_files)) if only_files and files.is_folder(spark, path) else []
     if path.lower().endswith(".csv"):
         parsed = _parsed_csv.setdefault((spark.sparkContext.applicationId, path), _ParsedCsv())
         return _parse_csv(spark, chosen, table) if chosen else parsed.read(spark, path, table)

@@ -111,7 +111,7 @@ class InboxStream(ABC):
         if changed := sorted(file for file, version in taken.items() if current.get(file) != version):
             raise DataCheckError(f"{changed[0]} has changed or gone since it was streamed; backfill into a new folder.")
         if new := {file: version for file, version in current.items() if file not in taken}:
-            rows = load(spark, data_dir, self.source_table, only_files=sorted(new) if taken else ())
+            rows = load(spark, data_dir, self.source_table, only_files=sorted(new))
             dealt = rows.selectExpr("*", f"int(rand({SEED}) * {n_deliveries}) AS delivery")
             write_table(dealt, folder, partition_by=["delivery"])
             files.mark_finished(spark, folder, new)

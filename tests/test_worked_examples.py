@@ -9,6 +9,7 @@ from creditloom.models.tree_walk import Node
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators import attribution, categories, checks, correlation, encoding, history, importance, profile
 from creditloom.operators.joins import coverage_matrix
+from creditloom.operators.thresholds import error_profile, prediction_types
 from creditloom.sources import deliveries
 from creditloom.sources.schemas import SCHEMAS
 from tests.support import rows
@@ -61,6 +62,15 @@ def test_a_gap_sets_the_indicator_of_the_most_frequent_category(applicants):
     ]
 
 
+def test_errors_are_profiled_by_their_present_values(applicants):
+    scored = applicants.selectExpr("*", "IF(sk_id_curr = 1, 0.9D, 0.1D) AS probability")
+    assert rows(error_profile(prediction_types(scored), ["amt_credit"])) == [
+        ("False Negative", 2, 30),
+        ("False Positive", 1, 10),
+        ("True Negative", 1, 20),
+    ]
+
+
 def test_card_features_fanout_and_coverage(table, applicants):
     snapshots = (1, 7, -1, 10.0, 0), (1, 7, -2, math.inf, 6), (1, 8, -1, 50.0, None), (9, None, -1, None, None)
     cards = table(SCHEMAS["credit_card_balance"], *snapshots)
