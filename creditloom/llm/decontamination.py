@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.rows import column, packed, unpacked
 from creditloom.llm.texts import per_row, plain_words, utf8, word_hashes
 from creditloom.llm.winnowing import ItemIndex, fingerprinted_passages, window_fingerprints
-from creditloom.runtime import stored
+from creditloom.runtime import broadcast_if_small, stored
 
 # The index takes about seven times the bytes of the items, in every Python worker.
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -17,6 +19,7 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _OVERLAP = "n_words BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, item_ids ARRAY<STRING>"
 _PASSAGES = "ARRAY<STRUCT<fingerprint: BIGINT, length: INT, passage: BINARY>>"
 _BYTES_PER_ITEM = 16
+_SIEVE_BYTES = 16 * 2**20
 
 
 def find_contamination(
@@ -71,12 +74,13 @@ def _overlaps_by_join(rows: DataFrame, items: DataFrame, window: int) -> DataFra
     """Bring to each document the few words around each fingerprint that it shares with an item, and search those."""
     passages_of = per_row(lambda text: fingerprinted_passages(text, window), _PASSAGES, F.col("text"))
     passages = stored(items.select("item_id", F.inline(passages_of)).distinct(), "benchmark-passages")
-    lengths = passages.agg(F.collect_set("length")).first()[0]
+    lengths, may_match = passages.agg(F.collect_set("length")).first()[0], _sieve(passages)
 
     def fingerprints(text: bytes) -> np.ndarray:
         hashes = word_hashes(plain_words(text))
-        prints = [window_fingerprints(hashes, length) for length in lengths]
-        return np.unique(np.concatenate([hashes[:0], *prints])).view(np.int64)
+        per_length = [window_fingerprints(hashes, length) for length in lengths]
+        prints = np.unique(np.concatenate([hashes[:0], *per_length])).view(np.int64)
+        return prints[may_match(prints)]
 
     def overlap(text: bytes, candidates: list[dict] | None) -> tuple:
         return ItemIndex(((found["item_id"], found["passage"]) for found in candidates or ()), window).overlap(text)
@@ -86,5 +90,14 @@ def _overlaps_by_join(rows: DataFrame, items: DataFrame, window: int) -> DataFra
     fingerprint = F.explode(per_row(fingerprints, "ARRAY<BIGINT>", F.col("text"))).alias("fingerprint")
     hits = keyed.select("text_hash", fingerprint).join(passages, "fingerprint")
     candidates = hits.groupBy("text_hash").agg(F.collect_set(F.struct("item_id", "passage")).alias("candidates"))
-    joined = keyed.join(stored(candidates, "benchmark-candidates"), "text_hash", "left")
+    joined = keyed.join(broadcast_if_small(stored(candidates, "benchmark-candidates")), "text_hash", "left")
     return joined.select("row", per_row(overlap, _OVERLAP, F.col("text"), F.col("candidates")).alias("overlap"))
+
+
+def _sieve(passages: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A bitmap of fixed size that lets all the benchmark's fingerprints through to the shuffle, and few others."""
+    bitmap = np.zeros(_SIEVE_BYTES // 8, np.int64)
+    places = passages.selectExpr(f"pmod(shiftright(fingerprint, 6), {len(bitmap)}) AS slot", "fingerprint & 63 AS bit")
+    filled = places.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS bits")).toArrow()
+    bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return lambda prints: (bitmap[(prints >> 6) % len(bitmap)] >> (prints & 63)) % 2 == 1

@@ -71,4 +71,5 @@ def test_small_and_large_benchmarks_give_the_brute_force_result(table, odd_docum
 
 def test_empty_tables(table, documents):
     assert drop_contaminated(documents("a b"), table(BENCHMARK)).count() == 1
+    assert drop_contaminated(documents("a b"), table(BENCHMARK, (1, None)), max_broadcast_bytes=0).count() == 1
     assert find_contamination(documents(), table(BENCHMARK, (1, "a b"))).count() == 0
