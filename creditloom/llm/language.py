@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.learning import as_matrix, sum_over_partitions
+from creditloom.llm.learning import sum_over_partitions
 from creditloom.llm.rows import column, packed, uniform, unpacked
 from creditloom.llm.texts import per_row, utf8
 from creditloom.runtime import collect_bounded, local_table, stored
@@ -32,11 +32,11 @@ _PIECE_CHARS = 2**16
 _MIXER = np.uint32(0x9E3779B1)
 
 _MAX_LANGUAGES = 1000
-_SUBWORDS_PER_TASK = 4_000_000
+_TEXTS_PER_TASK = 4000
 _MIN_STEPS = 10_000
 _EMBEDDING_RATE, _OUTPUT_RATE = 8.0, 0.02
 # Each step sees between so many subwords, drawn from the whole document, so that short texts are learned too.
-_FEWEST_DRAWN, _MOST_DRAWN = 12, 400
+_FEWEST_DRAWN, _MOST_DRAWN = 12, 512
 _CALIBRATION_SHARE = 0.15
 _MIN_TEXTS_TO_CALIBRATE = 20
 _MAX_CALIBRATION_ROWS = 10_000
@@ -80,6 +80,16 @@ def subword_bag(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     return buckets.astype(np.int32), counts.astype(np.float32)
 
 
+def _training_example(text: bytes) -> tuple[bytes, float] | None:
+    """As many subwords as a step can use, taken evenly from all of a text's, and how many the text has."""
+    if not (bag := subword_bag(text)):
+        return None
+    running_counts = np.cumsum(bag[1], dtype=float)
+    n_kept = int(min(running_counts[-1], _MOST_DRAWN))
+    kept = running_counts.searchsorted((np.arange(n_kept) + 0.5) * running_counts[-1] / n_kept)
+    return bag[0][kept].astype(np.uint16).tobytes(), float(running_counts[-1])
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
@@ -142,8 +152,8 @@ def fit_language_model(
     """Learn the languages of the documents that name one and hold a letter; more than 1,000 are an error.
 
     A language with more than ``texts_per_language`` rows is sampled down to about that many, and
-    copies of a text count once. Some texts are set aside to calibrate the probabilities, and to set
-    the score above which predictions are right at the rate of ``precision``.
+    copies of a text count once. Up to 10,000 texts are set aside to calibrate the probabilities, and
+    to set the score above which predictions are right at the rate of ``precision``.
     """
     named = docs.select(column(language_column).cast("string").alias("language"), utf8(text_column).alias("text"))
     named = named.where("language IS NOT NULL")
@@ -155,26 +165,25 @@ def fit_language_model(
     )
     keyed = named.join(F.broadcast(rates), "language").withColumn("key", F.xxhash64("text", F.lit(seed)))
     drawn = keyed.where(uniform(F.col("key")) < F.col("rate"))
-    bag = per_row(subword_bag, "buckets ARRAY<INT>, counts ARRAY<FLOAT>", F.col("text")).alias("bag")
-    bags = drawn.dropDuplicates(["key", "label"]).select("key", "label", bag).select("key", "label", "bag.*")
-    bags = stored(bags, "subword-bags").where("buckets IS NOT NULL")
+    example = per_row(_training_example, "subwords BINARY, n_subwords DOUBLE", F.col("text")).alias("example")
+    examples = drawn.select("key", "label", example).select("key", "label", "example.*").distinct()
+    examples = stored(examples, "language-examples").where("subwords IS NOT NULL")
 
     random = np.random.default_rng(seed)
     output = random.standard_normal((_DIMENSIONS, len(sizes)), np.float32) / np.float32(math.sqrt(_DIMENSIONS))
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     model = LanguageModel([language for language, _ in sizes], embeddings, output)
-    usable = bags.groupBy("label").agg(F.count("*").alias("n_texts"), F.sum(F.size("buckets")).alias("n")).collect()
-    if not usable:
+    if not (n_texts := dict(examples.groupBy("label").count().collect())):
         return replace(model, languages=[])
-    can_spare = F.col("label").isin([row.label for row in usable if row.n_texts >= _MIN_TEXTS_TO_CALIBRATE])
+    can_spare = F.col("label").isin([label for label, n in n_texts.items() if n >= _MIN_TEXTS_TO_CALIBRATE])
     calibrates = can_spare & (uniform(F.col("key"), F.lit(seed)) < _CALIBRATION_SHARE)
-    n_tasks = math.ceil(sum(row.n for row in usable) / _SUBWORDS_PER_TASK)
-    model = _train(model, bags.where(~calibrates), n_tasks, epochs, seed)
-    return _calibrate(model, bags.where(calibrates), precision)
+    n_tasks = math.ceil(sum(n_texts.values()) / _TEXTS_PER_TASK)
+    model = _train(model, examples.where(~calibrates), n_tasks, epochs, seed)
+    return _calibrate(model, examples.where(calibrates), precision)
 
 
-def _train(model: LanguageModel, bags: DataFrame, n_tasks: int, epochs: int, seed: int) -> LanguageModel:
-    shares = bags.repartitionById(n_tasks, F.hash("key")).sortWithinPartitions("key", "label")
+def _train(model: LanguageModel, examples: DataFrame, n_tasks: int, epochs: int, seed: int) -> LanguageModel:
+    shares = examples.repartitionById(n_tasks, F.hash("key")).sortWithinPartitions("key", "label")
     for epoch in range(epochs):
         descend = partial(_descend, model, (1 - epoch / epochs, 1 - (epoch + 1) / epochs), seed + epoch)
         mean = (sum_over_partitions(shares, n_tasks, descend) / n_tasks).astype(np.float32).reshape(-1, _DIMENSIONS)
@@ -183,24 +192,18 @@ def _train(model: LanguageModel, bags: DataFrame, n_tasks: int, epochs: int, see
     return model
 
 
-def _bags_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for label, buckets, counts in zip(batch["label"], batch["buckets"], batch["counts"], strict=True):
-            yield label.as_py(), buckets.values.to_numpy(), counts.values.to_numpy()
-
-
 def _descend(
     model: LanguageModel, pace: tuple[float, float], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """One epoch on one share of the texts, with a falling step size. Returns the embeddings above the output rows."""
-    texts = [(label, buckets, np.cumsum(counts, dtype=float)) for label, buckets, counts in _bags_in(batches)]
+    rows = (row for batch in batches for row in batch.to_pylist())
+    texts = [(row["label"], np.frombuffer(row["subwords"], np.uint16)) for row in rows]
     embeddings, output, random = model.embeddings.copy(), model.output.copy(), np.random.default_rng(seed)
     order = random.permutation(max(len(texts), _MIN_STEPS)) % len(texts) if texts else []
     n_drawn = np.geomspace(_FEWEST_DRAWN, _MOST_DRAWN, len(order)).astype(int)
     for number, n, step in zip(order, random.permutation(n_drawn), np.linspace(*pace, len(order)), strict=True):
-        label, buckets, running_counts = texts[number]
-        draws = buckets[running_counts.searchsorted(random.random(n) * running_counts[-1], "right")]
-        seen, times = np.unique(draws, return_counts=True)
+        label, subwords = texts[number]
+        seen, times = np.unique(subwords[random.integers(len(subwords), size=n)], return_counts=True)
         mean = times @ embeddings[seen] / n
         error = _softmax(mean @ output)
         error[label] -= 1
@@ -209,23 +212,14 @@ def _descend(
     return np.vstack([embeddings, output.T])
 
 
-def _calibrate(model: LanguageModel, bags: DataFrame, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: DataFrame, precision: float) -> LanguageModel:
     """Choose the scaling with the lowest log loss on unseen texts, then the lowest cut that reaches the precision."""
-
-    def logits_of(buckets: list[int], counts: list[float]) -> np.ndarray:
-        return model.logits(np.array(buckets), np.array(counts, np.float32))
-
-    judged = bags.select(
-        "key",
-        "label",
-        per_row(logits_of, "ARRAY<FLOAT>", F.col("buckets"), F.col("counts")).alias("logits"),
-        F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("n_subwords"),
-    )
-    table = judged.orderBy("key", "label").limit(_MAX_CALIBRATION_ROWS).toArrow()
-    if not (n_rows := table.num_rows):
+    rows = examples.orderBy("key", "label").limit(_MAX_CALIBRATION_ROWS).toArrow().to_pydict()
+    if not (n_rows := len(rows["label"])):
         return model
-    labels, logits = table["label"].to_numpy(), as_matrix(table["logits"])
-    sizes = table["n_subwords"].to_numpy()[:, None]
+    bags = (np.unique(np.frombuffer(subwords, np.uint16), return_counts=True) for subwords in rows["subwords"])
+    labels, logits = np.array(rows["label"]), np.array([model.logits(*bag) for bag in bags])
+    sizes = np.array(rows["n_subwords"])[:, None]
     # One imagined mistake keeps a faultless sample from driving the probabilities to exactly 1.
     targets = (n_rows * np.eye(len(model.languages))[labels] + 1 / len(model.languages)) / (n_rows + 1)
 
