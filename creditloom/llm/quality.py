@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.learning import Calibration, as_matrix, fit_isotonic, label_per_id, sum_over_partitions
 from creditloom.llm.rows import column
 from creditloom.llm.texts import per_row, utf8
-from creditloom.runtime import broadcast_if_small, stored
+from creditloom.runtime import fits_broadcast, stored
 
 _SENTENCE_ENDS = b".!?"
 _PUNCTUATION = ".,;:'\"-()?"
@@ -61,10 +61,6 @@ def text_statistics(text: bytes) -> list[float]:
 _N_STATISTICS = len(text_statistics(b""))
 
 
-def _statistics_of(text: Column) -> Column:
-    return per_row(text_statistics, "ARRAY<FLOAT>", text)
-
-
 @dataclass(frozen=True)
 class FourierMap:
     """Features whose inner products approximate a Gaussian kernel on standardized statistics."""
@@ -157,6 +153,15 @@ def fit_quality(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The ``statistics`` and ``label`` of labelled documents. Texts are reduced first, so none is shuffled."""
-    described = docs.select(column(id_column).alias("id"), _statistics_of(utf8(text_column)).alias("statistics"))
-    return stored(described.join(broadcast_if_small(labels), "id").drop("id"), "quality-examples")
+    """The ``statistics`` and ``label`` of labelled documents.
+
+    Few labels go to the texts, so that only theirs are described. Many meet the statistics of all
+    texts instead. Either way no text is shuffled.
+    """
+    texts = docs.select(column(id_column).alias("id"), utf8(text_column).alias("text"))
+    statistics = per_row(text_statistics, "ARRAY<FLOAT>", F.col("text")).alias("statistics")
+    if fits_broadcast(labels):
+        examples = texts.join(F.broadcast(labels), "id").select(statistics, "label")
+    else:
+        examples = texts.select("id", statistics).join(labels, "id").drop("id")
+    return stored(examples, "quality-examples")

@@ -75,7 +75,11 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     assert np.abs(features @ features.T - kernel).max() < 0.03
 
 
-def test_quality_is_the_ridge_solution_and_tells_junk_from_prose(table, documents, odd_documents, reloaded):
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 0])
+def test_quality_is_the_ridge_solution_and_tells_junk_from_prose(
+    table, documents, odd_documents, reloaded, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr("creditloom.runtime.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     good = np.arange(300) % 5 > 0
     texts = [prose(n, 3 + n) if is_good else junk(n) for n, is_good in enumerate(good)]
     model = reloaded(fit_quality(documents(*texts), table(LABELS, *((n, int(good[n]), 0) for n in range(200)))))
