@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.learning import as_matrix
@@ -18,9 +18,8 @@ from creditloom.llm.proximity_graph import BATCH_ROWS, GraphSettings, beam_searc
 from creditloom.llm.rows import column, shuffle_partitions
 from creditloom.runtime import broadcast_if_small, stored
 
-_NODES = "dimensions INT, shard BIGINT, node INT, ids ARRAY<BIGINT>, vector ARRAY<DOUBLE>, neighbours ARRAY<INT>"
+_NODES = "dimensions INT, shard INT, node INT, ids ARRAY<BIGINT>, vector ARRAY<DOUBLE>, neighbours ARRAY<INT>"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_SHARD = ["dimensions", "shard"]
 
 
 def _usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -37,6 +36,12 @@ def _parts(vectors: DataFrame, rows_per_part: int, name: str) -> DataFrame:
     return vectors.groupBy("dimensions").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
 
 
+def _grouped_evenly(df: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the partitions in turn. By hash, some would get several long tasks and others none."""
+    numbered = df.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(df), number).groupBy("dimensions", number)
+
+
 @dataclass(frozen=True)
 class GraphIndex:
     """A stored table of graph nodes. Write ``nodes`` anywhere, and pass it back in to search it again."""
@@ -64,14 +69,13 @@ class GraphIndex:
         asked = _usable_vectors(queries, id_column, vector_column)
         shards = self.nodes.groupBy("dimensions").agg((F.max("shard") + 1).alias("n_shards"))
         grid = broadcast_if_small(stored(_parts(asked, block_rows, "n_blocks").join(shards, "dimensions"), "grid"))
-        blocks = asked.join(grid, "dimensions").selectExpr(
-            *asked.columns, "explode(sequence(0, n_shards - 1)) AS shard", "pmod(xxhash64(id), n_blocks) AS block"
-        )
-        graphs = self.nodes.join(grid, "dimensions").selectExpr(
-            *self.nodes.columns, "explode(sequence(0, n_blocks - 1)) AS block"
+        # The meeting of a shard and a block has the number shard * n_blocks + block.
+        all_shards = "sequence(pmod(xxhash64(id), n_blocks), n_shards * n_blocks - 1, n_blocks)"
+        all_blocks = "sequence(shard * n_blocks, (shard + 1) * n_blocks - 1)"
+        blocks, graphs = (
+            _grouped_evenly(side.join(grid, "dimensions").selectExpr(*side.columns, f"explode({met}) AS task"), "task")
+            for side, met in ((asked, all_shards), (self.nodes, all_blocks))
         )
-        task, n_tasks = [*_SHARD, "block"], shuffle_partitions(queries)
-        blocks, graphs = (side.repartition(n_tasks, *task).groupBy(*task) for side in (blocks, graphs))
 
         def search_shard(block: pa.Table, nodes: pa.Table) -> pa.Table:
             return _search_shard(block, nodes, k, max(beam, k + 1))
@@ -97,7 +101,7 @@ def build_index(
     usable = _usable_vectors(vectors, id_column, vector_column)
     counts = broadcast_if_small(stored(_parts(usable, shard_rows, "n_shards"), "shard-counts"))
     dealt = usable.join(counts, "dimensions").selectExpr(*usable.columns, "pmod(xxhash64(id), n_shards) AS shard")
-    shards = dealt.repartition(shuffle_partitions(vectors), *_SHARD).groupBy(*_SHARD)
+    shards = _grouped_evenly(dealt, "shard")
     return GraphIndex(stored(shards.applyInArrow(lambda rows: _index_shard(rows, settings), _NODES), "graph-index"))
 
 
@@ -114,7 +118,7 @@ def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     ids = rows["id"].to_numpy()[np.argsort(node_of, kind="stable")]
     return pa.table(
         {
-            **{name: rows[name][: len(vectors)] for name in _SHARD},
+            **{name: rows[name][: len(vectors)] for name in ("dimensions", "shard")},
             "node": np.arange(len(vectors), dtype=np.int32),
             "ids": pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(node_of))), ids),
             "vector": _as_lists(vectors),

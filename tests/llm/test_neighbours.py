@@ -1,11 +1,12 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
 from creditloom.llm.neighbours import GraphIndex, build_index
 from creditloom.llm.proximity_graph import GraphSettings, beam_search, build_graph, robust_prune, scaled
-from tests.support import rows
+from tests.support import plan_of, rows
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 
@@ -48,7 +49,9 @@ def test_shards_and_query_blocks_are_merged_with_exact_scores(spark, table, tmp_
     index = GraphIndex(spark.read.parquet(str(tmp_path / "index")))
     assert rows(index.nodes.selectExpr("sum(size(ids))", "count(DISTINCT shard)")) == [(1200, 3)]
 
-    found = rows(index.search(embeddings.where("vec_id % 20 = 0"), 20, block_rows=25))
+    answers = index.search(embeddings.where("vec_id % 20 = 0"), 20, block_rows=25)
+    assert len(re.findall(r"\bExchange ", plan_of(answers))) == 3
+    found = rows(answers)
     wanted = brute_force(dict(enumerate(matrix)), range(0, 1200, 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     assert len({row[::2] for row in found} & {row[::2] for row in wanted}) >= 0.98 * len(wanted)
