@@ -42,7 +42,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _verdicts(docs: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
+def _predictions(docs: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
     scored = docs.select("doc_id", in_fold(*fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
 
@@ -117,7 +117,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is good. The labels of ``held_out`` documents are left for judging the model."""
     docs = _documents(spark, data_dir)
     model = fit_quality(docs, training_part(spark, data_dir, "labels", QUALITY_FOLD))
-    return _verdicts(docs, model.score(), QUALITY_FOLD)
+    return _predictions(docs, model.score(), QUALITY_FOLD)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is toxic. The labels of ``held_out`` documents are left for judging the model."""
     docs = _documents(spark, data_dir)
     model = fit_toxicity(docs, training_part(spark, data_dir, "labels", TOXICITY_FOLD))
-    return _verdicts(docs, model.score(), TOXICITY_FOLD)
+    return _predictions(docs, model.score(), TOXICITY_FOLD)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
