@@ -12,6 +12,11 @@ import numpy as np
 
 _N_ENTRY_POINTS = 16
 BATCH_ROWS = 512
+# A step expands this fraction of the beam. More at once saves sorting, but follows more nodes in vain.
+_STEPS_PER_BEAM = 16
+_GATHER_BYTES = 2**19
+_WAITING = 1
+_NO_ENTRY = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -28,33 +33,55 @@ def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
+def inner_products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query times the points in its own row of ``nodes``, gathered in pieces that stay in the CPU's cache."""
+    step = max(_GATHER_BYTES // (nodes.shape[1] * points[0].nbytes), 1)
+    pieces = (slice(start, start + step) for start in range(0, len(nodes), step))
+    return np.concatenate([points.take(nodes[rows], axis=0) @ queries[rows, :, None] for rows in pieces])[:, :, 0]
+
+
+def _beam_entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort like the single-precision scores. Below a score lie its node and the waiting bit."""
+    bits = scores.view(np.int32)
+    rising = (bits ^ ((bits >> 31) & (2**31 - 1))).astype(np.int64)
+    return np.where(nodes >= 0, rising << 32 | (nodes + 1) << 1 | _WAITING, _NO_ENTRY)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
+
+
+def _first_visits(seen: np.ndarray, walks: np.ndarray, frontier: np.ndarray) -> np.ndarray:
+    """The distinct nodes of each walk's frontier that it has not seen, padded with -1. They are marked as seen."""
+    cells, flags = walks[:, None] * seen.shape[1] + frontier, seen.reshape(-1)
+    fresh = np.sort(np.where(flags[cells], -1, frontier))
+    flags[cells] = True
+    fresh = fresh[:, (fresh.max(axis=0) >= 0).argmax() :]
+    fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
+    return fresh
+
+
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, the ``width`` nodes of largest inner product that a best-first walk finds; -1 for none.
 
-    Walks start from the first nodes and end when all nodes in the beam have been expanded.
+    Points and queries are in single precision, and the best node comes first. Walks start from the
+    first nodes, expand the best few that are waiting in each step, and end when none in the beam is.
     """
-    seen = np.zeros((len(queries), len(graph)), bool)
-    result, active = np.empty((len(queries), width), np.int32), np.arange(len(queries))
-    nodes, scores = np.full(result.shape, -1, np.int32), np.full(result.shape, -np.inf, np.float32)
-    waiting = scores.copy()
+    seen, result = np.zeros((len(queries), len(graph)), bool), np.full((len(queries), width), _NO_ENTRY)
+    walks, beams, n_expanded = np.arange(len(queries)), result.copy(), max(width // _STEPS_PER_BEAM, 1)
     frontier = np.tile(np.arange(min(_N_ENTRY_POINTS, len(graph)), dtype=np.int32), (len(queries), 1))
-    while len(active):
-        fresh, rows = ~seen[active[:, None], frontier], np.arange(len(active))
-        seen[active[:, None], frontier] = True
-        found = np.where(fresh, (points[frontier] @ queries[active, :, None])[:, :, 0], -np.inf)
-        scores = np.hstack([scores, found])
-        best = np.argpartition(scores, -width, axis=1)[:, -width:] + rows[:, None] * scores.shape[1]
-        nodes = np.hstack([nodes, np.where(fresh, frontier, -1)]).take(best)
-        scores, waiting = scores.take(best), np.hstack([waiting, found]).take(best)
-
-        nearest = waiting.argmax(axis=1)
-        going = waiting[rows, nearest] > -np.inf
-        waiting[rows, nearest] = -np.inf
-        frontier = graph[nodes[rows, nearest][going]]
-        if not going.all():
-            result[active[~going]] = nodes[~going]
-            active, nodes, scores, waiting = active[going], nodes[going], scores[going], waiting[going]
-    return result
+    while len(walks):
+        fresh = _first_visits(seen, walks, frontier.reshape(len(walks), -1))
+        found = _beam_entries(inner_products(points, fresh, queries[walks]), fresh)
+        beams = np.sort(np.hstack([beams, found]))[:, -width:]
+
+        best = np.sort(np.where(beams & _WAITING, beams, _NO_ENTRY))[:, -n_expanded:]
+        beams = np.where(beams >= best[:, :1], beams & ~_WAITING, beams)
+        going = best[:, -1] != _NO_ENTRY
+        result[walks[~going]] = beams[~going]
+        walks, beams, best = walks[going], beams[going], best[going]
+        frontier = graph.take(_nodes_of(np.where(best == _NO_ENTRY, best[:, -1:], best)), axis=0)
+    return _nodes_of(result[:, ::-1])
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -64,10 +91,10 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     free then go to those for which that holds by less than the factor ``relaxation``.
     """
     usable = (candidates >= 0) & (candidates != nodes[:, None])
-    distances = np.where(usable, 1 - (points[candidates] @ points[nodes, :, None])[:, :, 0], np.inf)
+    distances = np.where(usable, 1 - inner_products(points, candidates, points[nodes]), np.inf)
     order = np.argsort(distances, axis=1, kind="stable")[:, : max(usable.sum(axis=1).max(), 1)]
     candidates, distances = np.take_along_axis(candidates, order, 1), np.take_along_axis(distances, order, 1)
-    vectors = points[candidates]
+    vectors = points.take(candidates, axis=0)
     between = 1 - vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
 
     edges, n_edges = np.tile(nodes[:, None], settings.degree), np.zeros(len(nodes), int)
@@ -95,9 +122,11 @@ def _link_back(points: np.ndarray, graph: np.ndarray, new_nodes: np.ndarray, set
         nodes, rows = np.unique(targets[now], return_inverse=True)
         offers = np.full((len(nodes), settings.degree), -1, np.int32)
         offers[rows, place[now]] = sources[now]
-        for start in range(0, len(nodes), BATCH_ROWS):
-            some, offered = nodes[start : start + BATCH_ROWS], offers[start : start + BATCH_ROWS]
-            graph[some] = robust_prune(points, some, np.hstack([graph[some], offered]), settings)
+        # A batch costs the square of its longest list of candidates, so lists of like length go together.
+        by_length = np.argsort(np.bincount(rows), kind="stable")
+        for batch in np.split(by_length, range(BATCH_ROWS, len(nodes), BATCH_ROWS)):
+            some = nodes[batch]
+            graph[some] = robust_prune(points, some, np.hstack([graph[some], offers[batch]]), settings)
         sources, targets = sources[~now], targets[~now]
 
 

@@ -41,6 +41,15 @@ def test_a_graph_much_larger_than_the_beam_finds_most_neighbours(shape):
     assert np.mean([np.isin(wanted, beam) for wanted, beam in zip(nearest, found)]) >= 0.95
 
 
+@pytest.mark.parametrize("n_nodes", [1, 2, 17, 64])
+def test_a_beam_that_holds_the_graph_lists_each_node_once_and_best_first(n_nodes):
+    chance = np.random.default_rng(n_nodes)
+    points, queries = (scaled(chance.normal(size=(n, 4))) for n in (n_nodes, 9))
+    found = beam_search(points, build_graph(points, GraphSettings(degree=3)), queries, 64)
+    assert found[:, :n_nodes].tolist() == np.argsort(-queries @ points.T).tolist()
+    assert (found[:, n_nodes:] == -1).all()
+
+
 def test_shards_and_query_blocks_are_merged_with_exact_scores(spark, table, tmp_path):
     matrix = np.random.default_rng(2).normal(size=(1200, 16)).astype(np.float32)
     matrix[::3] = matrix[0]
