@@ -13,12 +13,30 @@ from string import ascii_lowercase, digits
 from typing import Any
 
 Permutation = Callable[[Sequence[Any], Sequence[Sequence[Any]], str], list[Any]]
+# The year, month and day of a written date, and how to write another day alike; that gives None if it does not fit.
+DateLayout = tuple[list[int], Callable[[date], str | None]]
 
 # Every number of one, two and three digits that can be part of an IPv4 address.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that US social security numbers are issued from.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# English month names, and the days whose ordinal does not end in "th".
+_MONTHS = "January February March April May June July August September October November December".split()
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+_MONTH = f"(?i:{'|'.join(f'{name}|{name[:3]}' for name in _MONTHS)})"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE_PARTS = re.compile(rf"(?P<year>\d{{4}})|(?P<day>{_DAY})|(?P<month>{_MONTH})")
+_DATE_LAYOUTS = (
+    r"\d{4}-\d\d-\d\d",
+    r"\d{4}/\d\d?/\d\d?",
+    r"\d\d?/\d\d?/\d{4}",
+    r"\d\d?\.\d\d?\.\d{4}",
+    r"\d\d-\d\d-\d{4}",
+    rf"{_MONTH}\.? {_DAY},? \d{{4}}",
+    rf"{_DAY}(?: of |[ -]){_MONTH}[.,]?[ -]\d{{4}}",
+)
 
 
 def _digits_of(value: str) -> str:
@@ -85,21 +103,56 @@ def _ipv4(value: str, permute: Permutation) -> str | None:
 
 
 def _date(value: str, permute: Permutation) -> str | None:
-    """A day from 1900 to 2099 has one pseudonym in all layouts. With slashes the month comes first if it can."""
-    separator = re.search(r"[-./]", value)[0]
-    fields = value.split(separator)
-    must_be_day_first = separator == "/" and len(fields[0]) == 2 and int(fields[0]) > 12
-    order = "Ymd" if len(fields[0]) == 4 else "mdY" if separator == "/" and not must_be_day_first else "dmY"
+    """A day from 1900 to 2099 has one pseudonym in all layouts that can hold it.
+
+    Where a layout cannot, such as with one digit for the day, the pseudonym walks on along the
+    permutation until it fits. That keeps each layout's mapping one-to-one.
+    """
+    fields, write = (_spelled_layout if any(map(str.isalpha, value)) else _numeric_layout)(value)
     try:
-        day = date(*(int(fields[order.index(part)]) for part in "Ymd"))
+        day = date(*fields)
     except ValueError:
         return None
-    while day.toordinal() in _DAYS:
+    if day.toordinal() not in _DAYS or write(day) != value:
+        return None
+    while True:
         day = date.fromordinal(*permute([day.toordinal()], [_DAYS], "date"))
-        # Such a date walks on until it cannot be read month first either; else two values could meet.
-        if day.day > 12 or not must_be_day_first:
-            return day.strftime(separator.join(f"%{part}" for part in order))
-    return None
+        if pseudonym := write(day):
+            return pseudonym
+
+
+def _numeric_layout(value: str) -> DateLayout:
+    """With slashes the month comes first if it can; with dots and hyphens the day does."""
+    separator = re.search(r"[-./]", value)[0]
+    fields = value.split(separator)
+    must_be_day_first = separator == "/" and len(fields[0]) == 2 and int(fields[0]) > 12
+    order = "Ymd" if len(fields[0]) == 4 else "mdY" if separator == "/" and not must_be_day_first else "dmY"
+
+    def write(day: date) -> str | None:
+        numbers = {"Y": day.year, "m": day.month, "d": day.day}
+        written = separator.join(str(numbers[part]).zfill(len(old)) for part, old in zip(order, fields, strict=True))
+        return written if len(written) == len(value) and (day.day > 12 or not must_be_day_first) else None
+
+    return [int(fields[order.index(part)]) for part in "Ymd"], write
+
+
+def _spelled_layout(value: str) -> DateLayout:
+    """A month's name keeps its length and case, and three letters are always an abbreviation."""
+    old = {part.lastgroup: part[0] for part in _DATE_PARTS.finditer(value)}
+    in_case = str.upper if old["month"].isupper() else str.lower if old["month"].islower() else str.title
+
+    def write(day: date) -> str | None:
+        ordinal = f"{day.day}{_ORDINAL_ENDINGS.get(day.day, 'th')}"
+        new = {
+            "year": str(day.year),
+            "month": in_case(_MONTHS[day.month - 1][: 3 if len(old["month"]) == 3 else None]),
+            "day": str(day.day).zfill(len(old["day"])) if old["day"].isdigit() else ordinal,
+        }
+        fits = all(len(new[part]) == len(old[part]) for part in old)
+        return _DATE_PARTS.sub(lambda part: new[part.lastgroup], value) if fits else None
+
+    month = [name[:3] for name in _MONTHS].index(old["month"][:3].title()) + 1
+    return [int(old["year"]), month, int(_digits_of(old["day"]))], write
 
 
 def _email(value: str, permute: Permutation) -> str | None:
@@ -117,7 +170,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4}", _date),
+    "date": ("|".join(_DATE_LAYOUTS), _date),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ -]?\d){7,14}",

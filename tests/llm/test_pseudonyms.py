@@ -2,11 +2,13 @@
 
 import ipaddress
 import re
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from creditloom.llm.feistel import Feistel
+from creditloom.llm.personal_formats import FORMATS
 from creditloom.llm.pseudonyms import corpus_secret, pseudonymize, restore
 from tests.llm.corpora import LONG_TEXT, assert_rows_come_through
 from tests.support import plan_of, rows
@@ -18,12 +20,12 @@ VALUES = {
     "ssn": ["219-09-9999"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
     "ipv4": ["192.0.2.17"],
-    "date": ["2000-02-29", "02/29/2000", "29.02.2000", "29/02/2000"],
+    "date": ["2000-02-29", "02/29/2000", "29.02.2000", "29/02/2000", "29 Feb 2000", "3/7/1985", "MARCH 7, 1985"],
     "email": ["Jo.Doe+7@mail.example.com", "jo.doe+7@mail.example.com", "zoë.9@example.org"],
 }
 LOOK_ALIKES = (
     "4111111111111112 GB83WEST12345698765432 666-09-9999 192.0.2.256 1.2.3.4.5 2001-02-29 "
-    "0.4111111111111111 x4111111111111111 Version 2.0. @home"
+    "0.4111111111111111 x4111111111111111 Version 2.0. @home February 30, 2000; 3th May 2000; Maybe 3, 2000"
 )
 
 
@@ -63,11 +65,30 @@ def test_pseudonyms_are_valid_alike_in_format_and_linked(documents):
         assert int("".join(str(int(symbol, 36)) for symbol in iban[4:].replace(" ", "") + iban[:4])) % 97 == 1
     ipaddress.ip_address(new["ipv4"][0])
     assert new["date"][1:3] == [date.fromisoformat(new["date"][0]).strftime(form) for form in ("%m/%d/%Y", "%d.%m.%Y")]
+    assert new["date"][4] == date.fromisoformat(new["date"][0]).strftime("%d %b %Y")
     assert digits(new["card"][0]) == digits(new["card"][1]) and digits(new["phone"][0]) == "1" + digits(new["phone"][1])
     assert new["email"][0].lower() == new["email"][1]
     assert rows(restore(rewritten, SECRET)) == rows(docs) != rows(restore(rewritten, "another"))
 
 
+@pytest.mark.parametrize("layout", ["%-m/%-d/%Y", "%-d.%-m.%Y", "%B %-d, %Y", "%b. %-d %Y", "%d-%b-%Y", "%-d %B %Y"])
+def test_every_day_of_a_year_becomes_another_real_day_of_the_same_shape(layout):
+    permute, rewrite = Feistel(SECRET).permute_fields, FORMATS["date"][1]
+    for number in range(366):
+        value = date.fromordinal(date(2000, 1, 1).toordinal() + number).strftime(layout)
+        pseudonym = rewrite(value, permute)
+        assert re.fullmatch(FORMATS["date"][0], value) and shape(pseudonym) == shape(value)
+        read_as = layout.replace("%B", "%b") if "May" in value else layout
+        assert 1900 <= datetime.strptime(pseudonym, read_as.replace("%-", "%")).year < 2100
+        assert rewrite(pseudonym, partial(permute, backward=True)) == value
+
+
+def test_an_ordinal_day_gets_its_own_ending():
+    endings = r"([23]?1st|2?2nd|2?3rd|(2?[4-9]|1\d|[23]0)th) of [A-Z][a-z]{3} \d{4}"
+    for value in (f"{day} of June {year}" for day in ("1st", "12th", "23rd") for year in range(1950, 1990)):
+        assert re.fullmatch(endings, FORMATS["date"][1](value, Feistel(SECRET).permute_fields))
+
+
 def test_neighbouring_values_and_the_end_of_a_long_text_are_found(documents):
     values = "192.0.2.17 4111111111111111 +1 (202) 555-0143 4111111111111111 2000-02-29T10:00"
     docs = documents(f"{LONG_TEXT} {'1' * 50_000} {'a.' * 50_000} {values}")
