@@ -3,6 +3,9 @@
 A linear classifier gives each block of a page its log-odds of being content, which become the block's
 capacity from the source or to the sink. Blocks that follow each other or share a parent are tied by
 smoothness edges. So a two-word paragraph stays with its article, and a long teaser goes with its menu.
+
+The classifier needs no hand labels: it learns what content looks like from the pages whose markup
+names their article, and carries that over to the pages whose markup does not.
 """
 
 from __future__ import annotations
@@ -11,14 +14,17 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.llm.html_blocks import ARTICLE_RANK, Block, Element, parse_blocks, tree_distance
+from creditloom.llm.learning import fit_logistic
 from creditloom.llm.min_cut import source_side
-from creditloom.llm.rows import packed, unpacked
+from creditloom.llm.rows import content_hash, packed, uniform, unpacked
 from creditloom.llm.texts import per_row, utf8
 
 # Stock phrases of legal and advertising notices.
@@ -32,6 +38,14 @@ _MIN_ARTICLE_SHARE = 0.2
 _HEADLINE_FACTOR = 5
 # Capacities are whole hundredths of a log-odds, which makes the cut exact.
 _CAPACITY_SCALE = 100
+# Reader comments can look just like an article, so a block's text alone never gives it higher log-odds than this.
+_MAX_TEXT_ODDS = 3.7
+
+# The fields of Costs that weigh a block's own text, in the order of its features.
+_TEXT_WEIGHTS = ("bias", "log_words", "ends_sentence", "link_share", "notice")
+_EXAMPLES = "ARRAY<STRUCT<features: ARRAY<DOUBLE>, is_content: BOOLEAN, weight: DOUBLE>>"
+# The pull towards the starting weights. It grows with the sample, because markup labels some blocks wrongly.
+_BASE_PENALTY, _PENALTY_PER_PAGE = 5.0, 0.05
 
 
 @dataclass(frozen=True)
@@ -57,12 +71,48 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", costs: Costs
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments go.
     Character references are decoded, and white space or a line break inside a block becomes one
     space. Pages of any length are read whole. The text is empty if the page is null, empty or all
-    boilerplate. A block whose two labels cost the same is left out.
+    boilerplate. A block whose two labels cost the same is left out. ``fit_costs`` adapts the
+    ``costs`` to a crawl.
     """
     text = per_row(lambda html: main_text(html.decode(errors="replace"), costs), "STRING", utf8(html_column))
     return unpacked(packed(pages, text=text), "text")
 
 
+def fit_costs(
+    pages: DataFrame, html_column: str = "html", sample_pages: int = 1000, start: Costs = Costs(), seed: int = 42
+) -> Costs:
+    """Learn the weights of a block's text by logistic regression; those of markup and smoothness stay as in ``start``.
+
+    About ``sample_pages`` rows are drawn by a hash, and their markup labels their blocks. In each
+    page, content and boilerplate weigh the same, so neither long pages nor long menus dominate.
+    Repeated rows count each time. Null and empty pages teach nothing, nor do those without a marked
+    article or without anything else; if there are no others, the result is ``start``.
+    """
+    drawn = pages.where(uniform(content_hash(pages), F.lit(seed)) * pages.count() < sample_pages)
+    examples = per_row(lambda html: _labelled_blocks(html.decode(errors="replace")), _EXAMPLES, utf8(html_column))
+    # The features are rounded, which leaves fewer than 4,000 combinations.
+    cells = drawn.select(F.inline(examples)).groupBy("features", "is_content").sum("weight").collect()
+    if not cells:
+        return start
+    features, labels, weights = map(np.array, zip(*sorted(cells), strict=True))
+    penalty = _BASE_PENALTY + _PENALTY_PER_PAGE * weights[labels].sum()
+    learned = fit_logistic(features, labels, weights, np.array(_text_weights(start)), penalty)
+    return replace(start, **dict(zip(_TEXT_WEIGHTS, learned.round(3).tolist(), strict=True)))
+
+
+def _labelled_blocks(html: str) -> list[tuple[list[float], bool, float]]:
+    """The rounded features of a page's blocks, whether markup calls them content, and their share of that class."""
+    blocks, elements = parse_blocks(html)
+    boilerplate = _boilerplate(elements)
+    article = _marked_article([block for block in blocks if block.element not in boilerplate], elements) - boilerplate
+    labels = [block.element in article for block in blocks]
+    if len(class_sizes := Counter(labels)) < 2:
+        return []
+    rounded = (tuple(round(value, 1) for value in _text_features(block)) for block in blocks)
+    cells = Counter(zip(rounded, labels, strict=True))
+    return [(list(features), label, n / class_sizes[label]) for (features, label), n in cells.items()]
+
+
 def main_text(html: str, costs: Costs) -> str:
     """The content blocks of one page."""
     blocks, elements = parse_blocks(html)
@@ -124,20 +174,31 @@ def _inferred_article(blocks: list[Block], elements: list[Element]) -> set[Eleme
     return _subtrees(elements, lambda element: element is densest)
 
 
+def _text_weights(costs: Costs) -> list[float]:
+    return [getattr(costs, name) for name in _TEXT_WEIGHTS]
+
+
+def _text_features(block: Block) -> tuple[float, ...]:
+    is_short = len(block.text) < _LONG_BLOCK_CHARS
+    return (
+        1.0,
+        math.log1p(min(len(block.text), _LONG_BLOCK_CHARS) / _CHARS_PER_WORD),
+        float(block.text.endswith(_SENTENCE_ENDS)),
+        block.link_share,
+        float(is_short and bool(_NOTICE.search(block.text.lower()))),
+    )
+
+
 def _content_odds(blocks: list[Block], elements: list[Element], costs: Costs) -> Iterator[float]:
     boilerplate = _boilerplate(elements)
     plausible = [block for block in blocks if block.element not in boilerplate]
     article, inside_article = _marked_article(plausible, elements), costs.inside_marked_article
     if not article:
         article, inside_article = _inferred_article(plausible, elements), costs.inside_inferred_article
+    weights = _text_weights(costs)
     for block in blocks:
-        is_short = len(block.text) < _LONG_BLOCK_CHARS
         yield (
-            costs.bias
-            + costs.log_words * math.log1p(min(len(block.text), _LONG_BLOCK_CHARS) / _CHARS_PER_WORD)
-            + costs.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-            + costs.link_share * block.link_share
-            + costs.notice * bool(is_short and _NOTICE.search(block.text.lower()))
+            min(math.sumprod(weights, _text_features(block)), _MAX_TEXT_ODDS)
             + (inside_article if block.element in article else costs.outside_article)
             + costs.inside_boilerplate * (block.element in boilerplate)
         )

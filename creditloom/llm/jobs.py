@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import find_contamination
-from creditloom.llm.extraction import extract_main_text
+from creditloom.llm.extraction import extract_main_text, fit_costs
 from creditloom.llm.inputs import (
     LANGUAGE_FOLD,
     MAX_BIT_DISTANCE,
@@ -160,8 +160,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of each web page as plain text, with its length in characters."""
-    pages = extract_main_text(spread(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    articles = extract_main_text(spread(pages), costs=fit_costs(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the trained operators share: labels, sums over partitions, and isotonic calibration."""
+"""What the trained operators share: labels, sums over partitions, small logistic fits, and isotonic calibration."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.rows import column
 
 _FAN_IN = 16
+_LOGISTIC_TOLERANCE = 1e-9
 _CALIBRATION_BINS = 4096
 # The share of a score that follows the margin itself, so that flat steps still rank their documents.
 _TIE_BREAK = 0.01
@@ -59,6 +60,22 @@ def sum_over_partitions(
     return sum(np.frombuffer(row.total) for row in sums.collect())
 
 
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, start: np.ndarray, penalty: float
+) -> np.ndarray:
+    """Minimize the weighted log loss of summed rows plus ``penalty`` times half the squared distance from ``start``.
+
+    Steps use the greatest curvature that the loss can have (Böhning and Lindsay, 1988), so none overshoots.
+    """
+    curvature = features.T * weights @ features / 4 + penalty * np.eye(len(start))
+    inverse, coefficients, step = np.linalg.pinv(curvature, hermitian=True), start, np.inf
+    while np.abs(step).max() > _LOGISTIC_TOLERANCE:
+        errors = 1 / (1 + np.exp(-features @ coefficients)) - labels
+        step = inverse @ (features.T @ (weights * errors) + penalty * (coefficients - start))
+        coefficients = coefficients - step
+    return coefficients
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A rising map from a model's margin to a probability, linear between knots. Margins are squashed into (-1, 1)."""

@@ -1,4 +1,4 @@
-"""Saving a fitted quality, toxicity or language model, so that it can be applied to other corpora.
+"""Saving a fitted quality, toxicity, language or page model, so that it can be applied to other corpora.
 
 A model is a small Parquet table with one NumPy array per field. Loading it runs no code.
 """

@@ -2,11 +2,13 @@
 
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from creditloom.llm.extraction import Costs, extract_main_text, main_text
+from creditloom.llm.extraction import Costs, extract_main_text, fit_costs, main_text
+from creditloom.llm.learning import fit_logistic
 from creditloom.llm.min_cut import source_side
 from tests.llm.corpora import assert_rows_come_through
 from tests.support import plan_of, rows
@@ -17,6 +19,14 @@ ARTICLE = f"<h1>Harbour reopens</h1><p>{FIRST}<p>Yes<p>{SECOND}</p>"
 WANTED = f"Harbour reopens\n{FIRST}\nYes\n{SECOND}"
 CHATTER = "<p>This is a long and perfectly fluent sentence, which nevertheless is no part of the article.</p>"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All the news from the coast</a></ul>"
+STEPS = ["Boil", "Stir in salt", "Add the oats", "Wait", "Serve hot"]
+RECIPE = "".join(f"<p>{step}</p>" for step in STEPS)
+PAGES = "page_id INT, html STRING"
+
+
+@pytest.fixture(scope="module")
+def news_costs(table):
+    return fit_costs(table(PAGES, *((n, f"<nav>{MENU}</nav><article>{ARTICLE}</article><p>Top") for n in range(200))))
 
 
 @given(st.lists(st.integers(-6, 6), min_size=7, max_size=7), st.lists(st.tuples(*[st.integers(0, 6)] * 3), max_size=14))
@@ -45,8 +55,33 @@ def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
         f"<article><header>{ARTICLE.replace('</h1>', '</h1></header>')}<footer>{CHATTER}</footer></article>",
     ],
 )
-def test_the_article_is_found_in_many_layouts(page):
-    assert main_text(page, Costs()) == WANTED
+def test_the_article_is_found_in_many_layouts(page, news_costs):
+    assert main_text(page, Costs()) == main_text(page, news_costs) == WANTED
+
+
+def test_the_logistic_fit_has_the_lowest_penalized_loss():
+    chance = np.random.default_rng(1)
+    features, weights, start = chance.normal(size=(50, 3)), chance.uniform(0, 9, 50), np.array([9.0, -9.0, 0.0])
+    labels = features[:, 1] > 0
+
+    def loss(at):
+        return weights @ np.logaddexp(0, np.where(labels, -1, 1) * (features @ at)) + np.sum((at - start) ** 2)
+
+    fitted = fit_logistic(features, labels, weights, start, penalty=2)
+    assert all(loss(fitted) < loss(fitted + nudge) for nudge in chance.normal(0, 1e-3, (100, 3)))
+
+
+def test_what_marked_pages_teach_carries_over_to_unmarked_ones(table):
+    marked = table(PAGES, *((n, f"<article>{RECIPE}</article><aside>{CHATTER}</aside>") for n in range(400)))
+    costs = fit_costs(marked, sample_pages=200)
+    assert main_text("<div><p>Whisk<p>Fry<p>Fold</div>", Costs()) != "Whisk\nFry\nFold"
+    assert main_text("<div><p>Whisk<p>Fry<p>Fold</div>", costs) == "Whisk\nFry\nFold"
+    assert fit_costs(marked.repartition(3), sample_pages=200) == costs
+
+
+def test_pages_without_both_kinds_of_block_teach_nothing(table, odd_documents):
+    pages = table(PAGES, (1, None), (2, ""), (3, ARTICLE), (None, f"<article>{ARTICLE}"), (3, f"<nav>{MENU}"))
+    assert fit_costs(pages) == fit_costs(pages.limit(0)) == fit_costs(odd_documents, "text") == Costs()
 
 
 def test_smoothness_is_what_keeps_a_short_paragraph():
