@@ -28,28 +28,42 @@ def _with_correlation(moments: DataFrame) -> DataFrame:
     return unclipped.selectExpr("*", "IF(abs(r) > 1, sign(r), r) AS correlation")
 
 
-def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per pair, with ``column_a`` at or before ``column_b`` in the list, from one scan."""
+def _merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The moments of each group's rows together. A constant column keeps its exact mean, and so a spread of 0."""
+    group = over(keys)
+
+    def centre(mean: str) -> str:
+        lowest, highest = f"min({mean}) {group}", f"max({mean}) {group}"
+        return f"IF({lowest} = {highest}, {lowest}, try_divide(sum(n * {mean}) {group}, sum(n) {group}))"
+
+    centred = parts.selectExpr("*", *(f"{centre(f'mean_{x}')} AS centre_{x}" for x in "ab"))
+    return aggregate(
+        centred.selectExpr("*", *(f"mean_{x} - centre_{x} AS gap_{x}" for x in "ab")),
+        keys,
+        "sum(n) AS n",
+        *(f"max(centre_{x}) AS mean_{x}" for x in "ab"),
+        *(f"sum(spread_{x} + n * gap_{x} * gap_{x}) AS spread_{x}" for x in "ab"),
+        "sum(co_spread + n * gap_a * gap_b) AS co_spread",
+    )
+
+
+def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None, fan_in: int = 1024) -> DataFrame:
+    """One row per pair, with ``column_a`` at or before ``column_b`` in the list, from one scan.
+
+    The moments of ``fan_in`` tasks are merged first and those results next, so that even a million
+    tasks leave only about a thousand rows in any group.
+    """
     columns = numeric_columns(df) if columns is None else columns
     values = df.selectExpr(*(f"double({quote(name)}) AS v{i}" for i, name in enumerate(columns)))
     per_task = values.mapInArrow(pair_moments.task_moments, pair_moments.SCHEMA).where("n > 0")
+    branches = per_task.selectExpr("*", f"spark_partition_id() DIV {fan_in} AS branch")
+    per_branch = _merge_moments(branches, ["a", "b", "branch"])
     # Gives a row even to the pairs that never have a value together.
     every_pair = df.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "int(id) AS a", f"explode(sequence(int(id), {len(columns) - 1})) AS b", "0L AS n"
     )
-
-    pair = over(["a", "b"])
-    gaps = (f"mean_{x} - try_divide(sum(n * mean_{x}) {pair}, sum(n) {pair}) AS gap_{x}" for x in "ab")
-    varies = (f"(max(spread_{x}) > 0 OR min(mean_{x}) < max(mean_{x}))" for x in "ab")
-    merged = aggregate(
-        per_task.unionByName(every_pair, allowMissingColumns=True).selectExpr("*", *gaps),
-        ["a", "b"],
-        "sum(n) AS n_pairs",
-        "sum(spread_a + n * gap_a * gap_a) AS spread_a",
-        "sum(spread_b + n * gap_b * gap_b) AS spread_b",
-        "sum(co_spread + n * gap_a * gap_b) AS co_spread",
-        f"{' AND '.join(varies)} AS both_vary",
-    )
+    totals = _merge_moments(per_branch.unionByName(every_pair, allowMissingColumns=True), ["a", "b"])
+    merged = totals.selectExpr("*", "n AS n_pairs", "spread_a > 0 AND spread_b > 0 AS both_vary")
     return _with_correlation(merged).selectExpr(
         f"{pick(columns, 'STRING', 'a')} AS column_a",
         f"{pick(columns, 'STRING', 'b')} AS column_b",

@@ -118,6 +118,14 @@ def test_correlations_use_just_the_rows_that_each_pair_shares(spark, awkward_col
         assert found == (pytest.approx(np.corrcoef((pair - pair[0]).T)[0, 1], abs=1e-9) if varies else None), (a, b)
 
 
+def test_correlations_do_not_depend_on_how_tasks_are_merged(spark, awkward_columns):
+    table = spark.createDataFrame(pa.table(awkward_columns))
+    whole = sorted(correlation.pair_correlations(table.coalesce(1)).collect())
+    merged = sorted(correlation.pair_correlations(table.repartition(7), fan_in=2).collect())
+    assert [row[:3] for row in merged] == [row[:3] for row in whole]
+    assert [row.correlation for row in merged] == pytest.approx([row.correlation for row in whole], abs=1e-8)
+
+
 def test_moments_do_not_depend_on_batch_borders(awkward_columns):
     values = awkward_columns.to_numpy().T
     whole = pair_moments.batch_moments(values)
