@@ -146,6 +146,12 @@ def test_resolving_only_the_rounds_in_doubt_finds_the_exact_best(rounds, patienc
     assert min(stopping._contenders(bounds, patience)) == patient_best([auc for auc, _, _ in rounds], patience)
 
 
+@pytest.mark.parametrize(("n_values", "n_tasks"), [(2000, 1), (16_000_000, 6), (160_000_000, 6), (640_000_000, 20)])
+def test_training_tasks_fill_up_before_more_are_added(split, n_values, n_tasks):
+    matrix = boosting._training_matrix(split, n_values, "1D", TreeEncoding(["rating"], {}))
+    assert (matrix.rdd.getNumPartitions(), matrix.count()) == (n_tasks, 3000)
+
+
 def test_a_signal_in_rare_categories_is_learned(spark):
     """255 frequent employers say nothing, and each of 200 rarer ones decides the outcome."""
     table = spark.range(255 * 8 + 200 * 3).selectExpr(
