@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from creditloom.errors import DataCheckError, ModelNotFoundError
 from creditloom.models import boosting, stopping
-from creditloom.models.boosting import BoostedModel, BoostSettings, fit_boosted
+from creditloom.models.boosting import PRESETS, BoostedModel, BoostSettings, fit_boosted
 from creditloom.models.linear import LinearModel, NumberTerm, fit_logistic_balanced, fit_logistic_baseline
 from creditloom.models.tree_encoding import TreeEncoding
 from creditloom.models.trees import TreeEnsemble
@@ -166,6 +166,12 @@ def test_a_signal_in_rare_categories_is_learned(spark):
     assert pairwise_auc(scores.target, scores.probability) == 1
 
 
+@pytest.mark.parametrize("settings", PRESETS.values(), ids=PRESETS)
+def test_the_first_budget_grows_with_the_table_so_that_a_large_one_is_fitted_once(settings):
+    small, medium, large = (boosting._likely_enough_trees(n_rows, settings) for n_rows in (10**4, 10**5, 10**6))
+    assert settings.patience < small < medium < settings.max_rounds <= large
+
+
 def test_weights_exclusions_and_saving(spark, applicants, split, tmp_path):
     settings = replace(QUICK, weigh_defaults_up=True, numeric_only=True)
     model = fit_boosted(training_rows(split), held_out_rows(split), settings, exclude=["debt"])
