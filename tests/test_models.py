@@ -16,8 +16,10 @@ from creditloom.models import boosting, stopping
 from creditloom.models.boosting import PRESETS, BoostedModel, BoostSettings, fit_boosted
 from creditloom.models.linear import LinearModel, NumberTerm, fit_logistic_balanced, fit_logistic_baseline
 from creditloom.models.tree_encoding import TreeEncoding
+from creditloom.models.tree_walk import Node
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators.columns import nullify_non_finite
+from creditloom.operators.ranking import tallied_roc_auc
 from creditloom.operators.sampling import held_out_rows, training_rows
 from tests.support import pairwise_auc
 
@@ -181,6 +183,38 @@ def test_weights_exclusions_and_saving(spark, applicants, split, tmp_path):
     assert BoostedModel.load(spark, str(tmp_path)) == model
 
 
+@pytest.fixture(scope="module")
+def stumps():
+    """Forty random cuts of the rating, most of them helpful. The first rounds leave large groups of ties."""
+    chance = np.random.default_rng(3)
+    trees = [
+        [Node(0, "rating", cut, None, True, 1, 2), Node(1, leaf_value=step), Node(2, leaf_value=-step)]
+        for cut, step in zip(chance.random(40), chance.normal(0.1, 0.2, 40), strict=True)
+    ]
+    return TreeEnsemble("stumps", trees)
+
+
+def test_tallies_give_every_round_its_roc_auc_without_a_row_per_applicant_and_round(spark, stumps):
+    """One task reads more batches than it holds at once, and some labels are missing or neither 0 nor 1."""
+    rows = spark.range(0, 90_000, 1, 1).selectExpr(
+        "id % 1000 / 1000 AS rating",
+        "CASE id % 97 WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE int(id % 1000 < pmod(hash(id), 700)) END AS target",
+    )
+    rounds = [1, 2, 17, 40]
+    exact = dict(stumps.auc_by_round(rows, rounds).collect())
+    tallies = stumps.tally_by_round(rows, rounds, None, 0.5)
+    assert tallies.count() < 200
+    assert dict(tallied_roc_auc(tallies, ["round_no"]).select("round_no", "auc").collect()) == exact
+    bounds = tallied_roc_auc(stumps.tally_by_round(rows, rounds, 0.3, 0.5), ["round_no"]).collect()
+    assert sorted(row.round_no for row in bounds if row.min_auc <= exact[row.round_no] <= row.max_auc) == rounds
+
+
+def test_narrow_slices_leave_the_best_round_exact(split, stumps, monkeypatch):
+    aucs = [auc for _, auc in sorted(stumps.auc_by_round(split).collect())]
+    monkeypatch.setattr(stopping, "_SLICE_ROWS", 100)
+    assert stopping.best_round(stumps, split, 10, bin_width=0.5) == patient_best(aucs, 10)
+
+
 def test_a_single_class_gives_a_usable_model_and_no_rows_an_error(split):
     repaid = split.where("target = 0")
     assert fit_boosted(repaid, repaid, QUICK).best_round == 1
