@@ -154,6 +154,26 @@ def test_training_tasks_fill_up_before_more_are_added(split, n_values, n_tasks):
     assert (matrix.rdd.getNumPartitions(), matrix.count()) == (n_tasks, 3000)
 
 
+@pytest.fixture
+def tasks_per_fit(stumps, monkeypatch):
+    """Makes small tables count as middling ones, and notes each fit's number of tasks in place of growing trees."""
+    counts = []
+
+    def note_tasks(matrix, *_):
+        counts.append(matrix.rdd.getNumPartitions())
+        return stumps.cut(1)
+
+    monkeypatch.setattr(boosting, "_MIN_TASK_VALUES", 100)
+    monkeypatch.setattr(boosting, "_grow", note_tasks)
+    return counts
+
+
+def test_a_fit_alongside_others_takes_fewer_tasks(split, tasks_per_fit):
+    for alongside_others in (False, True):
+        fit_boosted(training_rows(split), held_out_rows(split), QUICK, alongside_others=alongside_others)
+    assert tasks_per_fit == [6, 3]
+
+
 def test_a_signal_in_rare_categories_is_learned(spark):
     """255 frequent employers say nothing, and each of 200 rarer ones decides the outcome."""
     table = spark.range(255 * 8 + 200 * 3).selectExpr(
