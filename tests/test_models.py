@@ -21,6 +21,7 @@ from creditloom.models.trees import TreeEnsemble
 from creditloom.operators.columns import nullify_non_finite
 from creditloom.operators.ranking import tallied_roc_auc
 from creditloom.operators.sampling import held_out_rows, training_rows
+from creditloom.plans.training.jobs import tune_boosted_model
 from tests.support import pairwise_auc
 
 QUICK = BoostSettings(max_depth=2, learning_rate=0.2, max_rounds=12, patience=3)
@@ -174,6 +175,13 @@ def test_a_fit_alongside_others_takes_fewer_tasks(split, tasks_per_fit):
     assert tasks_per_fit == [6, 3]
 
 
+def test_tuning_candidates_share_the_cores(spark, split, tasks_per_fit, tmp_path):
+    features_dir = str(tmp_path / "features")
+    split.drop("split_name").write.parquet(features_dir)
+    report = tune_boosted_model(spark, str(tmp_path), settings=QUICK, depths=(2,), features_dir=features_dir)
+    assert report.count() == 2 and tasks_per_fit == [3, 3]
+
+
 def test_a_signal_in_rare_categories_is_learned(spark):
     """255 frequent employers say nothing, and each of 200 rarer ones decides the outcome."""
     table = spark.range(255 * 8 + 200 * 3).selectExpr(
