@@ -6,11 +6,12 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.errors import DataCheckError, ModelNotFoundError, TooLargeError
-from creditloom.models import trees
-from creditloom.models.tree_walk import Node
+from creditloom.models import tree_walk, trees
+from creditloom.models.tree_walk import Explainer, Node, Rows
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators import attribution
 from creditloom.plans.explanation import jobs
@@ -123,6 +124,33 @@ def test_interactions_follow_their_definition(table, model):
     assert rows(strongest) == [("a", max(wanted, key=wanted.get)), ("unused", None)]
 
 
+def test_later_batches_are_explained_without_visiting_each_leaf(model, monkeypatch):
+    shallow, names = model.cut(5), ["a", "b", "c"]
+    explainer = Explainer(shallow.trees, shallow.features)
+    explainer.attributions(Rows(1, {}))
+    monkeypatch.setattr(tree_walk, "_paths", None)
+    values = list(itertools.product([None, 0.0, 1.0, 2.0, 3.0], repeat=3))
+    batch = Rows(len(values), dict(zip(names, map(pa.array, zip(*values, strict=True)), strict=True)))
+    for row, found in zip(values, explainer.attributions(batch).T, strict=True):
+        worth = game(shallow, dict(zip(names, row, strict=True)))
+        assert found == pytest.approx([shapley(worth, shallow.features, f) for f in shallow.features], abs=1e-12)
+
+
+@pytest.mark.parametrize("wanted", [[], ["b", "kind"]])
+def test_explaining_only_some_features_leaves_their_attributions_as_they_are(table, model, wanted):
+    df = table(SCHEMA, *ROWS)
+    some = model.explain(df, explainer=model.explainer(["unused", *reversed(wanted)]))
+    assert some.features == wanted
+    whole = rows(model.explain(df).long("sk_id_curr", "log_odds"))
+    assert rows(some.long("sk_id_curr", "log_odds")) == [row for row in whole if row[2] in wanted]
+
+
+def test_the_dependence_report_works_out_only_the_key_features(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(attribution, "attribution_dependence", lambda explanation, *_: explanation.features)
+    explained = jobs.attribution_dependence(spark, tiny_dir)
+    assert explained and set(explained) <= set(jobs.KEY_FEATURES)
+
+
 def test_partial_scores_equal_the_cut_model(table, model):
     df = table(SCHEMA, *ROWS)
     after_three = model.score_by_round(df).where("round_no = 3").drop("round_no")
